@@ -58,11 +58,11 @@ select avg(BloodPressure) BloodPressure, avg(SkinThickness) SkinThickness, avg(I
 from diabetes_visits"""
 DIABETES_ZERO_REPLACEMENT_SQL = """
 with m as (select round_even(avg(BloodPressure), 0) bp, round_even(avg(SkinThickness), 0) st,
-                  round_even(avg(Insulin), 0) ins, round_even(avg(BMI), 0) bmi from diabetes_visits)
+                  round_even(avg(Insulin), 0) ins, round_even(avg(BMI), 0) m_bmi from diabetes_visits)
 select Pregnancies, Glucose,
        case when BloodPressure = 0 then cast(bp as int) else BloodPressure end BloodPressure,
        case when SkinThickness = 0 then cast(st as int) else SkinThickness end SkinThickness,
        case when Insulin = 0 then cast(ins as int) else Insulin end Insulin,
-       case when BMI = 0 then bmi else BMI end BMI,
+       case when diabetes_visits.BMI = 0 then m_bmi else diabetes_visits.BMI end BMI,
        DiabetesPedigreeFunction, Age, Outcome
 from diabetes_visits, m"""
