@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from sparkmill.plans import calls, patents, patients, payroll, plays, prose, weather
+from sparkmill.plans import (absence, calls, diabetes, patents, patients, payroll, plays, prose, stroke, tumor,
+                             weather)
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
@@ -44,3 +45,32 @@ def test_job_matches_sql(spark, mid_dir, job, sql, tables):
     actual = job(spark, mid_dir).collect()
     expected = duck_rows(mid_dir, sql, tables)
     assert_same_rows(actual, expected)
+
+RECORD_CASES = [
+    (diabetes.diabetes_column_means, diabetes.DIABETES_COLUMN_MEANS_SQL, ["diabetes_visits"]),
+    (diabetes.diabetes_zero_replacement, diabetes.DIABETES_ZERO_REPLACEMENT_SQL, ["diabetes_visits"]),
+    (tumor.tumor_label_index, tumor.TUMOR_LABEL_INDEX_SQL, ["tumor_samples"]),
+    (tumor.tumor_naive_bayes, tumor.TUMOR_NAIVE_BAYES_SQL, ["tumor_samples"]),
+    (stroke.stroke_class_counts, stroke.STROKE_CLASS_COUNTS_SQL, ["stroke_patients"]),
+    (stroke.stroke_work_type_counts, stroke.STROKE_WORK_TYPE_COUNTS_SQL, ["stroke_patients"]),
+    (stroke.stroke_gender_share, stroke.STROKE_GENDER_SHARE_SQL, ["stroke_patients"]),
+    (stroke.stroke_bmi_mean, stroke.STROKE_BMI_MEAN_SQL, ["stroke_patients"]),
+    (stroke.stroke_fill_missing, stroke.STROKE_FILL_MISSING_SQL, ["stroke_patients"]),
+    (stroke.stroke_category_index, stroke.STROKE_CATEGORY_INDEX_SQL, ["stroke_patients"]),
+    (stroke.stroke_train_test_split, stroke.STROKE_TRAIN_TEST_SPLIT_SQL, ["stroke_patients"]),
+    (absence.absence_aliases, absence.ABSENCE_ALIASES_SQL, ["absence_records"]),
+    (absence.absence_confusion_matrix, absence.ABSENCE_CONFUSION_MATRIX_SQL, ["absence_records"]),
+    (absence.absence_micro_precision_recall, absence.ABSENCE_MICRO_PRECISION_RECALL_SQL, ["absence_records"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,tables", RECORD_CASES,
+                         ids=[c[0].__module__.rsplit(".", 1)[-1] + "." + c[0].__name__ for c in RECORD_CASES])
+def test_record_job_matches_sql(spark, mid_dir, job, sql, tables):
+    assert_same_rows(job(spark, mid_dir).collect(), duck_rows(mid_dir, sql, tables))
+
+
+def test_work_type_order(spark, mid_dir):
+    rows = stroke.stroke_work_type_counts(spark, mid_dir).collect()
+    keys = [(-r.work_type_count, r.work_type.encode()) for r in rows]
+    assert keys == sorted(keys)
