@@ -1,7 +1,8 @@
 """Classifiers and their descriptions, on Spark ML.
 
 Trees and forests use Gini impurity, depth at most 5 and 32 bins (Spark's defaults) unless told otherwise;
-forests bootstrap and always take a seed so that results repeat across processes. Training is distributed
+forests bootstrap, always take a seed so that results repeat across processes, and cache each row's
+node ids between levels instead of re-walking every tree for every row. Training is distributed
 by Spark ML, which caches its own binned copy of the training rows.
 """
 
@@ -28,7 +29,8 @@ def decision_tree(features: str = "features", label: str = "label", max_depth: i
 def random_forest(features: str = "features", label: str = "label", num_trees: int = 20, max_depth: int = 5,
                   max_bins: int = 32, seed: int = 7) -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=num_trees, impurity="gini",
-                                  maxDepth=max_depth, maxBins=max_bins, bootstrap=True, seed=seed)
+                                  maxDepth=max_depth, maxBins=max_bins, bootstrap=True, seed=seed,
+                                  cacheNodeIds=True)
 
 
 def naive_bayes(features: str = "features", label: str = "label", smoothing: float = 1.0) -> NaiveBayes:

@@ -38,7 +38,9 @@ def absence_aliases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def absence_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
-    return profile.preview(aliased(load(spark, folder)), ["MOA", "label", "ROA", "distance", "BMI"], n)
+    """The first ``n`` stored rows, in stored order."""
+    df = read_table(spark, folder, TABLE, widen=False)
+    return profile.preview(aliased(df), ["MOA", "label", "ROA", "distance", "BMI"], n)
 
 
 def absence_confusion_matrix(spark: SparkSession, folder: str, actual: str = "body_mass_index",

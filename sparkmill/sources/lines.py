@@ -8,9 +8,27 @@ from pyspark.sql import functions as F
 LINE_SCHEMA = "file string, line_no int, value string"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` stored in ``folder`` as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread a scan narrower than the cluster over all cores.
+
+    A table stored as a few unsplittable files is read by a few tasks, which leaves most cores idle for
+    CPU-heavy parsing or model fitting. Only then is it repartitioned round-robin (a shuffle of a small
+    input); a large table already scans as more partitions than there are cores and is left alone.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, widen: bool = True) -> DataFrame:
+    """The Parquet table ``name`` stored in ``folder`` as ``<folder>/<name>.parquet``.
+
+    With ``widen`` a narrow scan is spread over all cores (see ``spread``); pass False where the stored
+    row order matters, as for previews.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df, spark) if widen else df
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
