@@ -2,7 +2,8 @@
 
 Positions are 0-based and end-exclusive: station [0,5), date [6,14), maximum [39,45), minimum [47,53).
 The six-character temperature windows are read literally, so the seven-character missing-value sentinel
-``-9999.0`` loses its sign and reads 9999.0, exactly as the original job does.
+``-9999.0`` loses its sign and reads 9999.0 (and then counts as a hot reading); this is the published
+layout of the hot/cold day records and is kept on purpose.
 """
 
 from __future__ import annotations

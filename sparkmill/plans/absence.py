@@ -1,9 +1,9 @@
 """Absenteeism workflows over ``absence_records``.
 
-The original workflows predict an employee's height from features that include the height itself, so
-their accuracy measures nothing; they are reproduced only behind explicit consent (``allow_label_leak``).
-Their report compares two unrelated columns (body mass index and absence reason); the confusion and
-precision/recall operators take any two columns.
+These workflows predict an employee's height from features that include the height itself, so their
+accuracy measures nothing; they run only behind explicit consent (``allow_label_leak``). The absence
+report compares body mass index with absence reason by default; the confusion and precision/recall
+operators take any two columns.
 """
 
 from __future__ import annotations
