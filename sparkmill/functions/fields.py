@@ -30,7 +30,7 @@ def split_fields(col: Column, sep: str, drop_trailing_empty: bool = False) -> Co
     parts = F.split(text, re.escape(sep), -1)
     if drop_trailing_empty:
         # "" and "|||" both become "" after stripping; Java gives [""] and [] respectively.
-        parts = F.when(col.rlike("^(" + re.escape(sep) + ")+$"), F.array().cast("array<string>")).otherwise(parts)
+        parts = F.when((text == "") & (col != ""), F.array().cast("array<string>")).otherwise(parts)
     return parts
 
 

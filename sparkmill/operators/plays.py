@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmill.functions.fields import split_fields, strict_integer
+from sparkmill.functions.fields import INTEGER_PATTERN, fail_unless, split_fields, strip_trailing
 
 PLAY_FIELDS = ("user_id", "track_id", "shared", "radio", "skipped")
 SEP = "|"
@@ -38,19 +38,29 @@ def is_valid_play(value: Column, n_fields: int = 5) -> Column:
     return F.size(play_fields(value)) == n_fields
 
 
+# A valid line, once trailing separators are gone, is five base-10 integers joined by '|'.
+PLAY_SHAPE = r"^([+-]?[0-9]+[|]){4}[+-]?[0-9]+$"
+FIELD_TYPES = (("user_id", "bigint"), ("track_id", "bigint"), ("shared", "int"), ("radio", "int"),
+               ("skipped", "int"))
+
+
+def typed_play_fields(value: Column) -> list[Column]:
+    """The five typed fields of a valid play line. One pattern test covers all five fields; a line with
+    five fields that are not all integers fails the job."""
+    text = strip_trailing(value, SEP)
+    parts = F.split(text, r"\|", -1)
+    ok = text.rlike(PLAY_SHAPE)
+    parsed = [F.get(parts, i).try_cast(dtype) for i, (_, dtype) in enumerate(FIELD_TYPES)]
+    # Evaluated only when a line fails: the name of its first field that is not an integer of its type.
+    first_bad = F.coalesce(*[F.when(~F.get(parts, i).rlike(INTEGER_PATTERN) | p.isNull(), F.lit(name))
+                             for i, ((name, _), p) in enumerate(zip(FIELD_TYPES, parsed))])
+    message = F.concat(F.lit("not an integer "), first_bad, F.lit(" in play line: '"), value, F.lit("'"))
+    return [fail_unless(ok & p.isNotNull(), p, message).alias(name) for (name, _), p in zip(FIELD_TYPES, parsed)]
+
+
 def play_records(lines: DataFrame, keep: Sequence[str] = ("file", "line_no")) -> DataFrame:
     """Typed plays from the valid lines; a valid line with a non-integer field fails the job."""
-    parts = play_fields(F.col("value"))
-    df = lines.select(*keep, parts.alias("_f")).where(F.size("_f") == 5)
-    f = F.col("_f")
-    return df.select(
-        *keep,
-        strict_integer(F.get(f, 0), "user_id", "bigint").alias("user_id"),
-        strict_integer(F.get(f, 1), "track_id", "bigint").alias("track_id"),
-        strict_integer(F.get(f, 2), "shared", "int").alias("shared"),
-        strict_integer(F.get(f, 3), "radio", "int").alias("radio"),
-        strict_integer(F.get(f, 4), "skipped", "int").alias("skipped"),
-    )
+    return lines.where(is_valid_play(F.col("value"))).select(*keep, *typed_play_fields(F.col("value")))
 
 
 def invalid_play_lines(lines: DataFrame) -> DataFrame:

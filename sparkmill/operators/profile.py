@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,13 +24,14 @@ def category_counts_where(df: DataFrame, col: str, condition: Column, name: str
 def category_share(df: DataFrame, col: str, count_name: str | None = None, percent_name: str = "percent") -> DataFrame:
     """Each category's count of non-null values and its percentage of the total count.
 
-    The total is a window over the grouped result (one row per category), so only the categories, never
-    the input rows, meet in one partition.
+    The total is a one-row aggregate of the grouped counts, broadcast back to them; the grouped counts are
+    shuffled once and reused for both.
     """
     count_name = count_name or f"count_{col}"
     grouped = df.groupBy(col).agg(F.count(col).alias(count_name))
-    total = F.sum(count_name).over(Window.partitionBy())
-    return grouped.withColumn(percent_name, (F.col(count_name) * 100.0 / total).cast("double"))
+    total = grouped.agg(F.sum(count_name).alias("_total"))
+    return (grouped.crossJoin(F.broadcast(total))
+            .select(col, count_name, (F.col(count_name) * 100.0 / F.col("_total")).cast("double").alias(percent_name)))
 
 
 def column_means(df: DataFrame, cols: Sequence[str], skip_nan: bool = False) -> DataFrame:
