@@ -45,24 +45,40 @@ def fail_unless(condition: Column, value: Column, message: Column | str) -> Colu
     return F.when(condition, value).otherwise(F.raise_error(msg))
 
 
-def strict_integer(col: Column, what: str, dtype: str = "bigint", nullable: bool = False) -> Column:
-    """Base-10 integer text to ``dtype``; anything else fails the query.
-
-    With ``nullable`` an empty or absent field gives null instead of failing.
-    """
+def integer_field(col: Column, dtype: str = "bigint", nullable: bool = False) -> tuple[Column, Column]:
+    """Base-10 integer text as ``dtype``, and whether the text is acceptable (an integer that fits, or
+    with ``nullable`` an empty or absent field, which gives null)."""
     parsed = F.when(col.rlike(INTEGER_PATTERN), col.try_cast(dtype))
     ok = parsed.isNotNull()
     if nullable:
         ok = ok | col.isNull() | (col == "")
-    return fail_unless(ok, parsed, F.concat(F.lit(f"not an integer {what}: '"), F.coalesce(col, F.lit("<absent>")),
-                                            F.lit("'")))
+    return parsed, ok
 
 
-def strict_decimal(col: Column, what: str, nullable: bool = False) -> Column:
-    """Decimal text to double; anything else fails the query (empty or absent is null with ``nullable``)."""
+def decimal_field(col: Column, nullable: bool = False) -> tuple[Column, Column]:
+    """Decimal text as double, and whether the text is acceptable (with ``nullable`` empty or absent is
+    acceptable and gives null)."""
     parsed = F.trim(col).try_cast("double")
     ok = parsed.isNotNull()
     if nullable:
         ok = ok | col.isNull() | (col == "")
-    return fail_unless(ok, parsed, F.concat(F.lit(f"not a number {what}: '"), F.coalesce(col, F.lit("<absent>")),
-                                            F.lit("'")))
+    return parsed, ok
+
+
+def _shown(col: Column) -> Column:
+    return F.coalesce(col, F.lit("<absent>"))
+
+
+def strict_integer(col: Column, what: str, dtype: str = "bigint", nullable: bool = False) -> Column:
+    """Base-10 integer text to ``dtype``; anything else fails the query.
+
+    With ``nullable`` an empty or absent field gives null instead of failing.
+    """
+    parsed, ok = integer_field(col, dtype, nullable)
+    return fail_unless(ok, parsed, F.concat(F.lit(f"not an integer {what}: '"), _shown(col), F.lit("'")))
+
+
+def strict_decimal(col: Column, what: str, nullable: bool = False) -> Column:
+    """Decimal text to double; anything else fails the query (empty or absent is null with ``nullable``)."""
+    parsed, ok = decimal_field(col, nullable)
+    return fail_unless(ok, parsed, F.concat(F.lit(f"not a number {what}: '"), _shown(col), F.lit("'")))

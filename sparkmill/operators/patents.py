@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from sparkmill.sources.delimited import read_pairs
 
 
-def patent_pairs(lines: DataFrame) -> DataFrame:
+def patent_pairs(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     """One row per (patent, cited) pair with its 1-based ``pair_index`` in the line. Pieces are kept
-    exactly as written, header lines pair like data, and a dangling piece fails the job."""
-    return (read_pairs(lines, ",")
+    exactly as written, header lines pair like data, and a dangling piece fails the job (or with
+    ``on_error="drop"`` its line is left out)."""
+    return (read_pairs(lines, ",", on_error=on_error)
             .select("file", "line_no", "pair_index", F.col("first").alias("patent"),
                     F.col("second").alias("cited")))
 

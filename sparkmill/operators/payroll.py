@@ -19,9 +19,10 @@ PAYROLL_FIELDS = (
 )
 
 
-def payroll_records(lines: DataFrame) -> DataFrame:
-    """Typed payroll records; empty or absent fields are null, a non-number in a number field fails."""
-    return read_delimited(lines, ",", PAYROLL_FIELDS)
+def payroll_records(lines: DataFrame, on_error: str = "fail") -> DataFrame:
+    """Typed payroll records; empty or absent fields are null, a non-number in a number field fails the
+    job, or with ``on_error="drop"`` its line is left out."""
+    return read_delimited(lines, ",", PAYROLL_FIELDS, on_error=on_error)
 
 
 def employee_pay(lines: DataFrame, weeks: int = 4) -> DataFrame:

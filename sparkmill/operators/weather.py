@@ -23,8 +23,10 @@ HOT, COLD = "Hot Day", "Cold Day"
 SENTINEL = "-9999.0"
 
 
-def weather_records(lines: DataFrame) -> DataFrame:
-    return read_fixed_width(lines, WEATHER_LAYOUT)
+def weather_records(lines: DataFrame, on_error: str = "fail") -> DataFrame:
+    """Typed readings; a short line or a temperature that is not a number fails the job, or with
+    ``on_error="drop"`` is left out."""
+    return read_fixed_width(lines, WEATHER_LAYOUT, on_error=on_error)
 
 
 def hot_cold_days(records: DataFrame, hot: float = 40.0, cold: float = 10.0, dedupe: bool = False) -> DataFrame:
