@@ -3,7 +3,8 @@
 Each ``run_*`` function processes the files that have arrived in ``landing`` since its last run (its
 progress and state live in ``<work>/checkpoint``), updates the running table in ``<work>/table`` and
 returns it. Each ``*_table`` function reads the current table. Calling a ``run_*`` function again after a
-stop or crash resumes from the checkpoint, so every file counts exactly once.
+stop or crash resumes from the checkpoint, so every file counts exactly once. After a run the running
+table is snapshotted once ``compact_every`` batches have accumulated, which keeps reads of it bounded.
 """
 
 from __future__ import annotations
@@ -13,22 +14,31 @@ from pyspark.sql import functions as F
 
 from sparkmill.functions.fields import strict_integer
 from sparkmill.operators import calls, patents, patients, plays, weather, words
-from sparkmill.streaming.running import read_running_table, run_until_caught_up, start_running_aggregate
+from sparkmill.streaming.running import (compact_running_table, read_running_table, run_until_caught_up,
+                                         start_running_aggregate)
 from sparkmill.streaming.sources import line_stream
 
 
+COMPACT_EVERY = 10
+
+
 def _paths(work: str) -> tuple[str, str]:
     work = work.rstrip("/")
     return f"{work}/table", f"{work}/checkpoint"
 
 
+def _run(spark: SparkSession, query, table: str, keys, values, compact_every: int) -> None:
+    run_until_caught_up(query)
+    compact_running_table(spark, table, keys, values, every=compact_every)
+
+
 # word counts ---------------------------------------------------------------------------------------------
 
-def run_word_count(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def run_word_count(spark: SparkSession, landing: str, work: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     table, checkpoint = _paths(work)
     stream = words.words(line_stream(spark, landing))
-    run_until_caught_up(start_running_aggregate(stream, ["word"], [F.count(F.lit(1)).alias("n")], table,
-                                                checkpoint))
+    _run(spark, start_running_aggregate(stream, ["word"], [F.count(F.lit(1)).alias("n")], table, checkpoint),
+         table, ["word"], ["n"], compact_every)
     return word_count_table(spark, work)
 
 
@@ -38,12 +48,13 @@ def word_count_table(spark: SparkSession, work: str) -> DataFrame:
 
 # patent citation counts ----------------------------------------------------------------------------------
 
-def run_patent_counts(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def run_patent_counts(spark: SparkSession, landing: str, work: str,
+                      compact_every: int = COMPACT_EVERY) -> DataFrame:
     """A line with a dangling piece stops the query with an error; fix the file and run again."""
     table, checkpoint = _paths(work)
     stream = patents.patent_pairs(line_stream(spark, landing))
-    run_until_caught_up(start_running_aggregate(stream, ["patent"], [F.count(F.lit(1)).alias("n")], table,
-                                                checkpoint))
+    _run(spark, start_running_aggregate(stream, ["patent"], [F.count(F.lit(1)).alias("n")], table, checkpoint),
+         table, ["patent"], ["n"], compact_every)
     return patent_counts_table(spark, work)
 
 
@@ -74,7 +85,7 @@ def _play_pairs(lines: DataFrame) -> DataFrame:
                      valid.alias("valid"))
 
 
-def run_track_stats(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def run_track_stats(spark: SparkSession, landing: str, work: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Totals are kept per (track, user) pair, so the exact listener count of a track is the number of its
     pairs and no state row ever holds a whole track's users; invalid lines are counted under a null key."""
     table, checkpoint = _paths(work)
@@ -86,7 +97,8 @@ def run_track_stats(spark: SparkSession, landing: str, work: str) -> DataFrame:
         F.sum(1 - F.col("skipped")).cast("bigint").alias("completed_plays"),
         F.count_if((F.col("radio") + F.col("skipped")) == 2).alias("radio_skips"),
     ]
-    run_until_caught_up(start_running_aggregate(stream, ["track_id", "user_id"], aggs, table, checkpoint))
+    _run(spark, start_running_aggregate(stream, ["track_id", "user_id"], aggs, table, checkpoint),
+         table, ["track_id", "user_id"], PAIR_VALUES, compact_every)
     return track_stats_table(spark, work)
 
 
@@ -114,13 +126,13 @@ def invalid_line_count_table(spark: SparkSession, work: str) -> DataFrame:
 
 # STD call minutes ---------------------------------------------------------------------------------------
 
-def run_std_minutes(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def run_std_minutes(spark: SparkSession, landing: str, work: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Late records are simply counted when they arrive: totals are kept per caller, not per time window."""
     table, checkpoint = _paths(work)
     stream = calls.std_calls(calls.call_records(line_stream(spark, landing)))
     aggs = [F.sum("minutes").cast("bigint").alias("minutes")]
-    run_until_caught_up(start_running_aggregate(stream, [F.col("from_phone").alias("phone")], aggs, table,
-                                                checkpoint))
+    _run(spark, start_running_aggregate(stream, [F.col("from_phone").alias("phone")], aggs, table, checkpoint),
+         table, ["phone"], ["minutes"], compact_every)
     return heavy_callers_table(spark, work)
 
 
@@ -134,12 +146,13 @@ def heavy_callers_table(spark: SparkSession, work: str, min_minutes: int = 60) -
 
 # hot and cold days --------------------------------------------------------------------------------------
 
-def run_hot_cold_days(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def run_hot_cold_days(spark: SparkSession, landing: str, work: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """No watermark: a line for any past date still updates that date's extreme."""
     table, checkpoint = _paths(work)
     stream = weather.hot_cold_days(weather.weather_records(line_stream(spark, landing)))
     aggs = [F.max("temperature").alias("hottest"), F.min("temperature").alias("coldest")]
-    run_until_caught_up(start_running_aggregate(stream, ["kind", "date"], aggs, table, checkpoint))
+    _run(spark, start_running_aggregate(stream, ["kind", "date"], aggs, table, checkpoint),
+         table, ["kind", "date"], ["hottest", "coldest"], compact_every)
     return hot_cold_days_table(spark, work)
 
 

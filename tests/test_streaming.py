@@ -30,6 +30,28 @@ def test_word_count_across_restarts(spark, scratch_dir):
     _same(got, words.word_count(first.unionByName(second)))
 
 
+def test_snapshots_bound_reads_and_keep_totals(spark, scratch_dir):
+    from sparkmill.streaming.running import batch_ids, latest_snapshot
+    landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/job"
+    deliveries = [["to be or", "not to be"], ["be quick", "", "To be"], ["or not"], ["quick quick", "to"]]
+    delivered = []
+    for k, text in enumerate(deliveries):
+        lines = line_table(spark, text, f"d{k}.txt")
+        delivered.append(lines)
+        _deliver(spark, lines, landing, k)
+        got = jobs.run_word_count(spark, landing, work, compact_every=2)
+        everything = delivered[0]
+        for more in delivered[1:]:
+            everything = everything.unionByName(more)
+        _same(got, words.word_count(everything))
+    table = f"{work}/table"
+    ids = batch_ids(spark, table)
+    # four runs, a snapshot every second batch: the read starts from the snapshot of the last batch
+    assert latest_snapshot(spark, table) == max(ids)
+    plan = jobs.word_count_table(spark, work)._jdf.queryExecution().optimizedPlan().toString()
+    assert "batch_id" in plan and ">" in plan
+
+
 def test_track_stats_and_invalid_count_across_deliveries(spark, scratch_dir, mid_dir):
     landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/job"
     lines = spark.read.parquet(f"{mid_dir}/play_lines.parquet")
