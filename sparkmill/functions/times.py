@@ -21,3 +21,12 @@ def parse_timestamp(col: Column) -> Column:
 def minutes_between(start: Column, end: Column) -> Column:
     """Whole minutes from ``start`` to ``end``, truncated toward zero (119 s is 1, -61 s is -1)."""
     return F.timestamp_diff("MINUTE", start, end)
+
+
+# A delivery day written into a file name, such as ``cdr-2026-03-01-000.txt``: four-digit year, month, day.
+FILE_DAY = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
+
+
+def file_day(file: Column) -> Column:
+    """The first ``yyyy-MM-dd`` in a file name, as a date; null when there is none or it is no real date."""
+    return F.regexp_extract(file, FILE_DAY, 1).try_cast("date")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmill.functions.fields import fail_unless, split_fields
-from sparkmill.functions.times import minutes_between, parse_timestamp
+from sparkmill.functions.times import file_day, minutes_between, parse_timestamp
 
 CALL_FIELDS = ("from_phone", "to_phone", "start", "end", "std_flag")
 
@@ -47,6 +47,24 @@ def std_minutes_per_caller(calls: DataFrame, flag: str = "1") -> DataFrame:
             .agg(F.sum("minutes").cast("bigint").alias("minutes")))
 
 
+def std_minutes_by_arrival_day(calls: DataFrame, flag: str = "1") -> DataFrame:
+    """STD calls and minutes per caller per ``arrival_day`` (the day in the name of the file that
+    delivered the records), with the part that arrived late: calls that started on an earlier day.
+
+    Summed over arrival days the minutes equal the caller's total; ``late_minutes`` is how much of each
+    day's delivery changes totals of days already reported (0 when nothing arrived late). Calls with an
+    invalid time add no minutes and are not late.
+    """
+    std = std_calls(calls, flag).withColumn("arrival_day", file_day(F.col("file")))
+    late = F.to_date(F.col("start_time")) < F.col("arrival_day")
+    return (std.groupBy(F.col("from_phone").alias("phone"), "arrival_day")
+            .agg(F.count(F.lit(1)).alias("calls"),
+                 F.sum("minutes").cast("bigint").alias("minutes"),
+                 F.count_if(late).alias("late_calls"),
+                 F.coalesce(F.sum(F.when(late, F.col("minutes"))), F.lit(0)).cast("bigint")
+                 .alias("late_minutes")))
+
+
 def heavy_std_callers(calls: DataFrame, min_minutes: int = 60, flag: str = "1") -> DataFrame:
     """Callers whose total STD minutes reach ``min_minutes`` (inclusive)."""
     return std_minutes_per_caller(calls, flag).where(F.col("minutes") >= min_minutes)

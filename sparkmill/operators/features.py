@@ -51,7 +51,11 @@ def replace_zeros(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None =
 
 def category_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Value numbering of each column by falling frequency, ties by ascending text (the order Spark's
-    ``StringIndexer`` uses): rows ``(column_name, value, idx, n)``. Values are compared as text."""
+    ``StringIndexer`` uses): rows ``(column_name, value, idx, n)``. Values are compared as text.
+
+    Rows are counted with a partial aggregation, so only one row per distinct (column, value) is
+    shuffled. The numbering window holds one column's distinct values in one task: the same list a fitted
+    ``StringIndexer`` keeps in the driver, so it suits category columns, not identifiers."""
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("_s")).select("_s.*").where(F.col("value").isNotNull())

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmill.functions.fields import INTEGER_PATTERN, fail_unless, split_fields, strip_trailing
+from sparkmill.functions.times import file_day
 
 PLAY_FIELDS = ("user_id", "track_id", "shared", "radio", "skipped")
 SEP = "|"
@@ -84,10 +85,17 @@ def check_metrics(metrics: Sequence[str] | None) -> list[str]:
     return chosen
 
 
-def track_stats(plays: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
-    """Per-track metrics chosen by name (default all five), computed in one aggregation."""
+def track_stats(plays: DataFrame, metrics: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Per-track metrics chosen by name (default all five), computed in one aggregation; ``by`` adds
+    grouping columns after the track (for example a day)."""
     chosen = check_metrics(metrics)
-    return plays.groupBy("track_id").agg(*[METRICS[m]().alias(m) for m in chosen])
+    return plays.groupBy("track_id", *by).agg(*[METRICS[m]().alias(m) for m in chosen])
+
+
+def daily_track_stats(plays: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
+    """Per-track metrics per ``play_day``, the day in the name of the file that delivered the plays
+    (null for a file name without a day). Listeners are distinct users of the track on that day."""
+    return track_stats(plays.withColumn("play_day", file_day(F.col("file"))), metrics, ["play_day"])
 
 
 def unique_listeners(plays: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ def heavy_std_callers(spark: SparkSession, folder: str, min_minutes: int = 60) -
     return ops.heavy_std_callers(call_records(spark, folder), min_minutes)
 
 
+def call_minutes_by_arrival_day(spark: SparkSession, folder: str) -> DataFrame:
+    """STD calls and minutes per caller per delivery day, and how much of it arrived late."""
+    return ops.std_minutes_by_arrival_day(call_records(spark, folder))
+
+
 def call_minutes_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return ops.std_minute_quantiles(call_records(spark, folder))
 
@@ -56,3 +61,13 @@ select from_phone phone, sum("minutes")::bigint as "minutes" from m where std_fl
 HEAVY_STD_CALLERS_SQL = _CALLS + """
 select from_phone phone, sum("minutes")::bigint as "minutes" from m where std_flag = '1' group by 1
 having sum("minutes") >= 60"""
+
+CALL_MINUTES_BY_ARRIVAL_DAY_SQL = _CALLS + """, d as (
+  select *, try_cast(regexp_extract(file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) as date) arrival_day,
+         cast(start_time as date) start_day
+  from m where std_flag = '1'
+)
+select from_phone phone, arrival_day, count(*) calls, sum("minutes")::bigint as "minutes",
+       count(*) filter (where start_day < arrival_day) late_calls,
+       coalesce(sum("minutes") filter (where start_day < arrival_day), 0)::bigint late_minutes
+from d group by 1, 2"""

@@ -43,6 +43,11 @@ def track_radio_skips(spark: SparkSession, folder: str) -> DataFrame:
     return ops.radio_skips(load_plays(spark, folder))
 
 
+def play_lines_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The five per-track metrics per play day (the day of the file that delivered the plays)."""
+    return ops.daily_track_stats(load_plays(spark, folder))
+
+
 def invalid_play_line_count(spark: SparkSession, folder: str) -> DataFrame:
     return ops.invalid_record_count(read_table(spark, folder, TABLE))
 
@@ -86,6 +91,13 @@ select track_id, count(distinct user_id) listeners, sum(shared)::bigint shares,
        count(*) filter (where radio + skipped = 2) radio_skips
 from v group by track_id"""
 
+PLAY_LINES_BY_DAY_SQL = _VALID_PLAYS + """
+select track_id, try_cast(regexp_extract(file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) as date) play_day,
+       count(distinct user_id) listeners, sum(shared)::bigint shares,
+       sum(radio)::bigint radio_plays, sum(1 - skipped)::bigint completed_plays,
+       count(*) filter (where radio + skipped = 2) radio_skips
+from v group by 1, 2"""
+
 TRACK_UNIQUE_LISTENERS_SQL = _VALID_PLAYS + " select track_id, count(distinct user_id) listeners from v group by 1"
 TRACK_SHARES_SQL = _VALID_PLAYS + " select track_id, sum(shared)::bigint shares from v group by 1"
 TRACK_RADIO_PLAYS_SQL = _VALID_PLAYS + " select track_id, sum(radio)::bigint radio_plays from v group by 1"

@@ -83,3 +83,27 @@ def test_write_refuses_existing_output(spark, scratch_dir, small_dir):
     call_jobs.write_heavy_std_callers(spark, small_dir, out)
     with pytest.raises(Exception):
         call_jobs.write_heavy_std_callers(spark, small_dir, out)
+
+
+def test_minutes_by_arrival_day(spark):
+    # Made-up deliveries: one on time, one with a record from the day before, one file without a day,
+    # and a record whose times do not parse.
+    day1 = line_table(spark, ["100|900|2024-01-01 10:00:00|2024-01-01 10:30:00|1",
+                              "200|900|2024-01-01 09:00:00|2024-01-01 09:05:59|1"], "cdr-2024-01-01-000.txt")
+    day2 = line_table(spark, ["100|900|2024-01-01 23:00:00|2024-01-01 23:20:00|1",
+                              "100|901|2024-01-02 08:00:00|2024-01-02 08:10:00|1",
+                              "100|901|2024-01-02 08:00:00|2024-01-02 09:00:00|0",
+                              "200|900|2024-02-30 08:00:00|2024-02-30 08:10:00|1"], "cdr-2024-01-02-000.txt")
+    other = line_table(spark, ["300|900|2024-01-02 08:00:00|2024-01-02 08:01:00|1"], "extra.txt")
+    recs = calls.call_records(day1.unionByName(day2).unionByName(other))
+    got = {(r.phone, r.arrival_day): (r.calls, r.minutes, r.late_calls, r.late_minutes)
+           for r in calls.std_minutes_by_arrival_day(recs).collect()}
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    assert got == {("100", d1): (1, 30, 0, 0), ("200", d1): (1, 5, 0, 0), ("100", d2): (2, 30, 1, 20),
+                   ("200", d2): (1, None, 0, 0), ("300", None): (1, 1, 0, 0)}
+    totals = {r.phone: r.minutes for r in calls.std_minutes_per_caller(recs).collect()}
+    by_day = {}
+    for (phone, _), (_, minutes, _, _) in got.items():
+        if minutes is not None:
+            by_day[phone] = by_day.get(phone, 0) + minutes
+    assert by_day == totals

@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
     (plays.track_stats, plays.TRACK_STATS_SQL, ["play_lines"]),
+    (plays.play_lines_by_day, plays.PLAY_LINES_BY_DAY_SQL, ["play_lines"]),
     (plays.track_unique_listeners, plays.TRACK_UNIQUE_LISTENERS_SQL, ["play_lines"]),
     (plays.track_shares, plays.TRACK_SHARES_SQL, ["play_lines"]),
     (plays.track_radio_plays, plays.TRACK_RADIO_PLAYS_SQL, ["play_lines"]),
@@ -20,6 +21,7 @@ CASES = [
     (calls.call_records, calls.CALL_RECORDS_SQL, ["call_lines"]),
     (calls.std_minutes_per_caller, calls.STD_MINUTES_PER_CALLER_SQL, ["call_lines"]),
     (calls.heavy_std_callers, calls.HEAVY_STD_CALLERS_SQL, ["call_lines"]),
+    (calls.call_minutes_by_arrival_day, calls.CALL_MINUTES_BY_ARRIVAL_DAY_SQL, ["call_lines"]),
     (weather.weather_records, weather.WEATHER_RECORDS_SQL, ["weather_lines"]),
     (weather.hot_cold_days, weather.HOT_COLD_DAYS_SQL, ["weather_lines"]),
     (weather.hot_cold_days_deduped, weather.HOT_COLD_DAYS_DEDUPED_SQL, ["weather_lines"]),

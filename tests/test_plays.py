@@ -88,3 +88,17 @@ def test_write_metric_in_numeric_order(spark, scratch_dir):
                      order_by=["track_id"])
     text = spark.read.text(out).collect()
     assert [r.value for r in text] == ["9\t0", "10\t1"]
+
+
+def test_daily_track_stats(spark):
+    # Made-up deliveries on two days, plus a file whose name carries no real day.
+    day1 = line_table(spark, ["1|10|1|1|1", "2|10|0|0|0"], "plays-2026-03-01-000.txt")
+    day2 = line_table(spark, ["1|10|0|1|0", "1|10|0|0|0", "junk"], "plays-2026-03-02-000.txt")
+    bad = line_table(spark, ["3|20|0|1|1"], "plays-2026-02-30-000.txt")
+    recs = plays.play_records(day1.unionByName(day2).unionByName(bad))
+    got = {(r.track_id, str(r.play_day)): (r.listeners, r.shares, r.radio_plays, r.completed_plays, r.radio_skips)
+           for r in plays.daily_track_stats(recs).collect()}
+    assert got == {(10, "2026-03-01"): (2, 1, 1, 1, 1), (10, "2026-03-02"): (1, 0, 1, 2, 0),
+                   (20, "None"): (1, 0, 1, 0, 1)}
+    overall = {r.track_id: r.shares for r in plays.track_stats(recs, ["shares"]).collect()}
+    assert overall == {10: 1, 20: 0}
