@@ -121,8 +121,10 @@ def radio_skips(plays: DataFrame) -> DataFrame:
 def approx_unique_listeners(plays: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Distinct listeners per track estimated with HyperLogLog++ (fixed memory per track).
 
-    ``rsd`` is the target relative standard deviation; 0.02 keeps almost every track within 10%. Small
-    tracks are counted exactly by the sketch's sparse representation.
+    ``rsd`` is the target relative standard deviation; at 0.02 a 10% error is five standard deviations.
+    Each track's sketch is a fixed array of 2^12 six-bit registers (about 3 KB) whatever its listener
+    count; small counts are estimated by linear counting over the registers, which is close to exact.
+    Only one sketch per track per task is shuffled, never the (track, user) pairs.
     """
     return plays.groupBy("track_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("listeners_estimate"))

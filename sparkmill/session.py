@@ -12,12 +12,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Streaming state in RocksDB on each executor's local disk, with only changes uploaded to the checkpoint
+# per batch: state such as one row per (track, user) pair outgrows executor memory in the default store.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "sparkmill",
                   shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution on.
+    """Create (or reuse) a session with adaptive execution on and streaming state in RocksDB.
 
     On a cluster leave ``master`` unset so that spark-submit decides. ``shuffle_partitions`` should be
     sized so that one shuffle partition holds roughly 100-200 MB; adaptive execution coalesces the rest.
+    A streaming checkpoint remembers its state store, so keep the same store for the life of a job.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +37,7 @@ def build_session(master: str | None = None, app_name: str = "sparkmill",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        **ROCKSDB_STATE,
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
