@@ -47,6 +47,15 @@ def mid_dir() -> str:
     return f"{data_root()}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys, when it is present."""
+    folder = f"{data_root()}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale folders")
+    return folder
+
+
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="sparkmill-case-")

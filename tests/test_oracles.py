@@ -1,4 +1,5 @@
-"""Each job against the SQL statement beside it, run by DuckDB over the same Parquet tables."""
+"""Each job against the SQL statement beside it, run by DuckDB over the same Parquet tables: the sf0.01
+tables and, where present, a small copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
@@ -43,10 +44,10 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,tables", CASES, ids=[c[0].__module__.rsplit(".", 1)[-1] + "." + c[0].__name__
                                                         for c in CASES])
-def test_job_matches_sql(spark, mid_dir, job, sql, tables):
-    actual = job(spark, mid_dir).collect()
-    expected = duck_rows(mid_dir, sql, tables)
-    assert_same_rows(actual, expected)
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_job_matches_sql(spark, request, folder, job, sql, tables):
+    where = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, where).collect(), duck_rows(where, sql, tables))
 
 RECORD_CASES = [
     (diabetes.diabetes_column_means, diabetes.DIABETES_COLUMN_MEANS_SQL, ["diabetes_visits"]),
@@ -68,8 +69,10 @@ RECORD_CASES = [
 
 @pytest.mark.parametrize("job,sql,tables", RECORD_CASES,
                          ids=[c[0].__module__.rsplit(".", 1)[-1] + "." + c[0].__name__ for c in RECORD_CASES])
-def test_record_job_matches_sql(spark, mid_dir, job, sql, tables):
-    assert_same_rows(job(spark, mid_dir).collect(), duck_rows(mid_dir, sql, tables))
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_record_job_matches_sql(spark, request, folder, job, sql, tables):
+    where = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, where).collect(), duck_rows(where, sql, tables))
 
 
 def test_work_type_order(spark, mid_dir):
