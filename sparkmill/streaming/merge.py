@@ -5,7 +5,7 @@ Layout of a store folder:
 ``files/``       which source files have been merged, and in which version (the merge log)
 ``totals/v=N/``  the whole table after version N (rewritten per merge: it has one row per key, far
                  fewer than the lines it summarizes)
-``<set>/v=N/``   for exact distinct counts, the (key, member) pairs first seen in version N
+``members/v=N/`` for exact distinct counts, the (key, member) pairs first seen in version N
 
 A merge takes the lines of one batch, drops lines of files already in the log (so a repeated batch is a
 no-op), adds the batch's contribution to the latest totals with a full outer join, writes the next
@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -61,10 +62,14 @@ class KeyedStore:
         return totals.select(*cols)
 
     def merge(self, spark: SparkSession, lines: DataFrame,
-              contribution: Callable[[DataFrame], DataFrame],
-              members: Callable[[DataFrame], DataFrame] | None = None) -> bool:
-        """Merge the lines of one batch. ``contribution`` turns lines into ``keys`` + ``sums`` rows;
-        ``members`` (for a distinct count) into ``keys`` + member rows. Returns False for a no-op."""
+              contribution: Callable[[DataFrame], DataFrame]) -> bool:
+        """Merge the lines of one batch; returns False for a no-op.
+
+        ``contribution`` turns lines into ``keys`` + ``sums`` rows, and for a distinct count into ``keys``
+        + member + ``sums`` rows, at any granularity. For a distinct count the batch is aggregated once to
+        (key, member) level and kept in Spark's cache while both the sums and the new members are taken
+        from it, so the batch's lines are parsed once.
+        """
         log = self._read(spark, "files")
         fresh = lines if log is None else lines.join(log.select("file"), "file", "left_anti")
         new_files = [r[0] for r in fresh.select("file").distinct().collect()]
@@ -72,10 +77,27 @@ class KeyedStore:
             return False
         version = self.version(spark)
         nxt = version + 1
-        delta = contribution(fresh).groupBy(*self.keys).agg(*[F.sum(s).alias(s) for s in self.sums])
+        sums = [F.sum(s).alias(s) for s in self.sums]
+        rows = contribution(fresh)
+        cached = None
         if self.distinct:
             out_col, member = self.distinct
-            pairs = members(fresh).select(*self.keys, member).distinct()
+            cached = rows.groupBy(*self.keys, member).agg(*sums).persist(StorageLevel.MEMORY_AND_DISK)
+            rows = cached
+        try:
+            self._write_version(spark, rows, version, nxt)
+        finally:
+            if cached is not None:
+                cached.unpersist()
+        batch = spark.createDataFrame([(f, nxt) for f in new_files], "file string, version int")
+        batch.write.mode("append").parquet(self._p("files"))
+        return True
+
+    def _write_version(self, spark: SparkSession, rows: DataFrame, version: int, nxt: int) -> None:
+        delta = rows.groupBy(*self.keys).agg(*[F.sum(s).alias(s) for s in self.sums])
+        if self.distinct:
+            out_col, member = self.distinct
+            pairs = rows.select(*self.keys, member)
             seen = self._read(spark, "members")
             if seen is not None:
                 seen = seen.where(F.col("v") <= version).select(*self.keys, member)
@@ -96,9 +118,6 @@ class KeyedStore:
             merged = p.join(d, list(self.keys), "full_outer").select(
                 *self.keys, *[self._add(c) for c in value_cols])
         merged.write.mode("overwrite").parquet(self._p(f"totals/v={nxt}"))
-        batch = spark.createDataFrame([(f, nxt) for f in new_files], "file string, version int")
-        batch.write.mode("append").parquet(self._p("files"))
-        return True
 
     @staticmethod
     def _add(c: str):
@@ -115,13 +134,13 @@ def track_stats_store(path: str) -> KeyedStore:
 def merge_play_batch(spark: SparkSession, store: KeyedStore, lines: DataFrame) -> bool:
     """Merge one batch of play lines into the per-track statistics table."""
     def contribution(batch: DataFrame) -> DataFrame:
-        return plays.track_stats(plays.play_records(batch),
-                                 ["shares", "radio_plays", "completed_plays", "radio_skips"])
-
-    def members(batch: DataFrame) -> DataFrame:
-        return plays.play_records(batch).select("track_id", "user_id")
+        p = plays.play_records(batch)
+        return p.select("track_id", "user_id", F.col("shared").cast("bigint").alias("shares"),
+                        F.col("radio").cast("bigint").alias("radio_plays"),
+                        (1 - F.col("skipped")).cast("bigint").alias("completed_plays"),
+                        ((F.col("radio") + F.col("skipped")) == 2).cast("bigint").alias("radio_skips"))
 
-    return store.merge(spark, lines, contribution, members)
+    return store.merge(spark, lines, contribution)
 
 
 def caller_minutes_store(path: str) -> KeyedStore:
