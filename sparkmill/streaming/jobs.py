@@ -5,6 +5,8 @@ progress and state live in ``<work>/checkpoint``), updates the running table in
 returns it. Each ``*_table`` function reads the current table. Calling a ``run_*`` function again after a
 stop or crash resumes from the checkpoint, so every file counts exactly once. After a run the running
 table is snapshotted once ``compact_every`` batches have accumulated, which keeps reads of it bounded.
+Each micro-batch takes at most ``files_per_batch`` new files, so a long backlog is worked through in
+batches of bounded size rather than in one.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from sparkmill.streaming.sources import line_stream
 
 
 COMPACT_EVERY = 10
+# Files per micro-batch: a backlog (or a first run over months of files) is taken in bounded batches.
+FILES_PER_BATCH = 1000
 
 
 def _paths(work: str) -> tuple[str, str]:
@@ -34,9 +38,10 @@ def _run(spark: SparkSession, query, table: str, keys, values, compact_every: in
 
 # word counts ---------------------------------------------------------------------------------------------
 
-def run_word_count(spark: SparkSession, landing: str, work: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def run_word_count(spark: SparkSession, landing: str, work: str, compact_every: int = COMPACT_EVERY,
+                   files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     table, checkpoint = _paths(work)
-    stream = words.words(line_stream(spark, landing))
+    stream = words.words(line_stream(spark, landing, files_per_batch))
     _run(spark, start_running_aggregate(stream, ["word"], [F.count(F.lit(1)).alias("n")], table, checkpoint),
          table, ["word"], ["n"], compact_every)
     return word_count_table(spark, work)
@@ -48,11 +53,11 @@ def word_count_table(spark: SparkSession, work: str) -> DataFrame:
 
 # patent citation counts ----------------------------------------------------------------------------------
 
-def run_patent_counts(spark: SparkSession, landing: str, work: str,
-                      compact_every: int = COMPACT_EVERY) -> DataFrame:
+def run_patent_counts(spark: SparkSession, landing: str, work: str, compact_every: int = COMPACT_EVERY,
+                      files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """A line with a dangling piece stops the query with an error; fix the file and run again."""
     table, checkpoint = _paths(work)
-    stream = patents.patent_pairs(line_stream(spark, landing))
+    stream = patents.patent_pairs(line_stream(spark, landing, files_per_batch))
     _run(spark, start_running_aggregate(stream, ["patent"], [F.count(F.lit(1)).alias("n")], table, checkpoint),
          table, ["patent"], ["n"], compact_every)
     return patent_counts_table(spark, work)
@@ -85,11 +90,12 @@ def _play_pairs(lines: DataFrame) -> DataFrame:
                      valid.alias("valid"))
 
 
-def run_track_stats(spark: SparkSession, landing: str, work: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def run_track_stats(spark: SparkSession, landing: str, work: str, compact_every: int = COMPACT_EVERY,
+                    files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Totals are kept per (track, user) pair, so the exact listener count of a track is the number of its
     pairs and no state row ever holds a whole track's users; invalid lines are counted under a null key."""
     table, checkpoint = _paths(work)
-    stream = _play_pairs(line_stream(spark, landing))
+    stream = _play_pairs(line_stream(spark, landing, files_per_batch))
     aggs = [
         F.count(F.lit(1)).alias("lines"),
         F.sum("shared").cast("bigint").alias("shares"),
@@ -126,10 +132,11 @@ def invalid_line_count_table(spark: SparkSession, work: str) -> DataFrame:
 
 # STD call minutes ---------------------------------------------------------------------------------------
 
-def run_std_minutes(spark: SparkSession, landing: str, work: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def run_std_minutes(spark: SparkSession, landing: str, work: str, compact_every: int = COMPACT_EVERY,
+                    files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Late records are simply counted when they arrive: totals are kept per caller, not per time window."""
     table, checkpoint = _paths(work)
-    stream = calls.std_calls(calls.call_records(line_stream(spark, landing)))
+    stream = calls.std_calls(calls.call_records(line_stream(spark, landing, files_per_batch)))
     aggs = [F.sum("minutes").cast("bigint").alias("minutes")]
     _run(spark, start_running_aggregate(stream, [F.col("from_phone").alias("phone")], aggs, table, checkpoint),
          table, ["phone"], ["minutes"], compact_every)
@@ -146,10 +153,11 @@ def heavy_callers_table(spark: SparkSession, work: str, min_minutes: int = 60) -
 
 # hot and cold days --------------------------------------------------------------------------------------
 
-def run_hot_cold_days(spark: SparkSession, landing: str, work: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def run_hot_cold_days(spark: SparkSession, landing: str, work: str, compact_every: int = COMPACT_EVERY,
+                      files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """No watermark: a line for any past date still updates that date's extreme."""
     table, checkpoint = _paths(work)
-    stream = weather.hot_cold_days(weather.weather_records(line_stream(spark, landing)))
+    stream = weather.hot_cold_days(weather.weather_records(line_stream(spark, landing, files_per_batch)))
     aggs = [F.max("temperature").alias("hottest"), F.min("temperature").alias("coldest")]
     _run(spark, start_running_aggregate(stream, ["kind", "date"], aggs, table, checkpoint),
          table, ["kind", "date"], ["hottest", "coldest"], compact_every)
@@ -164,11 +172,12 @@ def hot_cold_days_table(spark: SparkSession, work: str) -> DataFrame:
 
 # patient redaction --------------------------------------------------------------------------------------
 
-def run_patient_redaction(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def run_patient_redaction(spark: SparkSession, landing: str, work: str,
+                          files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Append redacted records to a Parquet folder. The file sink commits each batch in its own log, so a
     record is written exactly once however often the job stops and restarts."""
     out, checkpoint = _paths(work)
-    redacted = patients.redact_patient_records(line_stream(spark, landing))
+    redacted = patients.redact_patient_records(line_stream(spark, landing, files_per_batch))
     query = (redacted.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out))
     run_until_caught_up(query)

@@ -52,6 +52,22 @@ def test_snapshots_bound_reads_and_keep_totals(spark, scratch_dir):
     assert "batch_id" in plan and ">" in plan
 
 
+def test_backlog_is_taken_in_bounded_batches(spark, scratch_dir):
+    from sparkmill.streaming.running import batch_ids
+    landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/job"
+    texts = [["to be or"], ["not to be"], ["be quick"], ["To be", ""]]
+    tables = [line_table(spark, t, f"d{k}.txt") for k, t in enumerate(texts)]
+    for k, t in enumerate(tables):
+        _deliver(spark, t.coalesce(1), landing, k)
+    got = jobs.run_word_count(spark, landing, work, files_per_batch=1)
+    everything = tables[0]
+    for t in tables[1:]:
+        everything = everything.unionByName(t)
+    _same(got, words.word_count(everything))
+    # one file per delivery, one file per micro-batch
+    assert len(batch_ids(spark, f"{work}/table")) == len(tables)
+
+
 def test_track_stats_and_invalid_count_across_deliveries(spark, scratch_dir, mid_dir):
     landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/job"
     lines = spark.read.parquet(f"{mid_dir}/play_lines.parquet")
