@@ -20,3 +20,11 @@ def patent_pairs(lines: DataFrame, on_error: str = "fail") -> DataFrame:
 def citation_counts(pairs: DataFrame) -> DataFrame:
     """Pairs started by each citing patent, repeats counted."""
     return pairs.groupBy("patent").agg(F.count(F.lit(1)).alias("n"))
+
+
+def times_cited(pairs: DataFrame) -> DataFrame:
+    """For each cited patent: ``n``, the pairs that cite it (repeats counted), and ``citing_patents``, the
+    distinct patents citing it. The distinct count is planned as an aggregation keyed by (cited, citing)
+    first, so a patent cited by a large share of all pairs is still spread over many tasks."""
+    return pairs.groupBy("cited").agg(F.count(F.lit(1)).alias("n"),
+                                      F.count_distinct("patent").alias("citing_patents"))

@@ -128,3 +128,9 @@ def approx_unique_listeners(plays: DataFrame, rsd: float = 0.02) -> DataFrame:
     """
     return plays.groupBy("track_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("listeners_estimate"))
+
+
+def top_tracks(stats: DataFrame, metric: str = "listeners", k: int = 10) -> DataFrame:
+    """The ``k`` tracks with the highest ``metric``, ties by ascending track id: a top-k report. Each task
+    keeps only its own best ``k`` rows before they are merged, so no task sees all tracks."""
+    return stats.orderBy(F.col(metric).desc(), F.col("track_id").asc()).limit(k)

@@ -19,6 +19,11 @@ def patent_citation_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.citation_counts(patent_pairs(spark, folder))
 
 
+def patent_times_cited(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each patent is cited, and by how many distinct patents."""
+    return ops.times_cited(patent_pairs(spark, folder))
+
+
 def write_patent_citation_counts(spark: SparkSession, folder: str, out: str) -> None:
     write_key_values(patent_citation_counts(spark, folder), out, "patent", "n")
 
@@ -32,3 +37,5 @@ with p as (
 PATENT_PAIRS_SQL = _PIECES + """
 select file, line_no, cast((i + 1) / 2 as int) pair_index, t[i] patent, t[i + 1] cited from q"""
 PATENT_CITATION_COUNTS_SQL = _PIECES + " select t[i] patent, count(*) n from q group by 1"
+PATENT_TIMES_CITED_SQL = _PIECES + """
+select t[i + 1] cited, count(*) n, count(distinct t[i]) citing_patents from q group by 1"""

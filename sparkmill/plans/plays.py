@@ -48,6 +48,11 @@ def play_lines_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return ops.daily_track_stats(load_plays(spark, folder))
 
 
+def top_tracks_by_listeners(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` tracks with the most distinct listeners (ties by track id), with their listener counts."""
+    return ops.top_tracks(ops.unique_listeners(load_plays(spark, folder)), "listeners", k)
+
+
 def invalid_play_line_count(spark: SparkSession, folder: str) -> DataFrame:
     return ops.invalid_record_count(read_table(spark, folder, TABLE))
 
@@ -98,6 +103,9 @@ select track_id, try_cast(regexp_extract(file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1
        count(*) filter (where radio + skipped = 2) radio_skips
 from v group by 1, 2"""
 
+TOP_TRACKS_BY_LISTENERS_SQL = _VALID_PLAYS + """
+select track_id, count(distinct user_id) listeners from v group by 1 order by listeners desc, track_id limit 10"""
+
 TRACK_UNIQUE_LISTENERS_SQL = _VALID_PLAYS + " select track_id, count(distinct user_id) listeners from v group by 1"
 TRACK_SHARES_SQL = _VALID_PLAYS + " select track_id, sum(shared)::bigint shares from v group by 1"
 TRACK_RADIO_PLAYS_SQL = _VALID_PLAYS + " select track_id, sum(radio)::bigint radio_plays from v group by 1"

@@ -12,6 +12,7 @@ from tests.conftest import assert_same_rows, duck_rows
 CASES = [
     (plays.track_stats, plays.TRACK_STATS_SQL, ["play_lines"]),
     (plays.play_lines_by_day, plays.PLAY_LINES_BY_DAY_SQL, ["play_lines"]),
+    (plays.top_tracks_by_listeners, plays.TOP_TRACKS_BY_LISTENERS_SQL, ["play_lines"]),
     (plays.track_unique_listeners, plays.TRACK_UNIQUE_LISTENERS_SQL, ["play_lines"]),
     (plays.track_shares, plays.TRACK_SHARES_SQL, ["play_lines"]),
     (plays.track_radio_plays, plays.TRACK_RADIO_PLAYS_SQL, ["play_lines"]),
@@ -33,6 +34,7 @@ CASES = [
     (prose.prose_tokens, prose.PROSE_TOKENS_SQL, ["prose_lines"]),
     (patents.patent_pairs, patents.PATENT_PAIRS_SQL, ["patent_lines"]),
     (patents.patent_citation_counts, patents.PATENT_CITATION_COUNTS_SQL, ["patent_lines"]),
+    (patents.patent_times_cited, patents.PATENT_TIMES_CITED_SQL, ["patent_lines"]),
     (payroll.payroll_records, payroll.PAYROLL_RECORDS_SQL, ["payroll_lines"]),
     (payroll.employee_pay, payroll.EMPLOYEE_PAY_SQL, ["payroll_lines"]),
     (payroll.average_pay_by_employee, payroll.AVERAGE_PAY_BY_EMPLOYEE_SQL, ["payroll_lines"]),

@@ -48,3 +48,10 @@ def test_names_are_exact(spark):
 def test_missing_pay_field_fails(spark):
     with pytest.raises(Exception, match="not a number"):
         payroll.employee_pay(line_table(spark, ["Roe,Bo,x,x,x,Hourly,20,,"])).collect()
+
+
+def test_times_cited_counts_repeats_and_distinct_citers(spark):
+    # made-up citation lines: a repeated pair, two pairs on one line, a patent cited by several
+    lines = line_table(spark, ["1,9", "1,9,2,9", "3,8", "3,9,,", "2,8"])
+    got = {r.cited: (r.n, r.citing_patents) for r in patents.times_cited(patents.patent_pairs(lines)).collect()}
+    assert got == {"9": (4, 3), "8": (2, 2)}

@@ -102,3 +102,11 @@ def test_daily_track_stats(spark):
                    (20, "None"): (1, 0, 1, 0, 1)}
     overall = {r.track_id: r.shares for r in plays.track_stats(recs, ["shares"]).collect()}
     assert overall == {10: 1, 20: 0}
+
+
+def test_top_tracks_breaks_ties_by_track(spark):
+    lines = line_table(spark, ["1|30|0|0|0", "2|30|0|0|0", "1|10|0|0|0", "2|10|0|0|0", "1|20|0|0|0",
+                               "1|20|0|0|0", "3|40|0|0|0"])
+    stats = plays.unique_listeners(plays.play_records(lines).repartition(3))
+    got = [(r.track_id, r.listeners) for r in plays.top_tracks(stats, "listeners", 3).collect()]
+    assert got == [(10, 2), (30, 2), (20, 1)]
