@@ -39,3 +39,14 @@ def micro_precision_recall(df: DataFrame, actual: str, predicted: str) -> DataFr
     n = F.count(F.lit(1))
     return df.agg((tp / (tp + miss)).alias("precision"), (tp / (tp + miss)).alias("recall"),
                   (tp / n).alias("accuracy"))
+
+
+def holdout_summary(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """One row: ``test_rows``, ``accuracy``, ``error`` and ``majority_share`` (the accuracy of always
+    guessing the most frequent label), from one aggregation grouped by label: only one row per label
+    and task is shuffled."""
+    hit = (F.col(label).cast("double") == F.col(prediction).cast("double")).cast("long")
+    per_label = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"), F.sum(hit).alias("hits"))
+    total = F.sum("n")
+    return per_label.agg(total.alias("test_rows"), (F.sum("hits") / total).alias("accuracy"),
+                         (1.0 - F.sum("hits") / total).alias("error"), (F.max("n") / total).alias("majority_share"))

@@ -8,7 +8,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmill.plans import absence, diabetes, stroke, tumor, zoo
+from sparkmill.operators import metrics
+from sparkmill.plans import absence, diabetes, evaluation, stroke, tumor, zoo
 
 
 def _scores(run):
@@ -108,3 +109,33 @@ def test_absence_workflows(spark, mid_dir, kind):
     if kind != "bayes":
         assert acc > major
     assert 0.0 <= acc <= 1.0
+
+
+def test_holdout_summary_matches_python(spark):
+    rows = [(1.0, 1.0), (1.0, 0.0), (0.0, 0.0), (2.0, 2.0), (2.0, 1.0), (1.0, 1.0), (None, 1.0)]
+    df = spark.createDataFrame(rows, "label double, prediction double").repartition(3)
+    got = metrics.holdout_summary(df).first()
+    hits = sum(1 for a, p in rows if a is not None and a == p)
+    counts = {}
+    for a, _ in rows:
+        counts[a] = counts.get(a, 0) + 1
+    assert got.test_rows == len(rows)
+    assert got.accuracy == pytest.approx(hits / len(rows)) and got.error == pytest.approx(1 - hits / len(rows))
+    assert got.majority_share == pytest.approx(max(counts.values()) / len(rows))
+
+
+def test_accuracy_report_agrees_with_the_workflows(spark, mid_dir):
+    report = {r.workflow: r for r in evaluation.model_accuracy_report(spark, mid_dir).collect()}
+    assert set(report) == {"stroke_tree", "diabetes_forest", "breast_cancer_forest", "zoo_tree", "zoo_forest",
+                           "absenteeism_tree", "absenteeism_forest", "absenteeism_bayes"}
+    zoo_rows = zoo.zoo_tree(spark, mid_dir).collect()
+    assert report["zoo_tree"].test_rows == len(zoo_rows)
+    hits = sum(1 for r in zoo_rows if float(r.class_type) == r.prediction)
+    assert report["zoo_tree"].accuracy == pytest.approx(hits / len(zoo_rows))
+    for name, r in report.items():
+        assert r.label_in_features == name.startswith("absenteeism")
+        assert r.error == pytest.approx(1 - r.accuracy)
+    # a rare outcome: the tree only has to come within one point of always guessing "no stroke"
+    assert report["stroke_tree"].accuracy >= report["stroke_tree"].majority_share - 0.01
+    for name in ("diabetes_forest", "breast_cancer_forest", "zoo_tree", "zoo_forest"):
+        assert report[name].accuracy > report[name].majority_share, name
