@@ -13,6 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# What a reader does with a bad line: stop the job with a message naming it, or leave the line out.
+ON_ERROR = ("fail", "drop")
+
+
+def check_on_error(on_error: str) -> None:
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
 
 
 def strip_trailing(col: Column, sep: str) -> Column:

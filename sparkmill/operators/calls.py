@@ -12,18 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmill.functions.fields import fail_unless, split_fields
+from sparkmill.functions.fields import check_on_error, fail_unless, split_fields
 from sparkmill.functions.times import file_day, minutes_between, parse_timestamp
 
 CALL_FIELDS = ("from_phone", "to_phone", "start", "end", "std_flag")
 
 
-def call_records(lines: DataFrame, keep: Sequence[str] = ("file", "line_no")) -> DataFrame:
-    """Typed calls, one per line; a line with fewer than five fields fails the job."""
+def call_records(lines: DataFrame, keep: Sequence[str] = ("file", "line_no"), on_error: str = "fail") -> DataFrame:
+    """Typed calls, one per line; a line with fewer than five fields fails the job, or with
+    ``on_error="drop"`` is left out. A time that does not parse is null, and so are its minutes."""
+    check_on_error(on_error)
     parts = split_fields(F.col("value"), "|")
-    checked = fail_unless(F.size(parts) >= 5, parts,
-                          F.concat(F.lit("call line with fewer than five fields: '"), F.col("value"), F.lit("'")))
-    df = lines.select(*keep, checked.alias("_f"))
+    if on_error == "fail":
+        checked = fail_unless(F.size(parts) >= 5, parts, F.concat(
+            F.lit("call line with fewer than five fields: '"), F.col("value"), F.lit("'")))
+        df = lines.select(*keep, checked.alias("_f"))
+    else:
+        df = lines.select(*keep, parts.alias("_f")).where(F.size("_f") >= 5)
     f = F.col("_f")
     df = df.select(
         *keep,

@@ -13,19 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmill.functions.crypto import aes_base64, check_aes_key
-from sparkmill.functions.fields import fail_unless, split_fields, strict_integer
+from sparkmill.functions.fields import check_on_error, fail_unless, integer_field, split_fields, strict_integer
 
 PATIENT_FIELDS = ("patient_id", "name", "dob", "phone", "email", "ssn", "gender", "disease", "weight")
 PROTECTED = ("name", "dob", "phone", "email", "ssn", "disease")
 REDACTED = "null"
 
 
-def patient_fields(lines: DataFrame, keep: Sequence[str] = ("file", "line_no")) -> DataFrame:
-    """The nine fields as text, unchanged; a line with another field count fails the job."""
+def patient_fields(lines: DataFrame, keep: Sequence[str] = ("file", "line_no"), on_error: str = "fail") -> DataFrame:
+    """The nine fields as text, unchanged; a line with another field count fails the job, or with
+    ``on_error="drop"`` is left out."""
+    check_on_error(on_error)
     parts = split_fields(F.col("value"), "|")
-    checked = fail_unless(F.size(parts) == len(PATIENT_FIELDS), parts,
-                          F.concat(F.lit("patient line without nine fields: '"), F.col("value"), F.lit("'")))
-    df = lines.select(*keep, checked.alias("_f"))
+    if on_error == "fail":
+        checked = fail_unless(F.size(parts) == len(PATIENT_FIELDS), parts, F.concat(
+            F.lit("patient line without nine fields: '"), F.col("value"), F.lit("'")))
+        df = lines.select(*keep, checked.alias("_f"))
+    else:
+        df = lines.select(*keep, parts.alias("_f")).where(F.size("_f") == len(PATIENT_FIELDS))
     return df.select(*keep, *[F.get(F.col("_f"), i).alias(n) for i, n in enumerate(PATIENT_FIELDS)])
 
 
@@ -33,19 +38,26 @@ def _text(c: str):
     return F.when(F.col(c) != "", F.col(c)).alias(c)
 
 
-def patient_records(lines: DataFrame) -> DataFrame:
-    """Typed patients: integer id and weight, a birth date from ``M/D/yyyy``, empty fields as null."""
-    raw = patient_fields(lines)
-    dob_ok = F.col("dob").rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
-    birth = F.when(F.col("dob") == "", None).otherwise(fail_unless(
-        dob_ok & F.try_to_timestamp(F.col("dob"), F.lit("M/d/yyyy")).isNotNull(),
-        F.to_date(F.col("dob"), "M/d/yyyy"),
-        F.concat(F.lit("not a birth date: '"), F.col("dob"), F.lit("'"))))
+def patient_records(lines: DataFrame, on_error: str = "fail") -> DataFrame:
+    """Typed patients: integer id and weight, a birth date from ``M/D/yyyy``, empty fields as null. A bad
+    id, weight or birth date fails the job, or with ``on_error="drop"`` its line is left out."""
+    raw = patient_fields(lines, on_error=on_error)
+    dob = F.col("dob")
+    dob_ok = (dob == "") | (dob.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
+                            & F.try_to_timestamp(dob, F.lit("M/d/yyyy")).isNotNull())
+    birth = F.when(dob == "", None).otherwise(F.to_date(dob, "M/d/yyyy"))
+    texts = [_text(c) for c in ("name", "phone", "email", "ssn", "gender", "disease")]
+    if on_error == "drop":
+        patient_id, id_ok = integer_field(F.col("patient_id"), "bigint", nullable=True)
+        weight, weight_ok = integer_field(F.col("weight"), "int", nullable=True)
+        return raw.where(dob_ok & id_ok & weight_ok).select(
+            "file", "line_no", patient_id.alias("patient_id"), texts[0], birth.alias("birth_date"), *texts[1:],
+            weight.alias("weight"))
+    birth = fail_unless(dob_ok, birth, F.concat(F.lit("not a birth date: '"), dob, F.lit("'")))
     return raw.select(
         "file", "line_no",
         strict_integer(F.col("patient_id"), "patient_id", "bigint", nullable=True).alias("patient_id"),
-        _text("name"), birth.alias("birth_date"), _text("phone"), _text("email"), _text("ssn"), _text("gender"),
-        _text("disease"),
+        texts[0], birth.alias("birth_date"), *texts[1:],
         strict_integer(F.col("weight"), "weight", "int", nullable=True).alias("weight"),
     )
 

@@ -7,16 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmill.functions.fields import decimal_field, fail_unless, field, integer_field, split_fields
+from sparkmill.functions.fields import (check_on_error, decimal_field, fail_unless, field, integer_field,
+                                        split_fields)
 
 INTEGER_TYPES = {"int", "integer", "bigint", "long", "smallint", "tinyint"}
 DECIMAL_TYPES = {"double", "float"}
-ON_ERROR = ("fail", "drop")
-
-
-def _check_on_error(on_error: str) -> None:
-    if on_error not in ON_ERROR:
-        raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
 
 
 def _typed(raw: Column, name: str, dtype: str, nullable: bool) -> tuple[Column, Column, Column]:
@@ -60,7 +55,7 @@ def read_delimited(lines: DataFrame, sep: str, fields: Sequence[tuple[str, str,
     ``exact_count`` a line with another number of fields is bad too. A bad line fails the job
     (``on_error="fail"``) or is left out (``on_error="drop"``).
     """
-    _check_on_error(on_error)
+    check_on_error(on_error)
     parts = split_fields(F.col(value_col), sep, drop_trailing_empty)
     df = lines.select(*keep, parts.alias("_parts"))
     typed = []
@@ -86,7 +81,7 @@ def read_fixed_width(lines: DataFrame, fields: Sequence[tuple[str, int, int, str
     (``trimmed`` text is trimmed). A line too short for a slice, or a number that does not parse, fails
     the job (``on_error="fail"``) or is left out (``on_error="drop"``).
     """
-    _check_on_error(on_error)
+    check_on_error(on_error)
     value = F.col(value_col)
     need = max(end for _, _, end, _ in fields)
     df = lines.select(*keep, value.alias("_v"))
@@ -120,7 +115,7 @@ def read_pairs(lines: DataFrame, sep_pattern: str, keep: Sequence[str] = ("file"
     The line is cut at every match of ``sep_pattern`` and empty pieces are dropped. A line with an odd
     number of pieces fails the job (``on_error="fail"``) or is left out whole (``on_error="drop"``).
     """
-    _check_on_error(on_error)
+    check_on_error(on_error)
     toks = F.filter(F.split(F.col(value_col), sep_pattern, -1), lambda t: t != "")
     even = F.size(toks) % 2 == 0
     if on_error == "fail":

@@ -92,3 +92,26 @@ def test_pairs_drop_leaves_out_whole_odd_lines(spark):
     assert got == sorted(want)
     with pytest.raises(Exception, match="odd number of tokens"):
         read_pairs(line_table(spark, ["e,f,g"]), ",").collect()
+
+
+def test_call_records_drop_short_lines(spark):
+    from sparkmill.operators import calls
+    lines = ["100|900|2024-01-01 10:00:00|2024-01-01 10:30:00|1", "100|900|2024-01-01", "",
+             "200|900|bad|2024-01-01 10:00:00|1"]
+    got = calls.call_records(line_table(spark, lines), on_error="drop").collect()
+    assert [(r.line_no, r.minutes) for r in sorted(got, key=lambda r: r.line_no)] == [(1, 30), (4, None)]
+    with pytest.raises(Exception, match="fewer than five fields"):
+        calls.call_records(line_table(spark, lines[:2])).collect()
+
+
+def test_patient_records_drop_bad_lines(spark):
+    from sparkmill.operators import patients
+    # made-up patient lines: a good one, a bad weight, an impossible birth date, a short line, empty fields
+    lines = ["1|Ann|1/2/1990|555|a@x|123|F|flu|60", "2|Bob|3/4/1980|556|b@x|124|M|cold|heavy",
+             "3|Cid|2/30/1970|557|c@x|125|M|flu|70", "4|Dee|1/1/2000", "5||||||||"]
+    got = patients.patient_records(line_table(spark, lines), on_error="drop").collect()
+    assert sorted(r.patient_id for r in got) == [1, 5]
+    empty = [r for r in got if r.patient_id == 5][0]
+    assert empty.birth_date is None and empty.weight is None and empty.name is None
+    with pytest.raises(Exception, match="not an integer weight"):
+        patients.patient_records(line_table(spark, lines[:2])).collect()
