@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier, NaiveBayes,
                                        NaiveBayesModel, RandomForestClassificationModel, RandomForestClassifier)
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +44,22 @@ def fit_pipeline(train: DataFrame, stages: Sequence) -> PipelineModel:
     return Pipeline(stages=list(stages)).fit(train)
 
 
-def score_table(model: PipelineModel, df: DataFrame) -> DataFrame:
-    return model.transform(df)
+def label_texts(model: PipelineModel, indexed_label: str) -> list[str] | None:
+    """The labels, in index order, of the pipeline's indexer that writes ``indexed_label`` (None if none)."""
+    for stage in model.stages:
+        if isinstance(stage, StringIndexerModel) and stage.getOrDefault("outputCol") == indexed_label:
+            return list(stage.labels)
+    return None
+
+
+def score_table(model: PipelineModel, df: DataFrame, labels: Sequence[str] | None = None,
+                prediction: str = "prediction", output: str = "predicted_label") -> DataFrame:
+    """Score ``df`` with the fitted pipeline. With ``labels`` (see ``label_texts``) the predicted index is
+    also given back as the label text in ``output``; an index past the labels fails the job."""
+    scored = model.transform(df)
+    if labels is None:
+        return scored
+    return IndexToString(inputCol=prediction, outputCol=output, labels=list(labels)).transform(scored)
 
 
 def prediction_counts(scored: DataFrame, prediction: str = "prediction") -> DataFrame:

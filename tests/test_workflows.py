@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmill.operators import metrics
+from sparkmill.operators import metrics, models
 from sparkmill.plans import absence, diabetes, evaluation, stroke, tumor, zoo
 
 
@@ -139,3 +139,18 @@ def test_accuracy_report_agrees_with_the_workflows(spark, mid_dir):
     assert report["stroke_tree"].accuracy >= report["stroke_tree"].majority_share - 0.01
     for name in ("diabetes_forest", "breast_cancer_forest", "zoo_tree", "zoo_forest"):
         assert report[name].accuracy > report[name].majority_share, name
+
+
+def test_scoring_gives_back_label_texts(spark, mid_dir):
+    df = absence.load(spark, mid_dir)
+    run = absence.fit_height_workflow(df, "tree", allow_label_leak=True)
+    labels = models.label_texts(run.model, "indexed_label")
+    assert labels and len(labels) == len(set(labels))
+    scored = models.score_table(run.model, df, labels).select("height", "indexed_label", "prediction",
+                                                              "predicted_label").collect()
+    assert len(scored) == df.count()
+    for r in scored:
+        assert r.predicted_label == labels[int(r.prediction)]
+        if r.indexed_label < len(labels):
+            assert labels[int(r.indexed_label)] == str(r.height)
+    assert models.label_texts(run.model, "no_such_column") is None
