@@ -89,3 +89,46 @@ def test_play_validity_and_metrics_match_python(spark):
         r = stats[track]
         assert (r.listeners, r.shares, r.radio_plays, r.completed_plays, r.radio_skips) == (
             len(e["users"]), e["shares"], e["radio"], e["completed"], e["skips"])
+
+
+def _py_time(text: str):
+    """A call time as the job reads it: ``yyyy-M-d H:m:s`` or a bare date; None when not a real time."""
+    import datetime as dt
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?", text):
+        return None
+    for fmt in ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d"):
+        try:
+            return dt.datetime.strptime(text, fmt)
+        except ValueError:
+            pass
+    return None
+
+
+def test_call_minutes_match_python(spark):
+    from sparkmill.operators import calls
+    rng = random.Random(5)
+
+    def stamp() -> str:
+        r = rng.random()
+        if r < 0.05:
+            return f"2024-02-{rng.randint(28, 31)} 10:00:00"
+        if r < 0.1:
+            return f"2024-{rng.randint(1, 12)}-{rng.randint(1, 28)}"
+        if r < 0.12:
+            return "2024-01-01T10:00:00"
+        return (f"2024-{rng.randint(1, 2)}-{rng.randint(1, 3):0{rng.choice([1, 2])}d} "
+                f"{rng.randint(0, 23)}:{rng.randint(0, 59):02d}:{rng.randint(0, 59)}")
+
+    lines = [f"{rng.randint(1, 30)}|900|{stamp()}|{stamp()}|{rng.choice(['1', '1', '0', '01'])}" for _ in range(2000)]
+    got = {r.line_no: r.minutes for r in calls.call_records(line_table(spark, lines)).collect()}
+    totals = {}
+    for no, line in enumerate(lines, start=1):
+        caller, _, start, end, flag = line.split("|")
+        s, e = _py_time(start), _py_time(end)
+        minutes = None if s is None or e is None else int((e - s).total_seconds() / 60)
+        assert got[no] == minutes, line
+        if flag == "1" and minutes is not None:
+            totals[caller] = totals.get(caller, 0) + minutes
+    per_caller = {r.phone: r.minutes for r in calls.std_minutes_per_caller(
+        calls.call_records(line_table(spark, lines))).collect() if r.minutes is not None}
+    assert per_caller == totals
