@@ -132,3 +132,29 @@ def test_call_minutes_match_python(spark):
     per_caller = {r.phone: r.minutes for r in calls.std_minutes_per_caller(
         calls.call_records(line_table(spark, lines))).collect() if r.minutes is not None}
     assert per_caller == totals
+
+
+def test_hot_cold_days_match_python(spark):
+    from sparkmill.operators import weather
+    rng = random.Random(3)
+
+    def reading() -> str:
+        return "-9999.0" if rng.random() < 0.03 else f"{rng.uniform(-30, 55):.1f}"
+
+    lines = []
+    for _ in range(2000):
+        head = f"{rng.randint(1, 40):05d} 2024{rng.randint(1, 3):02d}{rng.randint(1, 28):02d}"
+        lines.append(f"{head:<38}{reading():>7} {reading():>7}" + " " * rng.choice([0, 0, 4]))
+    got = sorted(tuple(r) for r in weather.hot_cold_days(weather.weather_records(line_table(spark, lines))).collect())
+    expected, extreme = [], {}
+    for line in lines:
+        date, tmax, tmin = line[6:14], float(line[39:45].strip()), float(line[47:53].strip())
+        if tmax > 40:
+            expected.append(("Hot Day", date, tmax))
+            extreme[("Hot Day", date)] = max(tmax, extreme.get(("Hot Day", date), tmax))
+        if tmin < 10:
+            expected.append(("Cold Day", date, tmin))
+            extreme[("Cold Day", date)] = min(tmin, extreme.get(("Cold Day", date), tmin))
+    assert got == sorted(expected)
+    deduped = weather.hot_cold_days(weather.weather_records(line_table(spark, lines)), dedupe=True).collect()
+    assert {(r.kind, r.date): r.temperature for r in deduped} == extreme
