@@ -54,14 +54,30 @@ def category_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ``StringIndexer`` uses): rows ``(column_name, value, idx, n)``. Values are compared as text.
 
     Rows are counted with a partial aggregation, so only one row per distinct (column, value) is
-    shuffled. The numbering window holds one column's distinct values in one task: the same list a fitted
-    ``StringIndexer`` keeps in the driver, so it suits category columns, not identifiers."""
+    shuffled. The counts are then sorted globally (range-partitioned, so no task holds a whole column)
+    and each row gets an id that encodes its partition and its position there; the sorted rows are
+    checkpointed to the session's checkpoint folder, so the ids stay fixed if tasks are re-run. A value's
+    number is its position plus the count of its column's values in earlier partitions, taken from a
+    table with at most one row per (column, partition), which is what is broadcast.
+    """
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("_s")).select("_s.*").where(F.col("value").isNotNull())
     counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.select("column_name", "value", (F.row_number().over(order) - 1).cast("int").alias("idx"), "n")
+    ranked = (counts.orderBy("column_name", F.col("n").desc(), F.col("value").asc())
+              .withColumn("_id", F.monotonically_increasing_id())
+              .checkpoint())
+    # monotonically_increasing_id: partition index above bit 33, position within the partition below it
+    tagged = ranked.select("column_name", "value", "n", F.shiftright("_id", 33).alias("_part"),
+                           F.col("_id").bitwiseAND((1 << 33) - 1).alias("_pos"))
+    blocks = tagged.groupBy("column_name", "_part").agg(F.count(F.lit(1)).alias("_cnt"),
+                                                       F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("column_name", "_part", "_first",
+                            F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), ["column_name", "_part"])
+            .select("column_name", "value", (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int")
+                    .alias("idx"), "n"))
 
 
 def string_indexer(cols: Sequence[str], suffix: str = "_idx", handle_invalid: str = "error") -> StringIndexer:

@@ -74,3 +74,29 @@ def test_sorted_counts(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("c",)], "w string")
     rows = profile.category_counts_where(df, "w", F.lit(True)).collect()
     assert [(r.w, r.w_count) for r in rows] == [("b", 2), ("a", 1), ("c", 1)]
+
+
+def test_category_index_across_many_partitions_matches_python(spark):
+    import random
+    rng = random.Random(2)
+    rows = [(f"v{rng.randint(0, 400)}", str(rng.randint(0, 9)),
+             None if rng.random() < 0.1 else f"w{rng.randint(0, 50)}") for _ in range(6000)]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = fx.category_index(df, ["a", "b", "c"])
+        parts = ranked.rdd.getNumPartitions()
+        got = {(r.column_name, r.value): (r.idx, r.n) for r in ranked.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert parts > 1
+    want = {}
+    for i, name in enumerate(["a", "b", "c"]):
+        counts = {}
+        for r in rows:
+            if r[i] is not None:
+                counts[r[i]] = counts.get(r[i], 0) + 1
+        for idx, (value, n) in enumerate(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))):
+            want[(name, value)] = (idx, n)
+    assert got == want
