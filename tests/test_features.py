@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from sparkmill.operators import features as fx
@@ -76,7 +78,8 @@ def test_sorted_counts(spark):
     assert [(r.w, r.w_count) for r in rows] == [("b", 2), ("a", 1), ("c", 1)]
 
 
-def test_category_index_across_many_partitions_matches_python(spark):
+@pytest.mark.parametrize("numbering", ["sort", "window"])
+def test_category_index_across_many_partitions_matches_python(spark, numbering):
     import random
     rng = random.Random(2)
     rows = [(f"v{rng.randint(0, 400)}", str(rng.randint(0, 9)),
@@ -85,12 +88,18 @@ def test_category_index_across_many_partitions_matches_python(spark):
     before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        ranked = fx.category_index(df, ["a", "b", "c"])
+        counts = (df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                                                for c in "abc"])).alias("_s"))
+                  .select("_s.*").where(F.col("value").isNotNull())
+                  .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+        ranked = fx.number_by_sort(counts) if numbering == "sort" else fx.number_by_window(counts)
         parts = ranked.rdd.getNumPartitions()
+        assert_same = fx.category_index(df, ["a", "b", "c"]).collect()
         got = {(r.column_name, r.value): (r.idx, r.n) for r in ranked.collect()}
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert parts > 1
+    assert {(r.column_name, r.value): (r.idx, r.n) for r in assert_same} == got
     want = {}
     for i, name in enumerate(["a", "b", "c"]):
         counts = {}
