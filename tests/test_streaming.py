@@ -30,6 +30,30 @@ def test_word_count_across_restarts(spark, scratch_dir):
     _same(got, words.word_count(first.unionByName(second)))
 
 
+def test_replayed_batch_after_a_crash_counts_once(spark, scratch_dir):
+    import glob
+    import os
+    landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/job"
+    first = line_table(spark, ["to be or", "not to be"], "a.txt")
+    second = line_table(spark, ["be quick", "To be"], "b.txt")
+    _deliver(spark, first, landing, 0)
+    jobs.run_word_count(spark, landing, work, compact_every=100)
+    _deliver(spark, second, landing, 1)
+    jobs.run_word_count(spark, landing, work, compact_every=100)
+    # Stand-in for a crash after the batch wrote its output but before Spark recorded the batch as done:
+    # remove the last commit marker this test's own run wrote, so the restart replays that batch.
+    commits = sorted(glob.glob(f"{work}/checkpoint/commits/[0-9]*"), key=lambda f: int(os.path.basename(f)))
+    last = commits[-1]
+    for marker in [last, os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")]:
+        if os.path.exists(marker):
+            os.remove(marker)
+    got = jobs.run_word_count(spark, landing, work, compact_every=100)
+    _same(got, words.word_count(first.unionByName(second)))
+    # the batch was run again under its own id, not counted as new data
+    from sparkmill.streaming.running import batch_ids
+    assert os.path.exists(last) and batch_ids(spark, f"{work}/table") == [0, 1]
+
+
 def test_snapshots_bound_reads_and_keep_totals(spark, scratch_dir):
     from sparkmill.streaming.running import batch_ids, latest_snapshot
     landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/job"
