@@ -3,6 +3,7 @@ running table must equal the batch job over everything delivered."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkmill.operators import calls, patents, patients, plays, weather, words
@@ -146,3 +147,28 @@ def test_merges_are_idempotent(spark, scratch_dir, mid_dir):
                   call_lines):
         merge.merge_call_batch(spark, cstore, batch)
     _same(cstore.table(spark), calls.std_minutes_per_caller(calls.call_records(call_lines)))
+
+
+def test_merge_retried_after_a_crash_counts_once(spark, scratch_dir, mid_dir, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+    lines = spark.read.parquet(f"{mid_dir}/play_lines.parquet")
+    files = sorted(r[0] for r in lines.select("file").distinct().collect())
+    store = merge.track_stats_store(f"{scratch_dir}/tracks")
+    first, rest = lines.where(F.col("file").isin(files[:10])), lines.where(~F.col("file").isin(files[:10]))
+    assert merge.merge_play_batch(spark, store, first)
+
+    real_parquet = DataFrameWriter.parquet
+
+    def crash_before_the_log(self, path, *args, **kwargs):
+        if path.rstrip("/").endswith("/files"):
+            raise RuntimeError("made-up crash before the merge log is written")
+        return real_parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", crash_before_the_log)
+    with pytest.raises(RuntimeError, match="made-up crash"):
+        merge.merge_play_batch(spark, store, rest)
+    monkeypatch.setattr(DataFrameWriter, "parquet", real_parquet)
+    # the half-done version is not visible, and retrying the batch overwrites it
+    _same(store.table(spark), plays.track_stats(plays.play_records(first)))
+    assert merge.merge_play_batch(spark, store, rest)
+    _same(store.table(spark), plays.track_stats(plays.play_records(lines)))
