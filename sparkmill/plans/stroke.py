@@ -155,3 +155,30 @@ STROKE_TRAIN_TEST_SPLIT_SQL = """
 select distinct id,
   case when cast('0x' || substr(md5('1:' || cast(id as varchar)), 1, 8) as bigint) % 100 < 80 then 'train' else 'test' end split
 from stroke_patients where stroke is not null"""
+
+STROKE_ONE_HOT_SQL = """
+with r as (select id, gender, ever_married, work_type, Residence_type,
+                  coalesce(smoking_status, 'No Info') smoking_status
+           from stroke_patients where stroke is not null),
+s as (
+  select 'gender' column_name, gender "value" from r union all
+  select 'ever_married', ever_married from r union all
+  select 'work_type', work_type from r union all
+  select 'Residence_type', Residence_type from r union all
+  select 'smoking_status', smoking_status from r
+), c as (select column_name, "value", count(*) n from s group by 1, 2),
+i as (select column_name, "value", row_number() over (partition by column_name order by n desc, "value") - 1 idx,
+             count(*) over (partition by column_name) k
+      from c)
+select r.id,
+  list_transform(range(a.k - 1), lambda j: case when j = a.idx then 1.0 else 0.0 end)::double[] gender_vec,
+  list_transform(range(b.k - 1), lambda j: case when j = b.idx then 1.0 else 0.0 end)::double[] ever_married_vec,
+  list_transform(range(w.k - 1), lambda j: case when j = w.idx then 1.0 else 0.0 end)::double[] work_type_vec,
+  list_transform(range(h.k - 1), lambda j: case when j = h.idx then 1.0 else 0.0 end)::double[] Residence_type_vec,
+  list_transform(range(m.k - 1), lambda j: case when j = m.idx then 1.0 else 0.0 end)::double[] smoking_status_vec
+from r
+join i a on a.column_name = 'gender' and a."value" = r.gender
+join i b on b.column_name = 'ever_married' and b."value" = r.ever_married
+join i w on w.column_name = 'work_type' and w."value" = r.work_type
+join i h on h.column_name = 'Residence_type' and h."value" = r.Residence_type
+join i m on m.column_name = 'smoking_status' and m."value" = r.smoking_status"""

@@ -93,3 +93,16 @@ select c2.label, ln((c2.n_c + 1) / (n.n_all + n.k)) log_prior,
 from c2, n, s2, t2
 where s2.label = c2.label and t2.label = c2.label
 group by c2.label, c2.n_c, n.n_all, n.k"""
+
+TUMOR_FEATURE_VECTORS_SQL = """
+with s as (select 'class' column_name, cast(class as varchar) "value" from tumor_samples
+           union all select 'bare_nucleoli', bare_nucleoli from tumor_samples),
+c as (select column_name, "value", count(*) n from s group by 1, 2),
+i as (select column_name, "value", row_number() over (partition by column_name order by n desc, "value") - 1 idx from c)
+select t.id,
+       [clump_thickness, size_uniformity, shape_uniformity, marginal_adhesion, epithelial_size, ib.idx,
+        bland_chromatin, normal_nucleoli, mitoses]::double[] features,
+       cast(ic.idx as double) label
+from tumor_samples t
+join i ic on ic.column_name = 'class' and ic."value" = cast(t.class as varchar)
+join i ib on ib.column_name = 'bare_nucleoli' and ib."value" = t.bare_nucleoli"""

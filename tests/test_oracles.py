@@ -62,6 +62,8 @@ RECORD_CASES = [
     (stroke.stroke_bmi_mean, stroke.STROKE_BMI_MEAN_SQL, ["stroke_patients"]),
     (stroke.stroke_fill_missing, stroke.STROKE_FILL_MISSING_SQL, ["stroke_patients"]),
     (stroke.stroke_category_index, stroke.STROKE_CATEGORY_INDEX_SQL, ["stroke_patients"]),
+    (stroke.stroke_one_hot, stroke.STROKE_ONE_HOT_SQL, ["stroke_patients"]),
+    (tumor.tumor_feature_vectors, tumor.TUMOR_FEATURE_VECTORS_SQL, ["tumor_samples"]),
     (stroke.stroke_train_test_split, stroke.STROKE_TRAIN_TEST_SPLIT_SQL, ["stroke_patients"]),
     (absence.absence_aliases, absence.ABSENCE_ALIASES_SQL, ["absence_records"]),
     (absence.absence_confusion_matrix, absence.ABSENCE_CONFUSION_MATRIX_SQL, ["absence_records"]),
