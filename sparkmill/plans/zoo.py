@@ -58,3 +58,20 @@ def vector_index(spark: SparkSession, df: DataFrame, names: tuple[str, ...], max
 
 def zoo_vector_index(spark: SparkSession, folder: str) -> DataFrame:
     return vector_index(spark, load(spark, folder), TRAITS)
+
+
+# One row per (slot, value) of the sixteen traits, slot numbers in feature order.
+_TRAIT_VALUES = "\n  union all ".join(f"select {i} slot, '{name}' feature, cast({name} as double) v from zoo_animals"
+                                       for i, name in enumerate(TRAITS))
+ZOO_VECTOR_INDEX_SQL = f"""
+with s as (
+  {_TRAIT_VALUES}
+), d as (select distinct slot, feature, v from s),
+k as (select slot, feature, count(*) k, bool_or(v = 0) has_zero from d group by 1, 2)
+select d.slot, d.feature, true categorical, d.v "value",
+       cast(case when d.v = 0 then 0
+                 else row_number() over (partition by d.slot, d.v = 0 order by d.v) - 1
+                      + case when k.has_zero then 1 else 0 end end as double) code
+from d join k on k.slot = d.slot where k.k <= 4
+union all
+select slot, feature, false, null, null from k where k > 4"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from sparkmill.plans import (absence, calls, diabetes, patents, patients, payroll, plays, prose, stroke, tumor,
-                             weather)
+                             weather, zoo)
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
@@ -64,6 +64,7 @@ RECORD_CASES = [
     (stroke.stroke_category_index, stroke.STROKE_CATEGORY_INDEX_SQL, ["stroke_patients"]),
     (stroke.stroke_one_hot, stroke.STROKE_ONE_HOT_SQL, ["stroke_patients"]),
     (tumor.tumor_feature_vectors, tumor.TUMOR_FEATURE_VECTORS_SQL, ["tumor_samples"]),
+    (zoo.zoo_vector_index, zoo.ZOO_VECTOR_INDEX_SQL, ["zoo_animals"]),
     (stroke.stroke_train_test_split, stroke.STROKE_TRAIN_TEST_SPLIT_SQL, ["stroke_patients"]),
     (absence.absence_aliases, absence.ABSENCE_ALIASES_SQL, ["absence_records"]),
     (absence.absence_confusion_matrix, absence.ABSENCE_CONFUSION_MATRIX_SQL, ["absence_records"]),
