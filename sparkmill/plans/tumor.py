@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkmill.operators import features as fx
 from sparkmill.operators import models
