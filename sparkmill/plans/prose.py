@@ -44,6 +44,9 @@ with t as (
 )"""
 
 WORD_COUNT_SQL = _TOKENS + " select word, count(*) n from t group by word"
+FREQUENT_WORDS_APPROX_SQL = _TOKENS + """, c as (select word, count(*) n from t group by word),
+s as (select sum(n) total from c)
+select word, n from c, s where n >= cast(total as double) * cast(0.00075 as double)"""
 WORD_LENGTH_HISTOGRAM_SQL = _TOKENS + r"""
 select cast(length(word) + length(regexp_replace(word, '[^\x{10000}-\x{10FFFF}]', '', 'g')) as int) word_length,
        count(*) n

@@ -30,6 +30,7 @@ CASES = [
     (weather.yearly_max_temperature, weather.YEARLY_MAX_TEMPERATURE_SQL, ["weather_lines"]),
     (weather.yearly_max_temperature_unfloored, weather.YEARLY_MAX_TEMPERATURE_UNFLOORED_SQL, ["weather_lines"]),
     (prose.word_count, prose.WORD_COUNT_SQL, ["prose_lines"]),
+    (prose.frequent_words_approx, prose.FREQUENT_WORDS_APPROX_SQL, ["prose_lines"]),
     (prose.word_length_histogram, prose.WORD_LENGTH_HISTOGRAM_SQL, ["prose_lines"]),
     (prose.prose_tokens, prose.PROSE_TOKENS_SQL, ["prose_lines"]),
     (patents.patent_pairs, patents.PATENT_PAIRS_SQL, ["patent_lines"]),
