@@ -154,3 +154,13 @@ def test_scoring_gives_back_label_texts(spark, mid_dir):
         if r.indexed_label < len(labels):
             assert labels[int(r.indexed_label)] == str(r.height)
     assert models.label_texts(run.model, "no_such_column") is None
+
+
+def test_confusion_counts_agree_with_the_accuracy_report(spark, mid_dir):
+    report = {r.workflow: r for r in evaluation.model_accuracy_report(spark, mid_dir).collect()}
+    cells = evaluation.model_confusion_counts(spark, mid_dir).collect()
+    for name, r in report.items():
+        mine = [c for c in cells if c.workflow == name]
+        assert sum(c.n for c in mine) == r.test_rows, name
+        assert sum(c.n for c in mine if c.actual == c.predicted) / r.test_rows == pytest.approx(r.accuracy), name
+        assert len({(c.actual, c.predicted) for c in mine}) == len(mine)
