@@ -1,4 +1,4 @@
-"""Held-out evaluation of every classification workflow in one table.
+"""Held-out evaluation of every classification workflow: an accuracy report and confusion counts.
 
 Each workflow is fitted as its own job would fit it (same split, seed and stages) and scored on its test
 side; the accuracy report has one row per workflow with its model kind, number of test rows, accuracy,
