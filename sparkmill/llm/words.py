@@ -114,7 +114,8 @@ def shingle_sets(texts: Texts, words: int) -> list[np.ndarray]:
     joined = mix(joined)
     for begin, end in zip(texts.word_offsets[:-1], texts.word_offsets[1:], strict=True):
         if end - begin >= words:
-            found.append(np.unique(joined[begin:end - words + 1]))
+            ordered = np.sort(joined[begin:end - words + 1])
+            found.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
         else:
             found.append(mix(np.sum(hashes[begin:end] * weights[:end - begin], keepdims=True) + np.uint64(end - begin))[:end - begin])
     return found
