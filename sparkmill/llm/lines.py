@@ -7,6 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def cut(batches: Iterator[pa.RecordBatch], text: str, repeated: str) -> Iterator
             offsets = np.concatenate([[0], np.cumsum(keep)])[texts.offsets].astype(np.int64)
             rest = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(texts.bytes[keep]))
             whole = part[text].is_valid().to_numpy(zero_copy_only=False)
-            rest = pa.compute.if_else(pa.array(whole), rest, None).cast(part[text].type)
+            rest = pc.if_else(pa.array(whole), rest, None).cast(part[text].type)
             columns = {c: part[c] for c in part.schema.names if c != repeated} | {text: rest}
             yield pa.RecordBatch.from_pydict(columns)
 
@@ -105,6 +106,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(partial(cut, text="text", repeated=repeated), docs.schema)
 
 
+def documents_with_new_text(docs: DataFrame) -> DataFrame:
+    """``remove_repeated_lines``, without the documents that had words and have none left."""
+    blank = free_name(docs, "was_blank")
+    rows = remove_repeated_lines(docs.withColumn(blank, ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")))
+    return rows.where(F.col(blank) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop(blank)
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the text that no earlier document holds, and its length before and after."""
     docs = read_rows(spark, folder, "documents").select("doc_id", "text", F.char_length("text").alias("chars_before"))

@@ -165,6 +165,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents, with all their columns, that ``near_duplicates`` keeps, each doc_id once; those without a
+    doc_id all stay."""
+    kept = near_duplicates(docs, words, percent).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with at least 85% of their three-word shingles in common."""
     return near_duplicates(read_rows(spark, folder, "documents"), words=3, percent=85)

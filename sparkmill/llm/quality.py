@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmill.llm.tables import read_rows
+from sparkmill.llm.tables import free_name, read_rows
 from sparkmill.llm.words import Texts, slices
 
 #: Kinds of bytes: small letters 0, parts of other letters 1, capitals 2, digits 3, white space 4, line feeds 5,
@@ -84,7 +84,8 @@ def fit_voters(docs: DataFrame, labels: DataFrame, most: int = 4000, dimensions:
     return Voters(weights, axes, unit(terms @ axes), rows["label"].to_numpy())
 
 
-def vote(batches: Iterator[pa.RecordBatch], shared: Broadcast, neighbours: int, steepness: int) -> Iterator[pa.RecordBatch]:
+def vote(batches: Iterator[pa.RecordBatch], shared: Broadcast, neighbours: int, steepness: int,
+         keep: list[str], name: str) -> Iterator[pa.RecordBatch]:
     voters = shared.value
     count = min(neighbours, len(voters.labels))
     for batch in batches:
@@ -94,24 +95,27 @@ def vote(batches: Iterator[pa.RecordBatch], shared: Broadcast, neighbours: int,
             weight = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-3).astype(np.float64) ** steepness
             score = (weight * voters.labels[nearest]).sum(axis=1) / weight.sum(axis=1)
             score = np.where(np.diff(texts.offsets) > 0, score, voters.labels.mean())
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.clip(score, 0, 1))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), pa.array(np.clip(score, 0, 1))], [*keep, name])
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, neighbours: int = 11, steepness: int = 8) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None, name: str = "score",
+                   neighbours: int = 11, steepness: int = 8) -> DataFrame:
     """Score every document (doc_id, text) from 0 to 1: the similarity-weighted share of label 1 among its
     nearest labelled documents, by exact cosines over the whole text.
 
-    Only ``labels`` (doc_id, label) teaches; see ``fit_voters`` for the bound on what is broadcast. A null or
-    empty text gets the share of label 1 among all voters. Without any labelled document every score is 1,
-    so that nothing is rejected unjudged. Each input row gives a row, repeated or null doc_ids included.
+    Only ``labels`` (doc_id, label) teaches; see ``fit_voters`` for the bound on what is broadcast. Each input
+    row gives a row, repeated or null doc_ids included, with the columns to ``keep`` (doc_id) and the score as
+    ``name``. A null or empty text gets the share of label 1 among all voters. Without any labelled document
+    every score is 1, so that nothing is rejected unjudged.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    keep = keep or ["doc_id"]
     voters = fit_voters(docs, labels)
     if voters is None:
-        return rows.select("doc_id", F.lit(1.0).alias("score"))
+        return docs.select(*keep, F.lit(1.0).alias(name))
     shared = docs.sparkSession.sparkContext.broadcast(voters)
-    return rows.mapInArrow(partial(vote, shared=shared, neighbours=neighbours, steepness=steepness),
-                           "doc_id long, score double")
+    schema = docs.select(*keep, F.lit(1.0).alias(name)).schema
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(
+        partial(vote, shared=shared, neighbours=neighbours, steepness=steepness, keep=keep, name=name), schema)
 
 
 def held_out() -> Column:
@@ -119,9 +123,19 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFrame:
+    """The documents that score ``least`` or more, with all their columns."""
+    score = free_name(docs, "quality_score")
+    return quality_scores(docs, labels, docs.columns, score).where(F.col(score) >= least).drop(score)
+
+
+def taught_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Three quarters of the quality labels; the others are for measuring."""
+    return read_rows(spark, folder, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from three quarters of the labels; from 0.7 on a document is good."""
-    labels = read_rows(spark, folder, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    return quality_scores(read_rows(spark, folder, "documents"), labels).select(
+    return quality_scores(read_rows(spark, folder, "documents"), taught_labels(spark, folder)).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
