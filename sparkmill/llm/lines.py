@@ -99,6 +99,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     later = (lines.join(first, "code").where("struct(id, line) <> first")
              .groupBy("id", F.expr("line - line % 2147483648").alias("version"))
              .agg(F.collect_set(F.expr("cast(line % 2147483648 as int)")).alias("repeated")))
+    later = scratch.write("repeated", later)
+    scratch.drop("windows")
     id_, version_, repeated = (free_name(docs, c) for c in ("id_of_row", "version_of_row", "repeated_lines"))
     later = later.toDF(id_, version_, repeated)
     rows = docs.withColumns({id_: known, version_: version}).join(later, [id_, version_], "left").drop(id_, version_)
