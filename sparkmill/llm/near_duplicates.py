@@ -107,6 +107,29 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def within_open_bands(members: DataFrame) -> DataFrame:
+    """The members of bands that hold documents not connected so far."""
+    bands = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return members.join(bands.select("band"), "band", "left_semi")
+
+
+def linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The members (band, doc, n) that can still have a link to another one.
+
+    Shingles that no other member has are missing from every common part. Where the rest is smaller than the
+    common part with even the smallest partner in the same bands would have to be, no link is possible.
+    """
+    shingles = members.select(F.col("doc").alias("doc_id")).distinct().join(sets, "doc_id").select(
+        "doc_id", F.explode("shingles").alias("shingle"))
+    alone = (shingles.groupBy("shingle").agg(F.count("*").alias("times"), F.min("doc_id").alias("doc")).where("times = 1")
+             .groupBy("doc").agg(F.count("*").alias("alone")))
+    smallest = members.groupBy("band").agg(F.min("n").alias("m"))
+    able = (members.select("band", "doc", "n").join(smallest, "band").groupBy("doc", "n").agg(F.min("m").alias("m"))
+            .join(alone, "doc", "left")
+            .where(f"{100 + percent} * (n - coalesce(alone, 0)) >= {percent} * (n + m)").select("doc"))
+    return members.join(able, "doc", "left_semi")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents (doc_id, text) whose word shingles overlap by at least ``percent`` of their union.
 
@@ -117,7 +140,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Equal sets are grouped first and stand for one document from then on. In a band that many share, members
     are compared with a few hubs; those that end up connected need no more comparing, and the others meet
-    further hubs, four times as many in each round, until every pair is compared or connected.
+    further hubs, four times as many in each round, until every pair is compared, connected or ruled out by
+    ``linkable``.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
@@ -151,9 +175,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         rest = (state.drop("root").join(hubs.select("band", F.col("hub.doc").alias("doc")), ["band", "doc"], "left_anti")
                 .join(roots.withColumnRenamed("node", "doc"), "doc", "left")
                 .withColumn("root", F.coalesce("root", "doc")))
-        open_bands = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        rest = linkable(scratch.write(f"rest-{step}", within_open_bands(rest)), sets, percent)
         step += 1
-        state = scratch.write(f"members-{step}", rest.join(open_bands.select("band"), "band", "left_semi"))
+        state = scratch.write(f"members-{step}", within_open_bands(rest))
         if state.isEmpty():
             break
 
