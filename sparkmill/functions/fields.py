@@ -12,7 +12,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# \z is the very end of the text; $ would also match before a final line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # What a reader does with a bad line: stop the job with a message naming it, or leave the line out.
 ON_ERROR = ("fail", "drop")
 
@@ -24,7 +26,7 @@ def check_on_error(on_error: str) -> None:
 
 def strip_trailing(col: Column, sep: str) -> Column:
     """Remove every separator at the end of the text, so that split drops trailing empty fields."""
-    return F.regexp_replace(col, re.escape(sep) + "+$", "")
+    return F.regexp_replace(col, re.escape(sep) + r"+\z", "")
 
 
 def split_fields(col: Column, sep: str, drop_trailing_empty: bool = False) -> Column:
@@ -65,7 +67,8 @@ def integer_field(col: Column, dtype: str = "bigint", nullable: bool = False) ->
 def decimal_field(col: Column, nullable: bool = False) -> tuple[Column, Column]:
     """Decimal text as double, and whether the text is acceptable (with ``nullable`` empty or absent is
     acceptable and gives null)."""
-    parsed = F.trim(col).try_cast("double")
+    text = F.trim(col)
+    parsed = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
     ok = parsed.isNotNull()
     if nullable:
         ok = ok | col.isNull() | (col == "")

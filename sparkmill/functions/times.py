@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # year-month-day, optionally followed by a space and hour:minute:second; one or two digits for every part
 # but the year. Anything else (other separators, a 'T', fractions, zones, padding) is not a call time.
-TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$"
+TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?\z"
 
 
 def parse_timestamp(col: Column) -> Column:
@@ -19,8 +19,10 @@ def parse_timestamp(col: Column) -> Column:
 
 
 def minutes_between(start: Column, end: Column) -> Column:
-    """Whole minutes from ``start`` to ``end``, truncated toward zero (119 s is 1, -61 s is -1)."""
-    return F.timestamp_diff("MINUTE", start, end)
+    """Whole minutes from ``start`` to ``end``, truncated toward zero (119 s is 1, -61 s is -1).
+
+    Call times have no zone, so clock changes in the session's zone do not count."""
+    return (end - start).cast("interval minute").cast("bigint")
 
 
 # A delivery day written into a file name, such as ``cdr-2026-03-01-000.txt``: four-digit year, month, day.

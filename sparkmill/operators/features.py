@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmill.session import ensure_checkpoint_folder
+
 
 def fill_constant(df: DataFrame, cols: Sequence[str], value: str = "No Info") -> DataFrame:
     """Replace nulls in text columns ``cols`` with ``value``."""
@@ -54,28 +56,20 @@ def category_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ``StringIndexer`` uses): rows ``(column_name, value, idx, n)``. Values are compared as text.
 
     Rows are counted with a partial aggregation, so only one row per distinct (column, value) is
-    shuffled. When the session names a checkpoint folder, the counts are sorted globally (range-
-    partitioned, so no task holds a whole column), each row gets an id that encodes its partition and its
-    position there, and the sorted rows are checkpointed so the ids stay fixed if tasks are re-run. A
-    value's number is its position plus the count of its column's values in earlier partitions, taken
-    from a table with at most one row per (column, partition), which is what is broadcast. Without a
-    checkpoint folder the values of each column are numbered by a window, one task per column.
+    shuffled. The counts are then sorted globally (range-partitioned, so no task holds a whole column), each
+    row gets an id that encodes its partition and its position there, and the sorted rows are checkpointed so
+    the ids stay fixed if tasks are re-run. A value's number is its position plus the count of its column's
+    values in earlier partitions, taken from a table with at most one row per (column, partition), which is
+    what is broadcast.
     """
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("_s")).select("_s.*").where(F.col("value").isNotNull())
     counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return number_by_window(counts)
+    ensure_checkpoint_folder(df.sparkSession)
     return number_by_sort(counts)
 
 
-def number_by_window(counts: DataFrame) -> DataFrame:
-    """``idx`` for ``(column_name, value, n)`` rows from a window per column (one task per column)."""
-    order = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.select("column_name", "value", (F.row_number().over(order) - 1).cast("int").alias("idx"), "n")
-
-
 def number_by_sort(counts: DataFrame) -> DataFrame:
     """``idx`` for ``(column_name, value, n)`` rows from a checkpointed global sort and per-partition
     offsets; needs the session's checkpoint folder."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier, NaiveBayes,
                                        NaiveBayesModel, RandomForestClassificationModel, RandomForestClassifier)
@@ -40,8 +41,18 @@ def naive_bayes(features: str = "features", label: str = "label", smoothing: flo
 
 
 def fit_pipeline(train: DataFrame, stages: Sequence) -> PipelineModel:
-    """Fit indexers, encoders, assembler and classifier as one unit on the training rows."""
-    return Pipeline(stages=list(stages)).fit(train)
+    """Fit indexers, encoders, assembler and classifier as one unit on the training rows.
+
+    Rows are dealt out and ordered by their content, so a model depends neither on the table's files nor on
+    the cores at hand. They are kept while the stages are fitted, since each stage reads them again.
+    """
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    content = F.xxhash64(*train.columns)
+    rows = train.repartition(parts, content).sortWithinPartitions(content).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=list(stages)).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def label_texts(model: PipelineModel, indexed_label: str) -> list[str] | None:

@@ -43,7 +43,7 @@ def patient_records(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     id, weight or birth date fails the job, or with ``on_error="drop"`` its line is left out."""
     raw = patient_fields(lines, on_error=on_error)
     dob = F.col("dob")
-    dob_ok = (dob == "") | (dob.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
+    dob_ok = (dob == "") | (dob.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z")
                             & F.try_to_timestamp(dob, F.lit("M/d/yyyy")).isNotNull())
     birth = F.when(dob == "", None).otherwise(F.to_date(dob, "M/d/yyyy"))
     texts = [_text(c) for c in ("name", "phone", "email", "ssn", "gender", "disease")]

@@ -40,7 +40,7 @@ def is_valid_play(value: Column, n_fields: int = 5) -> Column:
 
 
 # A valid line, once trailing separators are gone, is five base-10 integers joined by '|'.
-PLAY_SHAPE = r"^([+-]?[0-9]+[|]){4}[+-]?[0-9]+$"
+PLAY_SHAPE = r"^([+-]?[0-9]+[|]){4}[+-]?[0-9]+\z"
 FIELD_TYPES = (("user_id", "bigint"), ("track_id", "bigint"), ("shared", "int"), ("radio", "int"),
                ("skipped", "int"))
 

@@ -39,7 +39,7 @@ def absence_aliases(spark: SparkSession, folder: str) -> DataFrame:
 
 def absence_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` stored rows, in stored order."""
-    df = read_table(spark, folder, TABLE, widen=False)
+    df = read_table(spark, folder, TABLE)
     return profile.preview(aliased(df), ["MOA", "label", "ROA", "distance", "BMI"], n)
 
 

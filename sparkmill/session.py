@@ -7,6 +7,7 @@ exist for command-line use and tests, and to find the shared folder for checkpoi
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,6 +62,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_folder(spark: SparkSession) -> None:
+    """Give a session that names no checkpoint folder, as in a local trial, a temporary one."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="sparkmill-"))
+
+
 def fresh_folder(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder path under the checkpoint root (not created here)."""
     return f"{checkpoint_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"

@@ -78,8 +78,7 @@ def test_sorted_counts(spark):
     assert [(r.w, r.w_count) for r in rows] == [("b", 2), ("a", 1), ("c", 1)]
 
 
-@pytest.mark.parametrize("numbering", ["sort", "window"])
-def test_category_index_across_many_partitions_matches_python(spark, numbering):
+def test_category_index_across_many_partitions_matches_python(spark):
     import random
     rng = random.Random(2)
     rows = [(f"v{rng.randint(0, 400)}", str(rng.randint(0, 9)),
@@ -92,7 +91,7 @@ def test_category_index_across_many_partitions_matches_python(spark, numbering):
                                                 for c in "abc"])).alias("_s"))
                   .select("_s.*").where(F.col("value").isNotNull())
                   .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-        ranked = fx.number_by_sort(counts) if numbering == "sort" else fx.number_by_window(counts)
+        ranked = fx.number_by_sort(counts)
         parts = ranked.rdd.getNumPartitions()
         assert_same = fx.category_index(df, ["a", "b", "c"]).collect()
         got = {(r.column_name, r.value): (r.idx, r.n) for r in ranked.collect()}
