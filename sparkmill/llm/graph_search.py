@@ -148,7 +148,7 @@ def visit(batches: Iterator[pa.RecordBatch], width: int, beam: int) -> Iterator[
                                          ["query_id", "code", "found", "scores", "been", "open"])
 
 
-def near_neighbours(embeddings: DataFrame, queries: str, k: int = 20, rounds: int = 2, width: int = 48,
+def near_neighbours(embeddings: DataFrame, queries: str, k: int = 20, rounds: int = 3, width: int = 48,
                     beam: int = 192) -> DataFrame:
     """About the ``k`` largest inner products for each row that the condition ``queries`` picks.
 
