@@ -113,21 +113,41 @@ def within_open_bands(members: DataFrame) -> DataFrame:
     return members.join(bands.select("band"), "band", "left_semi")
 
 
-def linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The members (band, doc, n) that can still have a link to another one.
-
-    Shingles that no other member has are missing from every common part. Where the rest is smaller than the
-    common part with even the smallest partner in the same bands would have to be, no link is possible.
+def differences(rest: DataFrame, hubs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(hub, doc, root, n, delta): the shingles that only one of a hub and a member of its bands has."""
+    near = rest.join(hubs.select("band", F.col("hub.doc").alias("hub")), "band").select("hub", "doc", "root", "n").distinct()
+    return (near.join(sets.select(F.col("doc_id").alias("doc"), F.col("shingles").alias("own")), "doc")
+            .join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
+            .select("hub", "doc", "root", "n", F.concat(F.array_except("own", "of_hub"), F.array_except("of_hub", "own"))
+                    .alias("delta")))
+
+
+def narrow_bands(deltas: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare at once, and new bands (band, doc, n, root) in which all other possible links meet.
+
+    With ``excess`` = (100 + percent) * |delta| - (100 - percent) * n, two members are linked exactly if their
+    excesses add up to at most 2 * (100 + percent) times the number of shingles that their deltas share. If the
+    sum is not positive, both are linked with the member of the smallest excess: these are the pairs. Otherwise
+    the deltas share at least ``need`` shingles, so that their rarest |delta| - need + 1 have one in common.
     """
-    shingles = members.select(F.col("doc").alias("doc_id")).distinct().join(sets, "doc_id").select(
-        "doc_id", F.explode("shingles").alias("shingle"))
-    alone = (shingles.groupBy("shingle").agg(F.count("*").alias("times"), F.min("doc_id").alias("doc")).where("times = 1")
-             .groupBy("doc").agg(F.count("*").alias("alone")))
-    smallest = members.groupBy("band").agg(F.min("n").alias("m"))
-    able = (members.select("band", "doc", "n").join(smallest, "band").groupBy("doc", "n").agg(F.min("m").alias("m"))
-            .join(alone, "doc", "left")
-            .where(f"{100 + percent} * (n - coalesce(alone, 0)) >= {percent} * (n + m)").select("doc"))
-    return members.join(able, "doc", "left_semi")
+    more, less = 100 + percent, 100 - percent
+    deltas = deltas.withColumn("size", F.size("delta")).withColumn("excess", F.expr(f"{more} * size - {less} * n"))
+    by_root = deltas.groupBy("hub", "root").agg(F.min(F.struct("excess", "root", "doc")).alias("best"))
+    lowest = by_root.groupBy("hub").agg(F.min("best").alias("low"))
+    lowest = (by_root.join(lowest, "hub").where("root <> low.root").groupBy("hub")
+              .agg(F.first("low").alias("low"), F.min("best.excess").alias("next")))
+    open_ = deltas.join(lowest, "hub")
+    pairs = open_.where("root <> low.root and excess + low.excess <= 0").select(
+        F.least("doc", "low.doc").alias("a"), F.greatest("doc", "low.doc").alias("b"))
+    need = (f"greatest(1, ceil((excess + if(root = low.root, next, low.excess)) / {2 * more}), "
+            f"ceil(size - {less} * n / {percent}))")
+    parts = (open_.withColumn("take", F.expr(f"cast(size - {need} + 1 as int)")).where("take > 0")
+             .select("hub", "doc", "root", "n", "take", F.explode("delta").alias("shingle")))
+    times = parts.groupBy("hub", "shingle").agg(F.count("*").alias("times"))
+    rarest = (parts.join(times, ["hub", "shingle"]).groupBy("hub", "doc", "root", "n", "take")
+              .agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("ordered"))
+              .select("hub", "doc", "root", "n", F.explode(F.expr("slice(ordered, 1, take)")).alias("x")))
+    return pairs, rarest.where("x.times > 1").select(F.xxhash64("hub", "x.shingle").alias("band"), "doc", "n", "root")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -139,9 +159,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     without a doc_id are left out.
 
     Equal sets are grouped first and stand for one document from then on. In a band that many share, members
-    are compared with a few hubs; those that end up connected need no more comparing, and the others meet
-    further hubs, four times as many in each round, until every pair is compared, connected or ruled out by
-    ``linkable``.
+    are compared with one hub. Those that are still not connected meet again only where they differ from the hub
+    in the same rare shingles (``narrow_bands``). There they are compared with further hubs, sixteen times as
+    many in each round, until every pair is compared or connected.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
@@ -161,24 +181,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                          .mapInArrow(partial(full_sets, words=words), "doc_id long, shingles array<long>")
                          .dropDuplicates(["doc_id"]))
     links, roots, step = spark.createDataFrame([], "a long, b long"), None, 0
-    state = members.withColumn("root", F.col("doc"))
+    near, state = links, members.withColumn("root", F.col("doc"))
     while True:
-        hubs = (state.withColumn("lot", F.pmod(F.xxhash64("doc"), F.lit(4 ** step)))
+        hubs = (state.withColumn("lot", F.pmod(F.xxhash64("doc"), F.lit(16 ** max(0, step - 1))))
                 .groupBy("band", "lot").agg(F.min(F.struct("doc", "n", "root")).alias("hub"))
                 .select("band", "hub"))
         pairs = (state.join(hubs, "band").where("root <> hub.root and 100 * least(n, hub.n) >= "
                                                 f"{percent} * greatest(n, hub.n)")
-                 .select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b")).distinct())
-        found = scratch.write(f"links-{step}", confirmed(pairs, sets, percent))
-        links = links.unionByName(found)
-        roots = group_links(links, scratch, f"groups-{step}")
+                 .select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b")))
+        found = scratch.write(f"links-{step}", confirmed(pairs.unionByName(near).distinct(), sets, percent))
+        if roots is None or not found.isEmpty():
+            links = links.unionByName(found)
+            roots = group_links(links, scratch, f"groups-{step}")
         rest = (state.drop("root").join(hubs.select("band", F.col("hub.doc").alias("doc")), ["band", "doc"], "left_anti")
                 .join(roots.withColumnRenamed("node", "doc"), "doc", "left")
                 .withColumn("root", F.coalesce("root", "doc")))
-        rest = linkable(scratch.write(f"rest-{step}", within_open_bands(rest)), sets, percent)
+        near = links.limit(0)
+        if step == 0:
+            deltas = scratch.write("deltas", differences(within_open_bands(rest), hubs, sets))
+            near, rest = narrow_bands(deltas, percent)
+            near, rest = scratch.write("near", near), scratch.write("narrow", rest)
         step += 1
         state = scratch.write(f"members-{step}", within_open_bands(rest))
-        if state.isEmpty():
+        if state.isEmpty() and near.isEmpty():
             break
 
     named = distinct.select("set_a", "set_b", "first").join(roots.withColumnRenamed("node", "first"), "first", "left")
