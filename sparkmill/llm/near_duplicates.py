@@ -142,12 +142,13 @@ def narrow_bands(deltas: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     need = (f"greatest(1, ceil((excess + if(root = low.root, next, low.excess)) / {2 * more}), "
             f"ceil(size - {less} * n / {percent}))")
     parts = (open_.withColumn("take", F.expr(f"cast(size - {need} + 1 as int)")).where("take > 0")
-             .select("hub", "doc", "root", "n", "take", F.explode("delta").alias("shingle")))
-    times = parts.groupBy("hub", "shingle").agg(F.count("*").alias("times"))
-    rarest = (parts.join(times, ["hub", "shingle"]).groupBy("hub", "doc", "root", "n", "take")
-              .agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("ordered"))
-              .select("hub", "doc", "root", "n", F.explode(F.expr("slice(ordered, 1, take)")).alias("x")))
-    return pairs, rarest.where("x.times > 1").select(F.xxhash64("hub", "x.shingle").alias("band"), "doc", "n", "root")
+             .select("hub", "doc", "root", "n", "take", F.explode("delta").alias("shingle"))
+             .withColumn("band", F.xxhash64("hub", "shingle")))  # one key, so that a hub's rows do not stay together
+    times = parts.groupBy("band").agg(F.count("*").alias("times"))
+    rarest = (parts.join(times, "band").groupBy("hub", "doc", "root", "n", "take")
+              .agg(F.sort_array(F.collect_list(F.struct("times", "band"))).alias("ordered"))
+              .select("doc", "root", "n", F.explode(F.expr("slice(ordered, 1, take)")).alias("x")))
+    return pairs, rarest.where("x.times > 1").select("x.band", "doc", "n", "root")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
