@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmill.functions.fields import check_on_error, fail_unless, split_fields
@@ -86,3 +86,27 @@ def std_minute_quantiles(calls: DataFrame, probabilities: Sequence[float] = (0.5
     q = F.percentile_approx("minutes", list(probabilities), accuracy)
     return valid.agg(q.alias("_q")).select(
         *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
+
+
+def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
+    """For each ``day`` the largest number of ``calls`` in progress at one moment, and ``peak_time``, when that
+    number was first reached.
+
+    A call is in progress from its start up to, but not including, its end, on every day it touches. Calls without
+    a time, or that do not end after they start, are left out. Starts and ends are summed per second before the
+    running total, so a day has at most 86,401 rows to order, however many calls it has.
+    """
+    day = F.col("day").cast("timestamp_ntz")
+    after = day + F.expr("interval 1 day")
+    last = F.to_date(F.col("end_time") - F.expr("interval 1 second"))
+    by_day = calls.where("start_time < end_time").select(
+        "start_time", "end_time", F.explode(F.sequence(F.to_date("start_time"), last)).alias("day"))
+    changes = by_day.select("day", F.inline(F.array(
+        F.struct(F.greatest("start_time", day).alias("moment"), F.lit(1).alias("change")),
+        F.struct(F.least("end_time", after).alias("moment"), F.lit(-1).alias("change")))))
+    so_far = Window.partitionBy("day").orderBy("moment").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = (changes.groupBy("day", "moment").agg(F.sum("change").alias("change"))
+               .select("day", "moment", F.sum("change").over(so_far).alias("calls")))
+    first = F.min(F.struct((-F.col("calls")).alias("fewer"), "moment"))
+    return running.groupBy("day").agg(first.alias("_p")).select(
+        "day", (-F.col("_p.fewer")).alias("calls"), F.col("_p.moment").alias("peak_time"))

@@ -8,9 +8,10 @@ layout of the hot/cold day records and is kept on purpose.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmill.functions.fields import fail_unless
 from sparkmill.sources.delimited import read_fixed_width
 
 WEATHER_LAYOUT = (
@@ -19,6 +20,13 @@ WEATHER_LAYOUT = (
     ("max_temp", 39, 45, "double"),
     ("min_temp", 47, 53, "double"),
 )
+# The whole temperature fields, in which the missing-value sentinel keeps its sign.
+FULL_LAYOUT = (
+    ("station", 0, 5, "trimmed"),
+    ("date", 6, 14, "string"),
+    ("max_temp", 38, 45, "double"),
+    ("min_temp", 46, 53, "double"),
+)
 HOT, COLD = "Hot Day", "Cold Day"
 SENTINEL = "-9999.0"
 
@@ -66,3 +74,30 @@ def max_temperature(pairs: DataFrame, floor: int | None = 0) -> DataFrame:
     if floor is not None:
         top = F.greatest(top, F.lit(floor))
     return pairs.groupBy("year").agg(top.cast("int").alias("max_temp"))
+
+
+def hot_cold_spells(lines: DataFrame, hot: float = 40.0, cold: float = 10.0) -> DataFrame:
+    """Each station's longest runs of consecutive hot days (maximum above ``hot``) and cold days (minimum below
+    ``cold``): ``first_day``, ``last_day``, ``days`` and the most ``extreme`` reading.
+
+    Of several lines for a station and date the highest maximum and the lowest minimum count; missing values do
+    not. A line that cannot be read, its date included, fails the job. Readings are reduced to one row per station
+    and day before runs are found, so a window holds no more rows than a station has days.
+    """
+    day = F.when(F.col("date").rlike(r"^[0-9]{8}\z"), F.try_to_date("date", "yyyyMMdd"))
+    missing = float(SENTINEL)
+    days = (read_fixed_width(lines, FULL_LAYOUT, keep=())
+            .withColumn("day", fail_unless(day.isNotNull(), day, F.concat(F.lit("not a date: "), "date")))
+            .groupBy("station", "day").agg(F.max(F.nullif("max_temp", F.lit(missing))).alias("max_temp"),
+                                           F.min(F.nullif("min_temp", F.lit(missing))).alias("min_temp")))
+    kinds = days.select("station", "day", F.inline(F.array(
+        F.struct(F.lit(HOT).alias("kind"), F.when(F.col("max_temp") > hot, F.col("max_temp")).alias("reading")),
+        F.struct(F.lit(COLD).alias("kind"), F.when(F.col("min_temp") < cold, F.col("min_temp")).alias("reading")),
+    ))).where("reading is not null")
+    # Within a run, the day and its position among the station's days of that kind grow together.
+    position = F.row_number().over(Window.partitionBy("station", "kind").orderBy("day"))
+    return (kinds.withColumn("run", F.date_sub("day", position)).groupBy("station", "kind", "run")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").cast("int").alias("days"),
+                 F.max("reading").alias("_hi"), F.min("reading").alias("_lo"))
+            .select("station", "kind", "first_day", "last_day", "days",
+                    F.when(F.col("kind") == HOT, F.col("_hi")).otherwise(F.col("_lo")).alias("extreme")))

@@ -32,16 +32,19 @@ def call_minutes_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame
     return ops.std_minute_quantiles(call_records(spark, folder))
 
 
+def peak_concurrent_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest number of simultaneous calls per day, to size the network; a line delivered twice is one call."""
+    lines = read_table(spark, folder, TABLE).select("value").distinct()
+    return ops.peak_concurrent_calls(ops.call_records(lines, keep=()))
+
+
 def write_heavy_std_callers(spark: SparkSession, folder: str, out: str, min_minutes: int = 60) -> None:
     """Write ``phone<TAB>minutes`` lines ordered by phone; fails when ``out`` already exists."""
     write_key_values(heavy_std_callers(spark, folder, min_minutes), out, "phone", "minutes",
                      mode="errorifexists")
 
 
-_CALLS = r"""
-with c as (
-  select file, line_no, string_split(value, '|') p from call_lines
-), t as (
+_TIMES = r""", t as (
   select file, line_no, p[1] from_phone, p[2] to_phone, p[5] std_flag,
     case when regexp_full_match(p[3], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?')
          then coalesce(try_strptime(p[3], '%Y-%m-%d %H:%M:%S'), try_strptime(p[3], '%Y-%m-%d')) end start_time,
@@ -51,6 +54,7 @@ with c as (
 ), m as (
   select *, cast(trunc((epoch(end_time) - epoch(start_time)) / 60) as bigint) as "minutes" from t
 )"""
+_CALLS = "with c as (select file, line_no, string_split(value, '|') p from call_lines)" + _TIMES
 
 CALL_RECORDS_SQL = _CALLS + """
 select file, line_no, from_phone, to_phone, start_time, end_time, std_flag, "minutes" from m"""
@@ -71,3 +75,17 @@ select from_phone phone, arrival_day, count(*) calls, sum("minutes")::bigint as
        count(*) filter (where start_day < arrival_day) late_calls,
        coalesce(sum("minutes") filter (where start_day < arrival_day), 0)::bigint late_minutes
 from d group by 1, 2"""
+
+PEAK_CONCURRENT_CALLS_SQL = """
+with c as (
+  select any_value(file) file, any_value(line_no) line_no, string_split(value, '|') p from call_lines group by value
+)""" + _TIMES + """, k as (
+  select start_time s, end_time e from m where start_time < end_time
+), d as (
+  select distinct unnest(generate_series(date_trunc('day', s), e - interval 1 second, interval 1 day)) as "day" from k
+), i as (
+  select distinct s as "at" from k union select "day" from d
+), n as (
+  select i."at", count(*) calls from i join k on k.s <= i."at" and k.e > i."at" group by 1
+)
+select cast("at" as date) as "day", max(calls) calls, arg_min("at", (-calls, "at")) peak_time from n group by 1"""

@@ -24,6 +24,11 @@ def patent_times_cited(spark: SparkSession, folder: str) -> DataFrame:
     return ops.times_cited(patent_pairs(spark, folder))
 
 
+def patent_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Patents ranked by influence: a citation counts for more when the citing patent is itself influential."""
+    return ops.influence(patent_pairs(spark, folder))
+
+
 def write_patent_citation_counts(spark: SparkSession, folder: str, out: str) -> None:
     write_key_values(patent_citation_counts(spark, folder), out, "patent", "n")
 

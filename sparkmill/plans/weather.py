@@ -32,6 +32,11 @@ def yearly_max_temperature_unfloored(spark: SparkSession, folder: str) -> DataFr
     return ops.max_temperature(ops.year_temperature_pairs(read_table(spark, folder, TABLE)), floor=None)
 
 
+def hot_cold_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's unbroken runs of hot and of cold days."""
+    return ops.hot_cold_spells(read_table(spark, folder, TABLE))
+
+
 def write_hot_cold_days(spark: SparkSession, folder: str, out: str) -> None:
     """Write ``kind date<TAB>temperature`` lines ordered by the key text, replacing ``out``."""
     df = hot_cold_days(spark, folder)
@@ -67,3 +72,23 @@ with p as (
 )"""
 YEARLY_MAX_TEMPERATURE_SQL = _PAIRS + ' select "year", greatest(max(temperature), 0) max_temp from p group by "year"'
 YEARLY_MAX_TEMPERATURE_UNFLOORED_SQL = _PAIRS + ' select "year", max(temperature) max_temp from p group by "year"'
+
+HOT_COLD_SPELLS_SQL = """
+with r as (
+  select trim(substr(value, 1, 5)) station, strptime(substr(value, 7, 8), '%Y%m%d')::date as "day",
+         max(nullif(trim(substr(value, 39, 7))::double, -9999.0)) hi,
+         min(nullif(trim(substr(value, 47, 7))::double, -9999.0)) lo
+  from weather_lines group by 1, 2
+), k as (
+  select station, 'Hot Day' kind, "day", hi reading from r where hi > 40.0
+  union all
+  select station, 'Cold Day', "day", lo from r where lo < 10.0
+), s as (
+  select *, case when lag("day") over w = "day" - 1 then 0 else 1 end starts from k
+  window w as (partition by station, kind order by "day")
+), n as (
+  select *, sum(starts) over (partition by station, kind order by "day") spell from s
+)
+select station, kind, min("day") first_day, max("day") last_day, count(*)::int as "days",
+       case when kind = 'Hot Day' then max(reading) else min(reading) end extreme
+from n group by station, kind, spell"""

@@ -24,6 +24,8 @@ CASES = [
     (calls.std_minutes_per_caller, calls.STD_MINUTES_PER_CALLER_SQL, ["call_lines"]),
     (calls.heavy_std_callers, calls.HEAVY_STD_CALLERS_SQL, ["call_lines"]),
     (calls.call_minutes_by_arrival_day, calls.CALL_MINUTES_BY_ARRIVAL_DAY_SQL, ["call_lines"]),
+    (calls.peak_concurrent_calls, calls.PEAK_CONCURRENT_CALLS_SQL, ["call_lines"]),
+    (weather.hot_cold_spells, weather.HOT_COLD_SPELLS_SQL, ["weather_lines"]),
     (weather.weather_records, weather.WEATHER_RECORDS_SQL, ["weather_lines"]),
     (weather.hot_cold_days, weather.HOT_COLD_DAYS_SQL, ["weather_lines"]),
     (weather.hot_cold_days_deduped, weather.HOT_COLD_DAYS_DEDUPED_SQL, ["weather_lines"]),
