@@ -10,11 +10,13 @@ planned as a two-level aggregate keyed by (track, user) first, which spreads a h
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmill.functions.fields import INTEGER_PATTERN, fail_unless, split_fields, strip_trailing
+from sparkmill.functions.fields import INTEGER_PATTERN, fail_unless, integer_field, split_fields, strip_trailing
 from sparkmill.functions.times import file_day
 
 PLAY_FIELDS = ("user_id", "track_id", "shared", "radio", "skipped")
@@ -59,6 +61,13 @@ def typed_play_fields(value: Column) -> list[Column]:
     return [fail_unless(ok & p.isNotNull(), p, message).alias(name) for (name, _), p in zip(FIELD_TYPES, parsed)]
 
 
+def is_readable_play(value: Column) -> Column:
+    """Whether ``play_records`` keeps the line and does not fail on it."""
+    parts = F.split(strip_trailing(value, SEP), r"\|", -1)
+    typed = [integer_field(F.get(parts, i), dtype)[1] for i, (_, dtype) in enumerate(FIELD_TYPES)]
+    return reduce(and_, typed, is_valid_play(value))
+
+
 def play_records(lines: DataFrame, keep: Sequence[str] = ("file", "line_no")) -> DataFrame:
     """Typed plays from the valid lines; a valid line with a non-integer field fails the job."""
     return lines.where(is_valid_play(F.col("value"))).select(*keep, *typed_play_fields(F.col("value")))
@@ -118,16 +127,15 @@ def radio_skips(plays: DataFrame) -> DataFrame:
     return track_stats(plays, ["radio_skips"])
 
 
-def approx_unique_listeners(plays: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Distinct listeners per track estimated with HyperLogLog++ (fixed memory per track).
+def approx_unique_listeners(plays: DataFrame, log_registers: int = 12) -> DataFrame:
+    """Distinct listeners per track estimated with HyperLogLog sketches.
 
-    ``rsd`` is the target relative standard deviation; at 0.02 a 10% error is five standard deviations.
-    Each track's sketch is a fixed array of 2^12 six-bit registers (about 3 KB) whatever its listener
-    count; small counts are estimated by linear counting over the registers, which is close to exact.
-    Only one sketch per track per task is shuffled, never the (track, user) pairs.
+    A sketch starts as a short list of hashes and grows to at most 2^``log_registers`` registers, so a track
+    with few listeners costs few bytes and none more than about 4 KB. At 12 the relative standard deviation is
+    below 2%. Only one sketch per track per task is shuffled, never the (track, user) pairs.
     """
-    return plays.groupBy("track_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("listeners_estimate"))
+    sketch = F.hll_sketch_agg("user_id", log_registers)
+    return plays.groupBy("track_id").agg(F.hll_sketch_estimate(sketch).alias("listeners_estimate"))
 
 
 def top_tracks(stats: DataFrame, metric: str = "listeners", k: int = 10) -> DataFrame:

@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from sparkmill.functions.fields import strict_integer
 from sparkmill.operators import calls, patents, patients, plays, weather, words
+from sparkmill.sources.lines import LINE_SCHEMA
 from sparkmill.streaming.running import (compact_running_table, read_running_table, run_until_caught_up,
                                          start_running_aggregate)
 from sparkmill.streaming.sources import line_stream
@@ -185,4 +187,8 @@ def run_patient_redaction(spark: SparkSession, landing: str, work: str,
 
 
 def redacted_table(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.parquet(_paths(work)[0])
+    """The records written so far; none before the first file arrives."""
+    try:
+        return spark.read.parquet(_paths(work)[0])
+    except AnalysisException:
+        return patients.redact_patient_records(spark.createDataFrame([], LINE_SCHEMA))

@@ -2,13 +2,13 @@
 
 Layout of a store folder:
 
-``files/``       which source files have been merged, and in which version (the merge log)
+``files/``       which source files have been merged, with how many lines and in which version (the merge log)
 ``totals/v=N/``  the whole table after version N (rewritten per merge: it has one row per key, far
                  fewer than the lines it summarizes)
 ``members/v=N/`` for exact distinct counts, the (key, member) pairs first seen in version N
 
 A merge takes the lines of one batch, drops lines of files already in the log (so a repeated batch is a
-no-op), adds the batch's contribution to the latest totals with a full outer join, writes the next
+no-op, while a file that comes again with another number of lines fails the merge), adds the batch's contribution to the latest totals with a full outer join, writes the next
 version and only then records the batch's files. A crash before the log is written leaves an unreferenced
 version that the retried merge overwrites.
 """
@@ -71,9 +71,14 @@ class KeyedStore:
         from it, so the batch's lines are parsed once.
         """
         log = self._read(spark, "files")
-        fresh = lines if log is None else lines.join(log.select("file"), "file", "left_anti")
-        new_files = [r[0] for r in fresh.select("file").distinct().collect()]
-        if not new_files:
+        fresh, files = lines, lines.groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
+        if log is not None:
+            merged = log.select("file", F.col("lines").alias("merged_lines"))
+            changed = files.join(merged, "file").where("lines != merged_lines").first()
+            if changed:
+                raise ValueError(f"{changed.file} was merged with {changed.merged_lines} lines and now has {changed.lines}")
+            fresh, files = (df.join(log.select("file"), "file", "left_anti") for df in (lines, files))
+        if files.isEmpty():
             return False
         version = self.version(spark)
         nxt = version + 1
@@ -89,8 +94,7 @@ class KeyedStore:
         finally:
             if cached is not None:
                 cached.unpersist()
-        batch = spark.createDataFrame([(f, nxt) for f in new_files], "file string, version int")
-        batch.write.mode("append").parquet(self._p("files"))
+        files.withColumn("version", F.lit(nxt)).write.mode("append").parquet(self._p("files"))
         return True
 
     def _write_version(self, spark: SparkSession, rows: DataFrame, version: int, nxt: int) -> None:

@@ -1,14 +1,14 @@
 """Running aggregates published as a table.
 
 ``start_running_aggregate`` runs a streaming ``groupBy().agg()`` in update mode. Each micro-batch carries
-only the keys whose totals changed; ``foreachBatch`` writes them to ``<table>/batch_id=<n>``, replacing that
-folder if the batch is replayed after a failure. ``read_running_table`` returns, per key, the values from
-the highest batch id, which are the current totals.
+only the keys whose totals changed; ``foreachBatch`` writes them to ``<table>/after=<s>/batch_id=<n>``, ``s``
+being the last batch of the latest snapshot, and replaces that folder if the batch is replayed after a failure.
+``read_running_table`` returns, per key, the values from the highest batch id, which are the current totals.
 
 Without care every read would re-aggregate every batch ever written. ``compact_running_table`` therefore
 writes the current totals as a snapshot, ``<table>-snapshots/data/upto=<n>``, and only then records ``n``
-in ``<table>-snapshots/done``; a read takes the latest recorded snapshot plus the batches after it, so its
-cost follows the number of keys and recent batches, not the age of the job. A snapshot cut short by a
+in ``<table>-snapshots/done``; a read lists and takes only the latest recorded snapshot and the folder of the
+batches after it, so its cost follows the number of keys and recent batches, not the age of the job. A snapshot cut short by a
 crash is never recorded and never read.
 """
 
@@ -25,9 +25,14 @@ from pyspark.sql.utils import AnalysisException
 BATCH_FOLDER = re.compile(r"/batch_id=(\d+)/")
 
 
-def _batch_writer(table: str):
+def _batches(table: str, upto: int | None) -> str:
+    """The folder of the batches written after the snapshot of batch ``upto``."""
+    return f"{table.rstrip('/')}/after={-1 if upto is None else upto}"
+
+
+def _batch_writer(folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
     return write
 
 
@@ -36,10 +41,16 @@ def start_running_aggregate(stream: DataFrame, keys: Sequence[Column | str], agg
     """Start keeping ``aggs`` per ``keys`` current in ``table``; progress and state go to ``checkpoint``.
 
     With ``available_now`` the query processes every file present and stops (a scheduled incremental run);
-    otherwise it keeps running and picks files up as they arrive.
+    otherwise it keeps running and picks files up as they arrive. A new table starts with an empty batch -1, so
+    that it can be read before the first file arrives.
     """
     totals = stream.groupBy(*keys).agg(*aggs)
-    writer = (totals.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
+    spark = stream.sparkSession
+    upto = latest_snapshot(spark, table)
+    folder = _batches(table, upto)
+    if upto is None and _read(spark, folder) is None:
+        spark.createDataFrame([], totals.schema).write.mode("overwrite").parquet(f"{folder}/batch_id=-1")
+    writer = (totals.writeStream.outputMode("update").foreachBatch(_batch_writer(folder))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
@@ -65,8 +76,8 @@ def latest_snapshot(spark: SparkSession, table: str) -> int | None:
 
 
 def batch_ids(spark: SparkSession, table: str) -> list[int]:
-    """Batch ids present in the log, from the file listing (no data is read)."""
-    log = _read(spark, table)
+    """Ids of the batches written since the latest snapshot, from the file listing (no data is read)."""
+    log = _read(spark, _batches(table, latest_snapshot(spark, table)))
     if log is None:
         return []
     return sorted({int(m.group(1)) for f in log.inputFiles() if (m := BATCH_FOLDER.search(f))})
@@ -74,13 +85,16 @@ def batch_ids(spark: SparkSession, table: str) -> list[int]:
 
 def read_running_table(spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Current totals: per key, the values of the latest batch, over the latest snapshot and the batches
-    written after it (older batch folders are pruned from the scan)."""
-    log = spark.read.parquet(table)
+    written after it."""
     upto = latest_snapshot(spark, table)
-    if upto is not None:
-        snapshot = (spark.read.parquet(f"{_snapshots(table)}/data").where(F.col("upto") == upto)
-                    .select(*keys, *values, F.col("upto").alias("batch_id")))
-        log = log.where(F.col("batch_id") > upto).select(*keys, *values, "batch_id").unionByName(snapshot)
+    if upto is None:
+        log = spark.read.parquet(_batches(table, upto))
+    else:
+        log = (spark.read.parquet(f"{_snapshots(table)}/data/upto={upto}")
+               .select(*keys, *values, F.lit(upto).alias("batch_id")))
+        newer = _read(spark, _batches(table, upto))
+        if newer is not None:  # a batch that the snapshot holds may have been replayed
+            log = log.unionByName(newer.where(F.col("batch_id") > upto).select(*keys, *values, "batch_id"))
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 

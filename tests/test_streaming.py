@@ -56,7 +56,7 @@ def test_replayed_batch_after_a_crash_counts_once(spark, scratch_dir):
 
 
 def test_snapshots_bound_reads_and_keep_totals(spark, scratch_dir):
-    from sparkmill.streaming.running import batch_ids, latest_snapshot
+    from sparkmill.streaming.running import latest_snapshot
     landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/job"
     deliveries = [["to be or", "not to be"], ["be quick", "", "To be"], ["or not"], ["quick quick", "to"]]
     delivered = []
@@ -69,12 +69,18 @@ def test_snapshots_bound_reads_and_keep_totals(spark, scratch_dir):
         for more in delivered[1:]:
             everything = everything.unionByName(more)
         _same(got, words.word_count(everything))
-    table = f"{work}/table"
-    ids = batch_ids(spark, table)
-    # four runs, a snapshot every second batch: the read starts from the snapshot of the last batch
-    assert latest_snapshot(spark, table) == max(ids)
-    plan = jobs.word_count_table(spark, work)._jdf.queryExecution().optimizedPlan().toString()
-    assert "batch_id" in plan and ">" in plan
+    # four runs, a snapshot every second batch: the read takes the snapshot of the last batch and nothing older
+    assert latest_snapshot(spark, f"{work}/table") == 3
+    assert all("/upto=3/" in f for f in jobs.word_count_table(spark, work).inputFiles())
+    _deliver(spark, line_table(spark, ["be"], "last.txt"), landing, 9)
+    files = jobs.run_word_count(spark, landing, work, compact_every=2).inputFiles()
+    assert all("/upto=3/" in f or "/after=3/batch_id=4/" in f for f in files) and any("/after=3/" in f for f in files)
+
+
+@pytest.mark.parametrize("run", [jobs.run_word_count, jobs.run_patent_counts, jobs.run_track_stats,
+                                 jobs.run_std_minutes, jobs.run_hot_cold_days, jobs.run_patient_redaction])
+def test_job_started_before_the_first_file_gives_an_empty_table(spark, scratch_dir, run):
+    assert run(spark, f"{scratch_dir}/landing", f"{scratch_dir}/job").count() == 0
 
 
 def test_backlog_is_taken_in_bounded_batches(spark, scratch_dir):
@@ -149,6 +155,14 @@ def test_merges_are_idempotent(spark, scratch_dir, mid_dir):
     _same(cstore.table(spark), calls.std_minutes_per_caller(calls.call_records(call_lines)))
 
 
+def test_known_file_with_other_lines_fails_the_merge(spark, scratch_dir):
+    store = merge.caller_minutes_store(f"{scratch_dir}/calls")
+    line = "1|2|2026-03-01 00:00:00|2026-03-01 00:45:10|1"
+    assert merge.merge_call_batch(spark, store, line_table(spark, [line], "a.txt"))
+    with pytest.raises(ValueError, match="a.txt was merged with 1 lines and now has 2"):
+        merge.merge_call_batch(spark, store, line_table(spark, [line, line], "a.txt"))
+
+
 def test_merge_retried_after_a_crash_counts_once(spark, scratch_dir, mid_dir, monkeypatch):
     from pyspark.sql.readwriter import DataFrameWriter
     lines = spark.read.parquet(f"{mid_dir}/play_lines.parquet")
