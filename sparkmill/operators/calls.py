@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmill.functions.fields import check_on_error, fail_unless, split_fields
@@ -18,6 +18,13 @@ from sparkmill.functions.times import file_day, minutes_between, parse_timestamp
 CALL_FIELDS = ("from_phone", "to_phone", "start", "end", "std_flag")
 
 
+def is_readable_call(value: Column) -> Column:
+    """Whether the line has five fields or more and two valid times."""
+    parts = split_fields(value, "|")
+    times = [parse_timestamp(F.get(parts, i)).isNotNull() for i in (2, 3)]
+    return (F.size(parts) >= 5) & times[0] & times[1]
+
+
 def call_records(lines: DataFrame, keep: Sequence[str] = ("file", "line_no"), on_error: str = "fail") -> DataFrame:
     """Typed calls, one per line; a line with fewer than five fields fails the job, or with
     ``on_error="drop"`` is left out. A time that does not parse is null, and so are its minutes."""

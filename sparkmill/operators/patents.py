@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmill.functions.fields import split_fields
 from sparkmill.session import ensure_checkpoint_folder
 from sparkmill.sources.delimited import read_pairs
 
 
+def is_readable_citation(value: Column) -> Column:
+    """Whether every piece of the line has a partner."""
+    return F.size(F.filter(split_fields(value, ","), lambda piece: piece != "")) % 2 == 0
+
+
 def patent_pairs(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     """One row per (patent, cited) pair with its 1-based ``pair_index`` in the line. Pieces are kept
     exactly as written, header lines pair like data, and a dangling piece fails the job (or with

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmill.functions.crypto import aes_base64, check_aes_key
@@ -34,6 +34,20 @@ def patient_fields(lines: DataFrame, keep: Sequence[str] = ("file", "line_no"),
     return df.select(*keep, *[F.get(F.col("_f"), i).alias(n) for i, n in enumerate(PATIENT_FIELDS)])
 
 
+def is_birth_date(dob: Column) -> Column:
+    """Whether the text is empty or a real date ``M/D/yyyy``."""
+    return (dob == "") | (dob.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z")
+                          & F.try_to_timestamp(dob, F.lit("M/d/yyyy")).isNotNull())
+
+
+def is_readable_patient(value: Column) -> Column:
+    """Whether ``patient_records`` reads the line without failing."""
+    parts = split_fields(value, "|")
+    return ((F.size(parts) == len(PATIENT_FIELDS)) & is_birth_date(F.get(parts, 2))
+            & integer_field(F.get(parts, 0), "bigint", nullable=True)[1]
+            & integer_field(F.get(parts, 8), "int", nullable=True)[1])
+
+
 def _text(c: str):
     return F.when(F.col(c) != "", F.col(c)).alias(c)
 
@@ -43,8 +57,7 @@ def patient_records(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     id, weight or birth date fails the job, or with ``on_error="drop"`` its line is left out."""
     raw = patient_fields(lines, on_error=on_error)
     dob = F.col("dob")
-    dob_ok = (dob == "") | (dob.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z")
-                            & F.try_to_timestamp(dob, F.lit("M/d/yyyy")).isNotNull())
+    dob_ok = is_birth_date(dob)
     birth = F.when(dob == "", None).otherwise(F.to_date(dob, "M/d/yyyy"))
     texts = [_text(c) for c in ("name", "phone", "email", "ssn", "gender", "disease")]
     if on_error == "drop":

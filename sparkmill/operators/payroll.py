@@ -6,10 +6,13 @@ pay basis, typical hours, annual salary, hourly rate. Salaried lines leave the h
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmill.functions.fields import fail_unless, split_fields, strict_decimal
+from sparkmill.functions.fields import decimal_field, fail_unless, split_fields, strict_decimal
 from sparkmill.sources.delimited import read_delimited
 
 PAYROLL_FIELDS = (
@@ -19,6 +22,15 @@ PAYROLL_FIELDS = (
 )
 
 
+def is_readable_pay(value: Column) -> Column:
+    """Whether neither ``payroll_records`` nor ``employee_pay`` fails on the line."""
+    kept, p = split_fields(value, ","), split_fields(value, ",", drop_trailing_empty=True)
+    numbers = [decimal_field(F.get(kept, i), nullable=True)[1] for i in (6, 7, 8)]
+    hours, salary, rate = [F.coalesce(decimal_field(F.get(p, i))[1], F.lit(False)) for i in (6, 7, 8)]
+    paid = F.when(F.get(p, 5) == "Salary", salary).otherwise(hours & rate)
+    return reduce(and_, numbers, F.get(p, 1).isNotNull() & paid)
+
+
 def payroll_records(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     """Typed payroll records; empty or absent fields are null, a non-number in a number field fails the
     job, or with ``on_error="drop"`` its line is left out."""

@@ -8,10 +8,13 @@ layout of the hot/cold day records and is kept on purpose.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmill.functions.fields import fail_unless
+from sparkmill.functions.fields import decimal_field, fail_unless
 from sparkmill.sources.delimited import read_fixed_width
 
 WEATHER_LAYOUT = (
@@ -31,6 +34,13 @@ HOT, COLD = "Hot Day", "Cold Day"
 SENTINEL = "-9999.0"
 
 
+def is_readable_reading(value: Column) -> Column:
+    """Whether ``weather_records`` reads the line without failing."""
+    numbers = [decimal_field(F.trim(F.substring(value, start + 1, end - start)))[1]
+               for _, start, end, dtype in WEATHER_LAYOUT if dtype == "double"]
+    return reduce(and_, numbers, F.length(value) >= max(end for _, _, end, _ in WEATHER_LAYOUT))
+
+
 def weather_records(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     """Typed readings; a short line or a temperature that is not a number fails the job, or with
     ``on_error="drop"`` is left out."""

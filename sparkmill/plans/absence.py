@@ -8,11 +8,15 @@ operators take any two columns.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkmill.operators import features as fx
 from sparkmill.operators import metrics, models, profile
+from sparkmill.sources.delimited import read_csv
 from sparkmill.sources.lines import read_table
 
 TABLE = "absence_records"
@@ -75,9 +79,18 @@ def fit_height_workflow(df: DataFrame, kind: str, allow_label_leak: bool = False
     return models.ModelRun(model, model.transform(test), label="indexed_label")
 
 
+def height_predictions(df: DataFrame, kind: str) -> DataFrame:
+    run = fit_height_workflow(df, kind, allow_label_leak=True)
+    return run.predictions.select(F.col("id").cast("long"), F.col("height").cast("int"), "indexed_label", "prediction")
+
+
 def _height_predictions(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    run = fit_height_workflow(load(spark, folder), kind, allow_label_leak=True)
-    return run.predictions.select("id", "height", "indexed_label", "prediction")
+    return height_predictions(load(spark, folder), kind)
+
+
+def height_tree_from_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The tree workflow on a user's own CSV files; ``columns`` maps this module's column names to their headers."""
+    return height_predictions(read_csv(spark, path, columns=columns), "tree")
 
 
 def absenteeism_tree(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,11 @@ The class (2 benign, 4 malignant) is indexed by falling frequency, so the common
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sparkmill.operators import features as fx
 from sparkmill.operators import models
@@ -52,6 +55,44 @@ def fit_breast_cancer_forest(df: DataFrame, num_trees: int = 20, seed: int = 10,
     return models.ModelRun(model, model.transform(test), label="label")
 
 
+def candidates(seed: int = 10) -> dict:
+    """The models to choose from, by name."""
+    return {"decision_tree": models.decision_tree(seed=seed), "naive_bayes": models.naive_bayes(),
+            "random_forest": models.random_forest(num_trees=20, seed=seed)}
+
+
+def compare_models(rows: DataFrame, folds: int = 5, seed: int = 10) -> DataFrame:
+    """Cross-validation of the ``candidates`` on feature vectors: per model and fold the test rows, the correct ones,
+    accuracy, and whether the model is ``chosen`` (most correct over all folds; ties: first name). Rows with one id
+    share a fold."""
+    fold = fx.split_bucket(["id"], seed) % folds
+    counts = []
+    for name, classifier in candidates(seed).items():
+        for k in range(folds):
+            test = rows.where(fold == k)
+            predicted = models.fit_pipeline(rows.where(fold != k), [classifier]).transform(test)
+            hit = F.count_if(F.col("prediction") == F.col("label"))
+            counts.append(predicted.groupBy(F.lit(name).alias("model"), F.lit(k).alias("fold"))
+                          .agg(F.count("*").alias("test_rows"), hit.alias("correct")))
+    counts = reduce(DataFrame.unionByName, counts)
+    total = Window.partitionBy("model")
+    best = F.min(F.struct(-F.col("total"), "model")).over(Window.partitionBy(F.lit(0)))
+    return (counts.withColumn("total", F.sum("correct").over(total)).withColumn("best", best)
+            .select("model", "fold", "test_rows", "correct", (F.col("correct") / F.col("test_rows")).alias("accuracy"),
+                    (F.col("best.model") == F.col("model")).alias("chosen")))
+
+
+def store_best_model(rows: DataFrame, comparison: DataFrame, path: str, seed: int = 10) -> None:
+    """Fit the model that ``comparison`` chose on all rows and store it in the new folder ``path``."""
+    chosen = comparison.where("chosen").first().model
+    models.fit_pipeline(rows, [candidates(seed)[chosen]]).save(path)
+
+
+def tumor_model_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of tree, Bayes and forest tells tumors apart best, by five-fold cross-validation."""
+    return compare_models(feature_vectors(load(spark, folder)))
+
+
 def tumor_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     rows = feature_vectors(load(spark, folder))
     model = models.fit_pipeline(rows, [models.naive_bayes()])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,11 +127,22 @@ def read_pairs(lines: DataFrame, sep_pattern: str, keep: Sequence[str] = ("file"
             .select(*keep, F.inline("_pairs")))
 
 
-def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: str | None = None) -> DataFrame:
-    """CSV with a header line. Give ``schema`` in production: inference costs a full extra scan."""
+def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: str | None = None,
+             columns: Mapping[str, str] | None = None) -> DataFrame:
+    """CSV with a header line. Give ``schema`` in production: inference costs a full extra scan.
+
+    ``columns`` maps the column names that a workflow expects to the headers of the files and selects them, in its
+    order; a header that the files lack is an error.
+    """
     reader = spark.read.option("header", True).option("sep", sep)
     if schema:
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    rows = reader.csv(path)
+    if columns is None:
+        return rows
+    missing = [header for header in columns.values() if header not in rows.columns]
+    if missing:
+        raise ValueError(f"no such header in {path}: {missing}; found {rows.columns}")
+    return rows.select(*[F.col(f"`{header}`").alias(name) for name, header in columns.items()])

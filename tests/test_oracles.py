@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from sparkmill.plans import (absence, calls, diabetes, patents, patients, payroll, plays, prose, stroke, tumor,
-                             weather, zoo)
+from sparkmill.plans import (absence, calls, diabetes, patents, patients, payroll, plays, prose, rejected, stroke,
+                             tumor, weather, zoo)
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
@@ -44,6 +44,7 @@ CASES = [
     (payroll.average_salary_overall, payroll.AVERAGE_SALARY_OVERALL_SQL, ["payroll_lines"]),
     (patients.patient_records, patients.PATIENT_RECORDS_SQL, ["patient_lines"]),
     (patients.redact_patient_records, patients.REDACT_PATIENT_RECORDS_SQL, ["patient_lines"]),
+    (rejected.rejected_lines_report, rejected.REJECTED_LINES_REPORT_SQL, list(rejected.READABLE)),
 ]
 
 
