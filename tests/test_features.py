@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 
 from sparkmill.operators import features as fx
 from sparkmill.operators import metrics, profile
+from sparkmill.plans import absence
 
 
 def test_replace_zeros_rounds_half_to_even(spark):
     # means 2.5 and 3.5: half to even gives 2 and 4
-    df = spark.createDataFrame([(0, 0.0), (5, 7.0), (0, 0.0), (5, 7.0), (0, 3.5), (5, 3.5)], "a int, b double")
-    df = df.union(spark.createDataFrame([(0, 0.0), (0, 0.0)], "a int, b double"))
-    means = profile.column_means(df, ["a", "b"]).first()
-    out = fx.replace_zeros(df, ["a", "b"]).collect()
-    assert dict(df.dtypes) == dict(fx.replace_zeros(df, ["a", "b"]).dtypes)
-    ra, rb = round(means.a), round(means.b)
-    assert {r.a for r in out} == {5, ra} and {r.b for r in out} == {7.0, 3.5, float(rb)}
+    df = spark.createDataFrame([(0, 0.0), (5, 7.0)], "a int, b double")
+    out = fx.replace_zeros(df, ["a", "b"])
+    assert out.dtypes == df.dtypes and sorted(out.collect()) == [(2, 4.0), (5, 7.0)]
+
+
+def test_preview_gives_the_first_stored_rows(spark, small_dir):
+    stored = spark.read.parquet(f"{small_dir}/absence_records.parquet").select(
+        "month_of_absence", "height", "reason_for_absence", "distance_from_residence_to_work", "body_mass_index")
+    assert [tuple(r) for r in absence.absence_preview(spark, small_dir).collect()] == [tuple(r) for r in stored.take(20)]
 
 
 def test_fill_mean_skips_null_and_nan(spark):
