@@ -1,4 +1,4 @@
-"""Removal of passages that stand elsewhere already, found as overlapping windows of three lines."""
+"""Removal of passages that stand elsewhere already, in whole lines or in the middle of them."""
 
 from __future__ import annotations
 
@@ -8,66 +8,131 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmill.llm.tables import Scratch, free_name, read_rows
 from sparkmill.llm.words import Texts, mix, range_hashes, slices
 
-REACH = 3
 WINDOW = 3
+#: Words of a marked run, and how many neighbouring runs have a marked one among them at least.
+RUN, SPREAD = 15, 13
+#: Any passage of so many words holds a marked run.
+LEAST = RUN + SPREAD - 1
 NO_ID = -(1 << 63)
 
+def marked_runs(texts: Texts, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the runs of RUN words whose hash is the smallest among SPREAD neighbouring runs.
 
-def wrap(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Wrap every text anew: the word at which each line starts, each text's first line, and each line's hash.
-
-    Where a newline stands depends on how a page was laid out, and a copied passage may begin in the middle
-    of a line. So a line starts at each word whose hash is the smallest of those up to three words away:
-    lines of four to about ten words that depend on the words alone, wherever a passage stands.
+    Which runs are marked depends on the words alone, so a passage has the same marks wherever it stands. Among
+    equal runs the place in the text decides; they have one hash, so it does not matter which is marked.
     """
-    hashes, sizes = texts.word_hashes(lower=False), np.diff(texts.word_offsets)
+    sizes = np.diff(texts.word_offsets)
     place = np.arange(len(hashes)) - np.repeat(texts.word_offsets[:-1], sizes)
-    lead = (place >= REACH) & (np.repeat(sizes, sizes) - place > REACH)
-    for k in range(1, REACH + 1):
-        lead[k:] &= hashes[k:] < hashes[:-k]
-        lead[:-k] &= hashes[:-k] < hashes[k:]
-    starts = np.flatnonzero(lead | (place == 0))
-    return starts, np.searchsorted(starts, texts.word_offsets), range_hashes(hashes, starts, np.append(starts[1:], len(hashes)))
+    at = np.flatnonzero(np.repeat(sizes, sizes) - place >= LEAST)
+    if not len(at):
+        return at, np.zeros(0, dtype=np.uint64)
+    codes = range_hashes(hashes, np.arange(len(hashes) - RUN + 1), np.arange(RUN, len(hashes) + 1))
+    ties, best = mix(place.astype(np.uint64)), at.copy()
+    for k in range(1, SPREAD):
+        new, old = codes[at + k], codes[best]
+        best = np.where((new < old) | (new == old) & (ties[at + k] < ties[best]), at + k, best)
+    marked = np.zeros(len(codes), dtype=bool)
+    marked[best] = True
+    starts = np.flatnonzero(marked)
+    return starts, codes[starts]
+
+
+def line_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds, as words, of the lines that have words, and which of them begin three lines of one text."""
+    breaks = np.append(0, np.cumsum(texts.bytes == 10))[texts.starts]
+    new = np.ones(len(breaks), dtype=bool)
+    new[1:] = breaks[1:] != breaks[:-1]
+    new[texts.word_offsets[:-1][np.diff(texts.word_offsets) > 0]] = True
+    bounds = np.append(np.flatnonzero(new), len(breaks))
+    owner = np.searchsorted(texts.word_offsets, bounds[:-1], side="right")
+    return bounds, np.flatnonzero(owner[:-WINDOW + 1] == owner[WINDOW - 1:])
 
 
 def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, version, text) -> a row per three consecutive lines: their hash, the id, and version + first line."""
+    """(id, version, text) -> a row per marked run and per three lines too short to hold one for certain: their
+    hash, the id, and version + twice the first word's number, plus one for lines."""
     for batch in batches:
         for part, texts in slices(batch, "text"):
-            _, lines, hashes = wrap(texts)
-            count = np.maximum(0, np.diff(lines) - WINDOW + 1)
-            number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            first, codes = np.repeat(lines[:-1], count) + number, np.zeros(len(number), dtype=np.uint64)
+            hashes = texts.word_hashes(lower=False)
+            runs, codes = marked_runs(texts, hashes)
+            bounds, first = line_windows(texts)
+            first = first[bounds[first + WINDOW] - bounds[first] < LEAST]
+            each, joined = range_hashes(hashes, bounds[:-1], bounds[1:]), np.zeros(len(first), dtype=np.uint64)
             for k in range(WINDOW):
-                codes = mix(codes + hashes[first + k])
-            ids, versions = (np.repeat(part[c].to_numpy(), count) for c in ("id", "version"))
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(ids), pa.array(versions + number)],
+                joined = mix(joined + each[first + k])
+            starts, codes = np.concatenate([runs, bounds[first]]), np.concatenate([codes, joined])
+            owner = np.searchsorted(texts.word_offsets, starts, side="right") - 1
+            lines = 2 * (starts - texts.word_offsets[owner]) + (np.arange(len(starts)) >= len(runs))
+            ids, versions = (part[c].to_numpy()[owner] for c in ("id", "version"))
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(ids), pa.array(versions + lines)],
                                              ["code", "id", "line"])
 
 
+def around(words: np.ndarray, begin: int, end: int, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words before and after the run at ``start`` in the text from ``begin`` to ``end``, nearest first, as
+    far as a passage can go on without another marked run."""
+    return words[max(begin, start - SPREAD):start][::-1], words[start + RUN:min(end, start + RUN + SPREAD)]
+
+
+def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(text, asked) -> the hashes of the words around each run asked for, by the run's hash."""
+    for batch in batches:
+        for part, texts in slices(batch, "text"):
+            words, rows = texts.word_hashes(lower=False), []
+            for begin, end, asked in zip(texts.word_offsets[:-1], texts.word_offsets[1:], part["asked"].to_pylist(), strict=True):
+                rows += [(x["code"], *(w.tobytes() for w in around(words, begin, end, begin + x["at"]))) for x in asked]
+            columns = zip(*rows, strict=True) if rows else [[]] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)],
+                                             ["code", "before", "after"])
+
+
+def alike(ours: np.ndarray, theirs: bytes) -> int:
+    """How many words agree from the first on."""
+    other = np.frombuffer(theirs, dtype=np.uint64)
+    size = min(len(ours), len(other))
+    return int(np.append(ours[:size] != other[:size], True).argmax())
+
+
+def repeated_words(texts: Texts, found: pa.Array) -> np.ndarray:
+    """Which words the repeated runs and lines cover, each run stretched as far as the words around it agree."""
+    words, (bounds, _) = texts.word_hashes(lower=False), line_windows(texts)
+    owner, rows = np.repeat(np.arange(len(texts)), np.diff(found.offsets.to_numpy())), found.flatten()
+    line, own = (rows.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("line", "own"))
+    begin = texts.word_offsets[owner]
+
+    def ends(starts: np.ndarray) -> np.ndarray:
+        lines = np.minimum(np.searchsorted(bounds, starts) + WINDOW, len(bounds) - 1)
+        return np.where(line % 2 == 1, bounds[lines], starts + RUN)
+
+    first = begin + line // 2
+    last = ends(first)
+    before, after = rows.field("before"), rows.field("after")
+    for i in np.flatnonzero(before.is_valid().to_numpy(zero_copy_only=False)):
+        left, right = around(words, begin[i], texts.word_offsets[owner[i] + 1], first[i])
+        first[i] -= alike(left, before[i].as_py())
+        last[i] += alike(right, after[i].as_py())
+    first = np.where(own >= 0, np.maximum(first, ends(begin + np.maximum(own, 0) // 2)), first)
+    steps, some = np.zeros(len(words) + 1, dtype=np.int64), first < last
+    np.add.at(steps, first[some], 1)
+    np.add.at(steps, last[some], -1)
+    return np.cumsum(steps[:-1]) > 0
+
+
 def cut(batches: Iterator[pa.RecordBatch], text: str, repeated: str) -> Iterator[pa.RecordBatch]:
-    """Take the lines out of each text that the windows starting at the ``repeated`` lines cover."""
+    """Take the ``repeated`` passages out of each text, with the space that follows them."""
     for batch in batches:
         for part, texts in slices(batch, text):
-            starts, lines, _ = wrap(texts)
-            found = part[repeated]
-            owner = np.repeat(np.arange(len(texts)), np.diff(found.offsets.to_numpy()))
-            first = lines[owner] + found.flatten().to_numpy().astype(np.int64)
-            covered = np.zeros(len(starts) + 1, dtype=bool)
-            for k in range(WINDOW):
-                covered[first + k] = True
-            begins = np.append(texts.starts[starts], len(texts.bytes)).astype(np.int64)
-            ends = begins[1:].copy()
-            last = lines[1:][np.diff(lines) > 0] - 1
-            ends[last] = texts.offsets[1:][np.diff(lines) > 0]
+            begins = np.append(texts.starts, len(texts.bytes)).astype(np.int64)
+            ends, filled = begins[1:].copy(), np.diff(texts.word_offsets) > 0
+            ends[texts.word_offsets[1:][filled] - 1] = texts.offsets[1:][filled]
             steps = np.zeros(len(texts.bytes) + 1, dtype=np.int32)
-            gone = np.flatnonzero(covered[:-1])
+            gone = np.flatnonzero(repeated_words(texts, part[repeated]))
             np.add.at(steps, begins[gone], 1)
             np.add.at(steps, ends[gone], -1)
             keep = np.cumsum(steps[:-1]) == 0
@@ -82,29 +147,45 @@ def cut(batches: Iterator[pa.RecordBatch], text: str, repeated: str) -> Iterator
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove from the documents (doc_id, text, any others) every passage that an earlier one holds already.
 
-    A passage counts as repeated when three consecutive lines of it are the same; ``wrap`` says what a line
-    is. Of equal windows, the one in the smallest doc_id (then nearest the beginning) stays; the lines of the
-    others are merged and removed. A text that repeats others from end to end becomes empty. Texts under
-    three lines, null and empty texts come back as they are, and so do all other columns. Rows that repeat
-    both doc_id and text stay as one document does; null doc_ids come first.
+    A passage counts as repeated when three consecutive lines of it are the same (lines without words do not
+    count), or LEAST words in a row, wherever its lines break; of shorter ones within lines, those that hold a
+    marked run. Of equal passages, the one in the smallest doc_id (then nearest the beginning) stays; the others
+    are merged and removed, up to the word where they part from the one that stays. A text that repeats others
+    from end to end becomes empty. Null and empty texts come back as they are, and so do all other columns. Rows
+    that repeat both doc_id and text stay as one document does; null doc_ids come first.
     """
     scratch = Scratch(docs.sparkSession, "lines")
     version = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).cast("long") * F.lit(1 << 31)
     known = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    lines = docs.select(known.alias("id"), version.alias("version"), "text").mapInArrow(
-        windows, "code long, id long, line long")
-    lines = scratch.write("windows", lines)
+    texts = docs.select(known.alias("id"), version.alias("version"), "text")
+    lines = scratch.write("windows", texts.mapInArrow(windows, "code long, id long, line long"))
     first = (lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("code", "first"))
-    later = (lines.join(first, "code").where("struct(id, line) <> first")
-             .groupBy("id", F.expr("line - line % 2147483648").alias("version"))
-             .agg(F.collect_set(F.expr("cast(line % 2147483648 as int)")).alias("repeated")))
-    later = scratch.write("repeated", later)
+    split = [F.expr("line - line % 2147483648").alias("version"), F.expr("cast(line % 2147483648 as int)").alias("line")]
+    later = scratch.write("later", lines.join(first, "code").where("struct(id, line) <> first").select(
+        "code", "id", *split, F.col("first.id").alias("first_id"),
+        F.expr("first.line - first.line % 2147483648").alias("first_version"),
+        F.expr("cast(first.line % 2147483648 as int)").alias("first_line")))
     scratch.drop("windows")
+    order = Window.partitionBy("id", "version", F.col("line") % 2).orderBy("line")
+    apart = [F.coalesce(F.abs(F.col("line") - f("line").over(order)) > 2 * RUN, F.lit(True)) for f in (F.lag, F.lead)]
+    later = scratch.write("repeated", later.withColumn("outer", (F.col("line") % 2 == 0) & (apart[0] | apart[1])))
+    scratch.drop("later")
+    asked = later.where("outer").groupBy("code").agg(F.first(F.struct("first_id", "first_version", "first_line")).alias("x"))
+    asked = scratch.write("asked", asked.groupBy(F.col("x.first_id").alias("id"), F.col("x.first_version").alias("version")).agg(
+        F.collect_list(F.struct("code", F.expr("x.first_line div 2").alias("at"))).alias("asked")))
+    context = scratch.write("context", texts.join(asked, ["id", "version"]).select("text", "asked").mapInArrow(
+        surroundings, "code long, before binary, after binary").dropDuplicates(["code"]))
+    own = F.when((F.col("id") == F.col("first_id")) & (F.col("version") == F.col("first_version")), F.col("first_line")).otherwise(-1)
+    later = later.select("id", "version", "line", own.alias("own"), F.when(F.col("outer"), F.col("code")).alias("code"))
+    passage = F.struct("line", "own", "before", "after")
+    inner = later.where("code is null").withColumns({c: F.lit(None).cast("binary") for c in ("before", "after")})
+    later = later.join(context, "code").unionByName(inner).groupBy("id", "version").agg(F.collect_list(passage).alias("repeated"))
     id_, version_, repeated = (free_name(docs, c) for c in ("id_of_row", "version_of_row", "repeated_lines"))
     later = later.toDF(id_, version_, repeated)
     rows = docs.withColumns({id_: known, version_: version}).join(later, [id_, version_], "left").drop(id_, version_)
-    rows = rows.withColumn(repeated, F.coalesce(repeated, F.array().cast("array<int>")))
+    none = F.array().cast("array<struct<line:int,own:int,before:binary,after:binary>>")
+    rows = rows.withColumn(repeated, F.coalesce(repeated, none))
     return rows.mapInArrow(partial(cut, text="text", repeated=repeated), docs.schema)
 
 
