@@ -3,7 +3,7 @@
 Tokens of a page are its elements, each named by its path of tags and classes from the top. Tokens that occur
 equally often on each page of a host form an equivalence class; a class that occurs once on every page is part
 of the host's template, and classes nest as their paths do. The article is the slot of the template that holds
-the most text of its pages outside menus, adverts and the like.
+the text of its pages outside menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -36,20 +36,41 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "promoted", "related", "reply",
                "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
                "widget"}
+#: Of these, the words for what readers wrote, which can be longer than the article.
+REPLY_WORDS = {"comment", "comments", "disqus", "reply", "replies"}
+#: Elements that such words never set aside: there they tell what the page has or is about.
+FRAME = {"html", "body", "main", "article"}
 TOP = "/"
 
 
-def walk(page: str) -> Iterator[tuple[str, bool, str, bool]]:
-    """Runs of text of a page: the path of the block they stand in, whether that lies beside the article, the
-    text with character references decoded, and whether a new block begins with it. Elements come without text."""
-    stack: list[tuple[str, str, bool]] = []
+class Element:
+    """A block of a page: its path, whether its tag or its names set it aside, and the text under it."""
+
+    def __init__(self, parent: Element | None, tag: str, names: list[str]):
+        name = ".".join([tag, *sorted(x for x in names if x and not any(c.isdigit() for c in x))])
+        self.parent, self.path = parent, f"{parent.path}{name}/" if parent else TOP
+        self.beside = parent is not None and (parent.beside or tag in ASIDE)
+        self.named = tag not in FRAME and not ASIDE_WORDS.isdisjoint(names)
+        self.reply = not REPLY_WORDS.isdisjoint(names)
+        self.size, self.headed = 0, False
+
+    def settle(self, total: int) -> None:
+        """Set aside what is named so, unless most of the page's text stands in it: then it is a wrapper. One named
+        for replies is a wrapper only if it holds the headline too, or all text."""
+        wrapper = 2 * self.size > total and (not self.reply or self.headed or self.size == total)
+        self.beside |= self.parent is not None and (self.parent.beside or self.named and not wrapper)
+
+
+def parse(page: str, top: Element) -> Iterator[tuple[Element, str, bool]]:
+    """Runs of text of a page: the block they stand in, the text with character references decoded, and whether
+    a new block begins with it. Elements come without text."""
+    stack: list[tuple[str, Element]] = []
     at, fresh = 0, True
     while True:
         match = MARKUP.search(page, at)
         text = page[at:match.start() if match else len(page)]
         if text:
-            path, beside = stack[-1][1:] if stack else (TOP, False)
-            yield path, beside, html.unescape(text), fresh
+            yield stack[-1][1] if stack else top, html.unescape(text), fresh
             fresh = False
         if not match:
             return
@@ -64,7 +85,7 @@ def walk(page: str) -> Iterator[tuple[str, bool, str, bool]]:
                     break
             continue
         if tag == "br" and stack:
-            yield *stack[-1][1:], " ", False
+            yield stack[-1][1], " ", False
         if tag in VOID or match[3].endswith("/"):
             continue
         if tag in RAW:
@@ -79,13 +100,30 @@ def walk(page: str) -> Iterator[tuple[str, bool, str, bool]]:
                 if stack[depth][0] not in INLINE:
                     break
             names = [x for m in NAMES.finditer(match[3]) for x in re.split(r"[\s_-]+", (m[2] or m[3] or m[4] or "").lower())]
-            parent, beside = stack[-1][1:] if stack else (TOP, False)
-            beside |= tag in ASIDE or not ASIDE_WORDS.isdisjoint(names)
-            name = ".".join([tag, *sorted(x for x in names if x and not any(c.isdigit() for c in x))])
-            stack.append((tag, f"{parent}{name}/", beside))
-            yield stack[-1][1], beside, "", True
+            element = Element(stack[-1][1] if stack else top, tag, names)
+            stack.append((tag, element))
+            yield element, "", True
+            above = element if tag in ("h1", "main") else None
+            while above and not above.headed:
+                above.headed, above = True, above.parent
         else:
-            stack.append((tag, *(stack[-1][1:] if stack else (TOP, False))))
+            stack.append((tag, stack[-1][1] if stack else top))
+
+
+def walk(page: str) -> Iterator[tuple[str, bool, str, bool]]:
+    """``parse``, with each block's path and whether it lies beside the article."""
+    top = Element(None, "", [])
+    found = list(parse(page, top))
+    for element, text, _ in found:
+        if text and not element.beside:
+            size = len(text) - sum(map(text.count, " \n\t\r"))
+            while element and size:
+                element.size += size
+                element = element.parent
+    for element, text, fresh in found:
+        if not text:
+            element.settle(top.size)
+        yield element.path, element.beside, text, fresh
 
 
 def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,8 +193,8 @@ def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def main_text(pages: DataFrame) -> DataFrame:
     """Extract the article of every page (page_id, url, html) as ``text``, from the whole html.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, comments and markup go; nothing
-    else is dropped. Null html gives an empty text. A page that lacks its host's slot gives all its text outside
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, comments and markup go, and what
+    stands outside the ``article`` or ``main`` of a host that has one; nothing else is dropped. Null html gives an empty text. A page that lacks its host's slot gives all its text outside
     those parts. Pages without a url form one host; rows that repeat a page are read each.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))

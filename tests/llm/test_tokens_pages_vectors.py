@@ -69,6 +69,20 @@ def test_page_text_is_the_article(spark):
     assert found == {1: want, 2: want, 3: "", 4: "", None: "plain"}
 
 
+def page_texts(spark, *bodies: str) -> list[str]:
+    rows = [(i, f"http://host{i}.example/", body) for i, body in enumerate(bodies)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found)]
+
+
+def test_wrappers_named_after_menus_keep_their_article(spark):
+    text, side = "<p>one two three four five</p><p>six seven</p>", "<div class=sidebar>side</div>"
+    replies = f"<div class=comments><p>{'me too ' * 30}</p></div>"
+    assert page_texts(spark, f"<body class='has-sidebar'>{text}{side}", f"<div class='layout no-sidebar'>{text}{side}</div>",
+                      f"<article class='post category-social'>{text}</article>{side}",
+                      f"<div class=post>{text}</div>{replies}") == ["one two three four five\nsix seven"] * 4
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     draw = np.random.default_rng(2)
