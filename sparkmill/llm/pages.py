@@ -154,7 +154,8 @@ def templates(pages: DataFrame) -> DataFrame:
 
     Counts per page are summed as hashes, so equal sums mean equal occurrences on every page. The class of the
     top (once on each page) is the template's frame; of its paths, the slot is the deepest ``article`` or ``main``
-    or else the deepest with over half of the host's text. Hosts with a single page follow the same rule.
+    with over half of the host's text, or else the deepest that holds all of it, so that titles and leads beside
+    the longest block stay. Hosts with a single page follow the same rule.
     """
     found = pages.mapInArrow(tokens, "host string, path string, count long, code long, text long").groupBy("host", "path").agg(
         F.sum("code").alias("class"), F.sum("text").alias("text"))
@@ -163,7 +164,8 @@ def templates(pages: DataFrame) -> DataFrame:
     rows = found.groupBy("host", "class").agg(F.collect_list(F.struct(
         depth.alias("depth"), "path", "text", named.alias("named"))).alias("paths"), F.max(F.col("path") == TOP).alias("frame"))
     top = F.array_max(F.transform("paths", lambda x: x["text"]))
-    best = F.array_max(F.transform(F.filter("paths", lambda x: 2 * x["text"] > top), lambda x: F.struct(
+    best = F.array_max(F.transform(F.filter(
+        "paths", lambda x: (x["text"] == top) | x["named"] & (2 * x["text"] > top)), lambda x: F.struct(
         x["named"].alias("named"), x["depth"].alias("depth"), x["path"].alias("path"))))
     return rows.where("frame").select("host", F.coalesce(best["path"], F.lit(TOP)).alias("slot"))
 

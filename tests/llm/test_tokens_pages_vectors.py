@@ -83,6 +83,12 @@ def test_wrappers_named_after_menus_keep_their_article(spark):
                       f"<div class=post>{text}</div>{replies}") == ["one two three four five\nsix seven"] * 4
 
 
+def test_titles_and_leads_beside_the_longest_block_stay(spark):
+    long = "word " * 40 + "end"
+    assert page_texts(spark, f"<nav>menu</nav><div class=post><h1>Title</h1><p>{long}</p></div>",
+                      f"<div class=lead>Title</div><div class=body><p>{long}</p></div>") == [f"Title\n{long}"] * 2
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     draw = np.random.default_rng(2)
