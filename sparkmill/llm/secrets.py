@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,18 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 
-#: Alphabets in which keys are written, smallest first: hexadecimal, base 32, letters and digits, base 64.
-ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+#: Alphabets in which keys are written, smallest first: hexadecimal, letters, base 32, letters and digits, base 64.
+ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+             "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
              "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdefghijklmnopqrstuvwxyz",
+             "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
              "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
              "+/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
              "-0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz")
+#: Letters and digits, base 64, and base 64 for addresses: what may stand between the ends of one key.
+PARTS = tuple(re.compile(p) for p in (r"[A-Za-z0-9]{20,}", r"[A-Za-z0-9+/]{20,}", r"[A-Za-z0-9_-]{20,}"))
+#: Letters from frequent to rare in texts of European languages.
+BY_USE = "eainrtosldcumhgpbfvkwzyjxq"
 LEAST = 20
 STEPS = 4
 IN_KEY = np.zeros(256, dtype=bool)
@@ -39,14 +46,26 @@ def normal_tail(z: np.ndarray) -> np.ndarray:
     return np.array([erfc(x / 2 ** 0.5) / 2 for x in np.atleast_1d(z)])
 
 
+def usage(alphabet: str) -> np.ndarray:
+    """How common each character is in words, with mean 0 and variance 1 over the alphabet; digits count as average."""
+    ranks = np.array([BY_USE.find(c) for c in alphabet.lower()], dtype=float)
+    letters = ranks >= 0
+    common = np.where(letters, ranks[letters].mean() - ranks, 0)
+    common[~letters] = 0
+    return common / common.std()
+
+
+USAGE = {a: usage(a) for a in ALPHABETS}
+
+
 def randomness(text: str) -> float | None:
     """How likely a random string of the same alphabet and length is to look less random than ``text``.
 
-    The alphabet is the smallest that has all characters. Three tests are combined by the smallest of their
-    chances times three: even use of the alphabet (chi-squared), runs above and below its middle, and
-    correlation of neighbours. None without both digits and letters, as in words and numbers.
+    The alphabet is the smallest that has all characters. Four tests are combined by the smallest of their
+    chances times four: even use of the alphabet (chi-squared), runs above and below its middle, correlation of
+    neighbours, and preference for the letters that are common in words. None for numbers.
     """
-    if not any(c.isdigit() for c in text) or not any(c.isalpha() for c in text):
+    if not any(c.isalpha() for c in text):
         return None
     alphabet = next((a for a in ALPHABETS if set(text) <= set(a)), None)
     if alphabet is None:
@@ -61,8 +80,9 @@ def randomness(text: str) -> float | None:
     runs_z = abs(runs - (n + 1) / 2) / np.sqrt((n - 1) / 4)
     centred = (codes - (m - 1) / 2) / np.sqrt((m * m - 1) / 12)
     serial_z = abs((centred[1:] * centred[:-1]).sum()) / np.sqrt(n - 1)
-    tails = normal_tail(np.array([even_z, runs_z, serial_z])) * (1, 2, 2)
-    return float(min(1.0, 3 * tails.min()))
+    words_z = USAGE[alphabet][codes].sum() / np.sqrt(n)
+    tails = normal_tail(np.array([even_z, runs_z, serial_z, words_z])) * (1, 2, 2, 1)
+    return float(min(1.0, 4 * tails.min()))
 
 
 def key_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -101,13 +121,14 @@ def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(known)]
                     spans.sort()
                     for a, b in runs.get(i, []):
-                        start = len(data[begin:a].decode())
-                        if any(s[0] < start + b - a and start < s[2] for s in spans):
-                            continue
-                        chance = randomness(data[a:b].decode())
-                        if chance is not None:
-                            others.append({"start": start, "end": start + b - a, "size": int(2 * np.log2(b - a)),
-                                           "step": int(STEPS * -np.log2(max(chance, 1e-30)))})
+                        at, run = len(data[begin:a].decode()), data[a:b].decode()
+                        for start, end in sorted({m.span() for p in PARTS for m in p.finditer(run)}):
+                            if any(s[0] < at + end and at + start < s[2] for s in spans):
+                                continue
+                            chance = randomness(run[start:end])
+                            if chance is not None:
+                                others.append({"start": at + start, "end": at + end, "size": int(2 * np.log2(end - start)),
+                                               "step": int(STEPS * -np.log2(max(chance, 1e-30)))})
                 base.append([dict(zip(("start", "kind", "end"), x, strict=True)) for x in spans])
                 more.append(others)
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(base, base_type), pa.array(more, more_type)],
@@ -124,21 +145,37 @@ def ordinary_from(found: DataFrame, rate: float) -> DataFrame:
     return steps.withColumn("passed", passed).where("passed").groupBy("size").agg(F.min("step").alias("step"))
 
 
+def choose(batches: Iterator[pa.RecordBatch], limits: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    """Keep the strings that are not ordinary, those that overlap as one."""
+    for batch in batches:
+        added = []
+        for strings in batch["more"].to_pylist():
+            spans: list[dict] = []
+            for x in strings:
+                if x["step"] >= limits.get(x["size"], x["step"] + 1):
+                    continue
+                if spans and x["start"] < spans[-1]["end"]:
+                    spans[-1]["end"] = max(spans[-1]["end"], x["end"])
+                else:
+                    spans.append({"start": x["start"], "kind": 3, "end": x["end"]})
+            added.append(spans)
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["base"], pa.array(added, batch["base"].type)],
+                                         ["doc_id", "base", "added"])
+
+
 def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     """Find secrets in every whole text of the documents (doc_id, text).
 
     A row per input row: ``base``, the spans of assigned passwords and keys, access keys and long hexadecimal
     strings, and ``added``, the spans of other strings that pass for random (see ``randomness``), all as
-    (start, kind, end) in code points, ordered, ends exclusive; kinds count from 0 as in KINDS. Strings that
-    overlap a span of ``base`` are not added. Null and empty texts have no spans.
+    (start, kind, end) in code points, ordered, ends exclusive; kinds count from 0 as in KINDS. A key that
+    hyphens or slashes join to its surroundings is found by its own characters, and its span may take in the
+    words joined to it. Strings that overlap a span of ``base`` are not added. Null and empty texts have no spans.
     """
     found = Scratch(docs.sparkSession, "secrets").write("found", docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         scan, f"doc_id long, base {SPANS}, more array<struct<start:long,end:long,size:int,step:int>>"))
     limits = {row.size: row.step for row in ordinary_from(found, rate).select(F.col("size").alias("size"), "step").collect()}
-    limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair)) if limits else None
-    random = F.filter("more", lambda x: F.coalesce(x["step"] < limit[x["size"]], F.lit(True)) if limits else F.lit(True))
-    added = F.transform(random, lambda x: F.struct(x["start"], F.lit(3).alias("kind"), x["end"]))
-    return found.select("doc_id", "base", added.cast(SPANS).alias("added"))
+    return found.mapInArrow(partial(choose, limits=limits), f"doc_id long, base {SPANS}, added {SPANS}")
 
 
 def joined(spans: Column) -> Column:
