@@ -20,27 +20,34 @@ SPREAD = 127
 
 
 def encode(batches: Iterator[pa.RecordBatch], largest: float, tables: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """Vectors -> a byte per component for building the graph, and the cells of random projections they lie in.
+    """Vectors -> a byte per component with a scale for each vector, and the cells of random projections they lie in.
 
-    One more component lifts all vectors to the length of the largest, so that near means large inner product.
+    One more component lifts all vectors to the length of the largest, so that near means large inner product. It
+    is kept as its distance from that length, which stays exact for vectors much shorter than the largest.
     """
     for batch in batches:
         sizes = pc.list_value_length(batch["embedding"]).to_numpy()
         for size in np.unique(sizes):
             part = batch.filter(pa.array(sizes == size))
             rows = matrix(part["embedding"]) / largest
-            rows = np.column_stack([rows, np.sqrt(np.maximum(0, 1 - (rows ** 2).sum(axis=1)))])
+            squares = (rows ** 2).sum(axis=1)
+            lift = squares / (1 + np.sqrt(np.maximum(0, 1 - squares)))
             planes = np.random.default_rng(int(size)).normal(size=(size + 1, tables * bits))
-            sides = (rows @ planes > 0).reshape(-1, tables, bits) @ (1 << np.arange(bits))
+            sides = (np.column_stack([rows, lift]) @ planes > 0).reshape(-1, tables, bits) @ (1 << np.arange(bits))
             cells = mix((sides + (np.arange(tables) + tables * int(size) << 40)).astype(np.uint64)).view(np.int64)
-            codes = np.round(rows * SPREAD).astype(np.int8)
+            scale = np.abs(rows).max(axis=1) / SPREAD
+            codes = np.round(rows / scale[:, None]).astype(np.int8)
+            codes = np.column_stack([codes, np.column_stack([scale, lift]).astype(np.float32).view(np.int8)])
             yield pa.RecordBatch.from_arrays(
                 [part["vec_id"], pa.array([x.tobytes() for x in codes], pa.binary()),
                  pa.array(list(cells), pa.list_(pa.int64()))], ["id", "code", "cells"])
 
 
-def bytes_matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.int8).reshape(len(column), -1).astype(np.float32)
+def decode(codes: list[bytes]) -> np.ndarray:
+    """The vectors of one length behind their codes, the lifting component last."""
+    rows = np.frombuffer(b"".join(codes), dtype=np.int8).reshape(len(codes), -1)
+    scale, lift = np.ascontiguousarray(rows[:, -8:]).view(np.float32).T
+    return np.column_stack([rows[:, :-8] * scale[:, None], lift])
 
 
 def meet(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
@@ -58,8 +65,9 @@ def meet(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatc
                 b = min(end, a + MEETING)
                 if b - a < 2:
                     continue
-                rows, own = bytes_matrix(batch["code"].slice(a, b - a)), ids[a:b]
-                scores = rows @ rows.T
+                rows, own = decode(batch["code"].slice(a, b - a).to_pylist()), ids[a:b]
+                half = (rows ** 2).sum(axis=1) / 2
+                scores = rows @ rows.T - half[:, None] - half
                 scores[own[:, None] == own] = -np.inf
                 count = min(most, b - a - 1)
                 top = np.argpartition(-scores, count - 1, axis=1)[:, :count]
@@ -135,10 +143,9 @@ def visit(batches: Iterator[pa.RecordBatch], width: int, beam: int) -> Iterator[
     for batch in batches:
         rows = []
         for row in batch.to_pylist():
-            codes = np.frombuffer(b"".join(x["code"] for x in row["reached"]), dtype=np.int8).reshape(len(row["reached"]), -1)
             ids = np.array([x["node"] for x in row["reached"]] + row["found"], dtype=np.int64)
-            own = np.frombuffer(row["code"], dtype=np.int8).astype(np.float32)
-            scores = np.concatenate([codes[:, :-1].astype(np.float32) @ own[:-1], np.array(row["scores"], dtype=np.float32)])
+            vectors = decode([row["code"], *(x["code"] for x in row["reached"])])[:, :-1]
+            scores = np.concatenate([vectors[1:] @ vectors[0], np.array(row["scores"], dtype=np.float32)])
             ids, scores = best(ids, scores, beam)
             been = row["been"] + row["open"]
             rows.append((row["query_id"], row["code"], ids, scores, been, ids[~np.isin(ids, been)][:width]))
@@ -175,7 +182,7 @@ def near_neighbours(embeddings: DataFrame, queries: str, k: int = 20, rounds: in
             "reached", F.coalesce("reached", F.array().cast("array<struct<node:long,code:binary>>"))).mapInArrow(
             partial(visit, width=width, beam=beam),
             "query_id long, code binary, found array<long>, scores array<float>, been array<long>, open array<long>"))
-    pairs = state.select("query_id", F.explode(F.slice("found", 1, 3 * k)).alias("vec_id"))
+    pairs = state.select("query_id", F.explode("found").alias("vec_id"))
     asked = vectors.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
     product = F.aggregate(F.zip_with("query", "embedding", lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
     scored = pairs.join(vectors, "vec_id").join(asked, "query_id").select("query_id", "vec_id", product.alias("score"))

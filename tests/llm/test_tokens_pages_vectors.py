@@ -119,3 +119,15 @@ def test_graph_search_finds_most_neighbours(vectors):
     want = {q: {i for _, i in sorted((-(x @ known[q]), i) for i, x in known.items() if i != q)[:20]} for q in known if q % 20 == 0}
     assert sum(len(found[q] & want[q]) for q in want) >= 0.9 * 20 * len(want)
     assert graph_search.near_neighbours(table.limit(0), "true").count() == 0
+
+
+def test_one_long_vector_leaves_the_others_their_neighbours(spark):
+    rows = np.random.default_rng(4).normal(size=(1500, 64))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    rows[7] *= 1000
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)], "vec_id long, embedding array<float>")
+    found: dict[int, set] = {}
+    for r in graph_search.near_neighbours(table, "vec_id % 20 = 0").collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    want = {q: set(np.argsort(-(rows @ rows[q]) + np.where(np.arange(1500) == q, np.inf, 0))[:20].tolist()) for q in range(0, 1500, 20)}
+    assert sum(len(found[q] & want[q]) for q in want) >= 0.9 * 20 * len(want)
