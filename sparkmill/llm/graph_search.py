@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,6 +18,8 @@ from sparkmill.llm.words import mix
 
 MEETING = 192
 SPREAD = 127
+#: The graph is done when a round replaces less than this share of all neighbours.
+FEW = 0.001
 
 
 def encode(batches: Iterator[pa.RecordBatch], largest: float, tables: int, bits: int) -> Iterator[pa.RecordBatch]:
@@ -91,9 +94,9 @@ def best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, n
 
 
 def merge(batches: Iterator[pa.RecordBatch], neighbours: int) -> Iterator[pa.RecordBatch]:
-    """Nodes with their neighbours so far and those they met -> the nearest of both."""
+    """Nodes with their neighbours so far and those they met -> the nearest of both, and how many are new."""
     for batch in batches:
-        near, near_scores, worst = [], [], []
+        near, near_scores, worst, new = [], [], [], []
         lists = [[x.values.to_numpy(zero_copy_only=False) for x in batch[c]] for c in ("near", "near_scores")]
         for i in range(len(batch)):
             ids, scores = lists[0][i], lists[1][i]
@@ -103,18 +106,19 @@ def merge(batches: Iterator[pa.RecordBatch], neighbours: int) -> Iterator[pa.Rec
                 scores = np.concatenate([scores, found.field("scores").flatten().to_numpy()])
             ids, scores = best(ids.astype(np.int64), scores.astype(np.float32), neighbours)
             near.append(ids)
+            new.append(len(np.setdiff1d(ids, lists[0][i])))
             near_scores.append(scores)
             worst.append(scores[-1] if len(scores) == neighbours else -np.inf)
         yield pa.RecordBatch.from_arrays(
             [batch["id"], batch["code"], pa.array(near, pa.list_(pa.int64())), pa.array(near_scores, pa.list_(pa.float32())),
-             pa.array(worst, pa.float32())], ["id", "code", "near", "near_scores", "worst"])
+             pa.array(worst, pa.float32()), pa.array(new, pa.int32())], ["id", "code", "near", "near_scores", "worst", "new"])
 
 
-def neighbour_graph(vectors: DataFrame, scratch: Scratch, neighbours: int = 48, rounds: int = 4, tables: int = 4) -> DataFrame:
+def neighbour_graph(vectors: DataFrame, scratch: Scratch, neighbours: int = 48, tables: int = 4) -> DataFrame:
     """NN-descent over (vec_id, embedding): each node's approximate nearest ``neighbours``, nearest first.
 
     Nodes first meet in cells of random projections. In each round a node then meets, at each of its
-    neighbours, all others that have that neighbour, and keeps the nearest.
+    neighbours, all others that have that neighbour, and keeps the nearest, until a round changes few of them.
     """
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
     count, largest = vectors.agg(F.count("*"), F.max(norm)).first()
@@ -124,7 +128,7 @@ def neighbour_graph(vectors: DataFrame, scratch: Scratch, neighbours: int = 48,
     graph = nodes.select("id", "code", F.array().cast("array<long>").alias("near"), F.array().cast("array<float>").alias(
         "near_scores"), F.lit(float("-inf")).cast("float").alias("worst"))
     members = nodes.select(F.explode("cells").alias("centre"), "id", "code", F.lit(float("-inf")).cast("float").alias("worst"))
-    for step in range(rounds + 1):
+    for step in itertools.count():
         if step:
             members = graph.select(F.explode(F.concat("near", F.array("id"))).alias("centre"), "id", "code", "worst")
         met = members.repartition("centre").sortWithinPartitions("centre", F.xxhash64("id", F.lit(step))).mapInArrow(
@@ -132,10 +136,11 @@ def neighbour_graph(vectors: DataFrame, scratch: Scratch, neighbours: int = 48,
         met = met.groupBy("id").agg(F.collect_list(F.struct("others", "scores")).alias("met"))
         graph = scratch.write(f"graph-{step}", graph.join(met, "id", "left").mapInArrow(
             partial(merge, neighbours=neighbours),
-            "id long, code binary, near array<long>, near_scores array<float>, worst float"))
+            "id long, code binary, near array<long>, near_scores array<float>, worst float, new int"))
         if step:
             scratch.drop(f"graph-{step - 1}")
-    return graph
+            if (graph.agg(F.sum("new")).first()[0] or 0) <= FEW * neighbours * count:
+                return graph
 
 
 def visit(batches: Iterator[pa.RecordBatch], width: int, beam: int) -> Iterator[pa.RecordBatch]:
@@ -155,12 +160,11 @@ def visit(batches: Iterator[pa.RecordBatch], width: int, beam: int) -> Iterator[
                                          ["query_id", "code", "found", "scores", "been", "open"])
 
 
-def near_neighbours(embeddings: DataFrame, queries: str, k: int = 20, rounds: int = 3, width: int = 48,
-                    beam: int = 192) -> DataFrame:
+def near_neighbours(embeddings: DataFrame, queries: str, k: int = 20, width: int = 48, beam: int = 192) -> DataFrame:
     """About the ``k`` largest inner products for each row that the condition ``queries`` picks.
 
     Every vector is indexed. A query starts from its own node and, in each round, goes on to the neighbours of
-    the ``width`` best nodes that it has reached but not been at. The best ``beam`` are then measured in double
+    the ``width`` best nodes that it has reached but not been at, until it has been at all of its best ``beam``. These are then measured in double
     precision on the original vectors: rows of query_id, rank (from 1), vec_id and score, ties to the smaller
     vec_id. A query's own vec_id is no candidate. Rows without a vec_id, null or zero vectors and those with a
     null or non-finite component take no part; vectors of different lengths are not compared.
@@ -171,7 +175,7 @@ def near_neighbours(embeddings: DataFrame, queries: str, k: int = 20, rounds: in
     state = graph.where(F.expr(queries.replace("vec_id", "id"))).select(
         F.col("id").alias("query_id"), "code", F.array().cast("array<long>").alias("found"), F.array().cast("array<float>").alias(
             "scores"), F.array().cast("array<long>").alias("been"), F.concat(F.array("id"), F.slice("near", 1, width)).alias("open"))
-    for step in range(rounds):
+    for step in itertools.count():
         reached = (state.select("query_id", F.explode("open").alias("id")).join(graph.select("id", "near"), "id")
                    .groupBy("query_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("nodes"))
                    .join(state.select("query_id", "found"), "query_id")
@@ -182,6 +186,10 @@ def near_neighbours(embeddings: DataFrame, queries: str, k: int = 20, rounds: in
             "reached", F.coalesce("reached", F.array().cast("array<struct<node:long,code:binary>>"))).mapInArrow(
             partial(visit, width=width, beam=beam),
             "query_id long, code binary, found array<long>, scores array<float>, been array<long>, open array<long>"))
+        if step:
+            scratch.drop(f"search-{step - 1}")
+        if state.where(F.size("open") > 0).isEmpty():
+            break
     pairs = state.select("query_id", F.explode("found").alias("vec_id"))
     asked = vectors.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
     product = F.aggregate(F.zip_with("query", "embedding", lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
