@@ -185,10 +185,13 @@ def joined(spans: Column) -> Column:
         ":", F.element_at(kinds, x["kind"] + 1), x["start"], x["end"])), ",")
 
 
+def count_of(kind: int) -> Column:
+    return F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the known forms, and all spans."""
     found = find_secrets(read_rows(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS[:3])]
+    counts = [count_of(k).alias(f"n_{name}") for k, name in enumerate(KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(joined(F.col("base")).cast("binary"), 256).alias("base_sha256"),
                         joined(F.concat("base", "added")).alias("spans"))
