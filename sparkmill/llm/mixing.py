@@ -16,7 +16,8 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...], most: int) -> Dat
 
     Sources in code point order, null last, weigh ``weights`` in turn and share the size of all. A target
     stops at ``most`` times its source's size and the others share the excess by weight. That is: each gets
-    the same level times its weight or its limit, whichever is less. The windows see one row per source.
+    the same level times its weight or its limit, whichever is less. The level is the highest that a source can
+    bear when all with lower limits for their weight stop at them. The windows see one row per source.
     """
     limit, weight = F.col("source_size") * most, F.col("weight")
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
@@ -27,7 +28,7 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...], most: int) -> Dat
     left = F.sum("source_size").over(every) - F.coalesce(F.sum(limit).over(earlier), F.lit(0))
     level = left / (F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(earlier), F.lit(0)))
     sources = sources.withColumn("level", level).withColumn("level", F.when(F.col("level") * weight <= limit, F.col("level")))
-    level = F.min_by("level", F.when(F.col("level").isNotNull(), limit / weight)).over(every)
+    level = F.max("level").over(every)
     return sources.select("source", "documents", "source_size",
                           F.least(F.coalesce(level * weight, limit), limit).cast("double").alias("target"))
 
