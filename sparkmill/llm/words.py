@@ -61,15 +61,16 @@ def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 class Texts:
-    """The bytes of consecutive texts and where each text's words begin and end."""
+    """The bytes of consecutive texts and where each text's words begin and end; ``breaks`` tells for each of the
+    256 bytes whether it stands between words."""
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, breaks: np.ndarray = SPACE):
         column = pc.fill_null(column.cast(pa.large_string()), "")
         _, ends, data = column.buffers()
         offsets = np.frombuffer(ends, dtype=np.int64, count=len(column) + 1 + column.offset)[column.offset:]
         self.bytes = np.frombuffer(data or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]
         self.offsets = offsets - offsets[0]
-        space = SPACE[self.bytes]
+        space = breaks[self.bytes]
         edge = np.zeros(len(space) + 1, dtype=bool)
         edge[self.offsets] = True
         before, after = np.ones(len(space), dtype=bool), np.ones(len(space), dtype=bool)
@@ -89,7 +90,7 @@ class Texts:
         return self.hashes(self.starts, self.ends, lower)
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def slices(batch: pa.RecordBatch, column: str, breaks: np.ndarray = SPACE) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut a batch into runs of rows of about two megabytes of text; a longer text stands alone."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), dtype=np.int64)
     begin = 0
@@ -97,7 +98,7 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch,
         reach = np.cumsum(sizes[begin:begin + SLICE_ROWS])
         count = max(1, int(np.searchsorted(reach, SLICE_BYTES, side="right")))
         part = batch.slice(begin, count)
-        yield part, Texts(part[column])
+        yield part, Texts(part[column], breaks)
         begin += count
 
 
