@@ -8,14 +8,16 @@ by Spark ML, which caches its own binned copy of the training rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier, NaiveBayes,
+from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier, LogisticRegression, NaiveBayes,
                                        NaiveBayesModel, RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.feature import IndexToString, StringIndexerModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,21 @@ def naive_bayes(features: str = "features", label: str = "label", smoothing: flo
     return NaiveBayes(featuresCol=features, labelCol=label, smoothing=smoothing, modelType="multinomial")
 
 
+def odds_ratios(rows: DataFrame, names: Sequence[str], features: str = "features", label: str = "label",
+                penalty: float = 0.001) -> DataFrame:
+    """How much one standard deviation more of each feature multiplies the odds of label 1, all others held equal.
+
+    The model is a logistic regression that minimises the mean log loss plus ``penalty`` / 2 times the squared
+    weights of the features in units of their standard deviation (divisor n - 1). ``names`` are those of the
+    vector's positions. A constant feature has an odds ratio of 1; without rows there is nothing to return.
+    """
+    spread = rows.agg(Summarizer.std(F.col(features)).alias("std")).first().std
+    fitted = spread is not None and len(spread) and LogisticRegression(
+        featuresCol=features, labelCol=label, regParam=penalty, elasticNetParam=0.0, standardization=True, maxIter=1000, tol=1e-12).fit(rows)
+    ratios = [(n, math.exp(w * s)) for n, w, s in zip(names, fitted.coefficients, spread, strict=True)] if fitted else []
+    return rows.sparkSession.createDataFrame(ratios, "feature string, odds_ratio double")
+
+
 def fit_pipeline(train: DataFrame, stages: Sequence) -> PipelineModel:
     """Fit indexers, encoders, assembler and classifier as one unit on the training rows.
 

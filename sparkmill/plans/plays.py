@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmill.operators import plays as ops
+from sparkmill.operators import recommendations
 from sparkmill.sources.lines import read_table
 from sparkmill.sources.sinks import write_key_values
 
@@ -64,6 +66,16 @@ def approx_unique_listeners(spark: SparkSession, folder: str) -> DataFrame:
     return ops.approx_unique_listeners(load_plays(spark, folder))
 
 
+def track_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` best tracks that each listener has not played, learned from four fifths of all (user, track) pairs.
+    How many of the other pairs were recommended is logged, beside what a random choice would have hit."""
+    learned, held_out = recommendations.split_pairs(load_plays(spark, folder))
+    found = recommendations.recommend_tracks(learned, k)
+    hits = recommendations.recommendation_hits(found, learned, held_out).first()
+    logging.getLogger(__name__).info("%d of %d recommended pairs were held out; %.1f expected at random", hits.hits, hits.recommended, hits.expected_hits)
+    return found
+
+
 def write_metric(spark: SparkSession, folder: str, metric: str, out: str) -> None:
     """Write one metric as ``track_id<TAB>value`` lines in numeric track order, replacing ``out``."""
     df = track_stats(spark, folder, [metric])

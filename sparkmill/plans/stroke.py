@@ -8,6 +8,7 @@ an 80/20 split keyed by patient id.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,16 @@ from sparkmill.operators import features as fx
 from sparkmill.operators import models
 from sparkmill.operators import profile
 from sparkmill.sources.lines import read_table
+from sparkmill.streaming.scoring import run_scoring
 
 TABLE = "stroke_patients"
 CATEGORIES = ("gender", "ever_married", "work_type", "Residence_type", "smoking_status")
 FEATURES = ("gender_vec", "age", "hypertension", "heart_disease", "ever_married_vec", "work_type_vec",
             "Residence_type_vec", "avg_glucose_level", "bmi_filled", "smoking_status_vec")
+NUMBERS = ("age", "hypertension", "heart_disease", "avg_glucose_level", "bmi")
 NO_INFO = "No Info"
+PATIENTS = ("id bigint, gender string, age double, hypertension int, heart_disease int, ever_married string, work_type string, "
+            "Residence_type string, avg_glucose_level double, bmi double, smoking_status string, stroke int")
 
 
 def load(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,6 +87,19 @@ def stroke_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("id", *[fx.as_array(f"{c}_vec").alias(f"{c}_vec") for c in CATEGORIES])
 
 
+def stroke_risk_factors(spark: SparkSession, folder: str, penalty: float = 0.001) -> DataFrame:
+    """Odds ratios of a stroke per standard deviation of each number and of each category's indicator."""
+    rows = filled_labelled(load(spark, folder)).withColumn("label", F.col("stroke").cast("double"))
+    if rows.isEmpty():
+        return spark.createDataFrame([], "feature string, odds_ratio double")
+    indexer = fx.string_indexer(CATEGORIES).fit(rows)
+    indexed = indexer.transform(rows)
+    encoded = fx.one_hot_encoder(CATEGORIES).fit(indexed).transform(indexed)
+    names = [*NUMBERS, *(f"{c}={value}" for c, values in zip(CATEGORIES, indexer.labelsArray) for value in values[:-1])]
+    columns = [*NUMBERS, *(f"{c}_vec" for c in CATEGORIES)]
+    return models.odds_ratios(fx.assembler(columns).transform(encoded).select("features", "label"), names, penalty=penalty)
+
+
 def stroke_train_test_split(spark: SparkSession, folder: str, seed: int = 1, train_percent: int = 80) -> DataFrame:
     return fx.split_labels(labelled(load(spark, folder)), ["id"], seed, train_percent)
 
@@ -109,11 +127,14 @@ def stroke_tree(spark: SparkSession, folder: str) -> DataFrame:
     return run.predictions.select("id", "stroke", "prediction")
 
 
+def score_with(model: PipelineModel, df: DataFrame) -> DataFrame:
+    return model.transform(fx.fill_constant(unlabelled(df), ["smoking_status"], NO_INFO))
+
+
 def score_unlabelled(df: DataFrame, run: models.ModelRun) -> DataFrame:
     """Score rows without a label with the fitted pipeline (training bmi mean and encodings reused);
     a category value the encoding has not seen fails the job."""
-    rows = fx.fill_constant(unlabelled(df), ["smoking_status"], NO_INFO)
-    return run.model.transform(rows)
+    return score_with(run.model, df)
 
 
 def stroke_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +142,18 @@ def stroke_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return models.prediction_counts(score_unlabelled(df, fit_stroke_tree(df)))
 
 
+def store_stroke_model(spark: SparkSession, folder: str, path: str) -> None:
+    """Fit the stroke tree with its imputation and encoding, and store all of it in the new folder ``path``."""
+    fit_stroke_tree(load(spark, folder)).model.save(path)
+
+
+def score_arriving_patients(spark: SparkSession, landing: str, work: str, model: str) -> DataFrame:
+    """Score the unlabelled patients in the files that arrived since the last run, with the model stored in
+    ``model``. Returns id and prediction of every patient scored so far."""
+    fitted = PipelineModel.load(model)
+    return run_scoring(spark, landing, work, PATIENTS, lambda rows: score_with(fitted, rows).select("id", "prediction"))
+
+
 def stroke_model_summary(spark: SparkSession, folder: str) -> DataFrame:
     return fit_stroke_tree(load(spark, folder)).summary(spark)
 
