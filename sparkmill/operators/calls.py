@@ -117,3 +117,33 @@ def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
     first = F.min(F.struct((-F.col("calls")).alias("fewer"), "moment"))
     return running.groupBy("day").agg(first.alias("_p")).select(
         "day", (-F.col("_p.fewer")).alias("calls"), F.col("_p.moment").alias("peak_time"))
+
+
+def overlapping_calls(calls: DataFrame) -> DataFrame:
+    """Calls (``call``, from_phone, start_time, end_time) during which their number was in another call: ``phone``,
+    the call with its times, and ``others``, how many calls it overlaps.
+
+    A call overlaps those that started before it ended, less those that had ended when it started. Both numbers
+    are running counts over the moments at which the number's calls start or end, so no pairs of calls are built.
+    The counts run within one day and add what earlier days had, so a busy number is spread over its days. Calls
+    without a time, or that do not end after they start, are left out.
+    """
+    placed = calls.where("start_time < end_time")
+    moments = placed.select("from_phone", F.inline(F.array(
+        F.struct(F.col("start_time").alias("moment"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.col("end_time").alias("moment"), F.lit(0).alias("starts"), F.lit(1).alias("ends")))))
+    moments = (moments.groupBy("from_phone", "moment").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+               .withColumn("day", F.to_date("moment")))
+    earlier = Window.partitionBy("from_phone").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("from_phone", "day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")).select(
+        "from_phone", "day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"earlier_{c}") for c in ("starts", "ends")])
+    in_day = Window.partitionBy("from_phone", "day").orderBy("moment").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = moments.select("from_phone", "day", "moment", (F.sum("starts").over(in_day) - F.col("starts")).alias("started"),
+                             F.sum("ends").over(in_day).alias("ended")).join(days, ["from_phone", "day"]).select(
+        "from_phone", "moment", (F.col("earlier_starts") + F.col("started")).alias("started"), (F.col("earlier_ends") + F.col("ended")).alias("ended"))
+    asked = placed.select("call", "from_phone", "start_time", "end_time", F.inline(F.array(
+        F.struct(F.col("start_time").alias("moment"), F.lit(True).alias("begins")),
+        F.struct(F.col("end_time").alias("moment"), F.lit(False).alias("begins")))))
+    others = F.sum(F.when(F.col("begins"), -F.col("ended")).otherwise(F.col("started"))) - 1
+    return (asked.join(counted, ["from_phone", "moment"]).groupBy(F.col("from_phone").alias("phone"), "call", "start_time", "end_time")
+            .agg(others.alias("others")).where("others > 0"))

@@ -42,6 +42,12 @@ def naive_bayes(features: str = "features", label: str = "label", smoothing: flo
     return NaiveBayes(featuresCol=features, labelCol=label, smoothing=smoothing, modelType="multinomial")
 
 
+def logistic_regression(features: str = "features", label: str = "label", penalty: float = 0.001) -> LogisticRegression:
+    """Minimises the mean log loss plus ``penalty`` / 2 times the squared weights of the standardised features."""
+    return LogisticRegression(featuresCol=features, labelCol=label, regParam=penalty, elasticNetParam=0.0,
+                              standardization=True, maxIter=1000, tol=1e-12)
+
+
 def odds_ratios(rows: DataFrame, names: Sequence[str], features: str = "features", label: str = "label",
                 penalty: float = 0.001) -> DataFrame:
     """How much one standard deviation more of each feature multiplies the odds of label 1, all others held equal.
@@ -51,8 +57,7 @@ def odds_ratios(rows: DataFrame, names: Sequence[str], features: str = "features
     vector's positions. A constant feature has an odds ratio of 1; without rows there is nothing to return.
     """
     spread = rows.agg(Summarizer.std(F.col(features)).alias("std")).first().std
-    fitted = spread is not None and len(spread) and LogisticRegression(
-        featuresCol=features, labelCol=label, regParam=penalty, elasticNetParam=0.0, standardization=True, maxIter=1000, tol=1e-12).fit(rows)
+    fitted = spread is not None and len(spread) and logistic_regression(features, label, penalty).fit(rows)
     ratios = [(n, math.exp(w * s)) for n, w, s in zip(names, fitted.coefficients, spread, strict=True)] if fitted else []
     return rows.sparkSession.createDataFrame(ratios, "feature string, odds_ratio double")
 

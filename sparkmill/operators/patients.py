@@ -8,12 +8,15 @@ gender and weight. Both forms are projections: no shuffle, one pass.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmill.functions.crypto import aes_base64, check_aes_key
 from sparkmill.functions.fields import check_on_error, fail_unless, integer_field, split_fields, strict_integer
+from sparkmill.session import ensure_checkpoint_folder
 
 PATIENT_FIELDS = ("patient_id", "name", "dob", "phone", "email", "ssn", "gender", "disease", "weight")
 PROTECTED = ("name", "dob", "phone", "email", "ssn", "disease")
@@ -75,6 +78,31 @@ def patient_records(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     )
 
 
+def anonymous_release(patients: DataFrame, k: int = 10, widths: Sequence[int] = (5, 10, 20, 40, 80, 160)) -> DataFrame:
+    """Diseases with gender and ranges of birth year and weight that fit at least ``k`` patients.
+
+    Records are grouped by gender and by ranges of the first of ``widths``. Groups of ``k`` distinct patient_id or
+    more are released; the others are grouped anew by the next width, and what is left after the last is withheld.
+    A missing gender, birth date or weight is a value of its own and stays null. What is left after each width is
+    checkpointed, so that the next one reads only that.
+    """
+    ensure_checkpoint_folder(patients.sparkSession)
+    left = patients.select("patient_id", "gender", F.year("birth_date").alias("birth"), "weight", "disease")
+    released = None
+    for width in widths:
+        start = {c: (F.floor(F.col(c) / width) * width).cast("int") for c in ("birth", "weight")}
+        ranged = left.withColumns({f"{c}_from": x for c, x in start.items()})
+        keys = ["gender", "birth_from", "weight_from"]
+        groups = ranged.groupBy(*[F.col(c).alias(f"group_{c}") for c in keys]).agg((F.count_distinct("patient_id") >= k).alias("enough"))
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"group_{c}")) for c in keys])
+        judged = ranged.join(groups, same).checkpoint()
+        some = judged.where("enough").select("gender", "birth_from", (F.col("birth_from") + width - 1).alias("birth_to"),
+                                             "weight_from", (F.col("weight_from") + width - 1).alias("weight_to"), "disease")
+        released = some if released is None else released.unionByName(some)
+        left = judged.where("not enough").select(*left.columns)
+    return released
+
+
 def redact_columns(df: DataFrame, cols: Sequence[str] = PROTECTED, token: str = REDACTED) -> DataFrame:
     """Replace ``cols`` by the constant ``token``, whatever they held."""
     return df.withColumns({c: F.lit(token) for c in cols})

@@ -1,10 +1,10 @@
-"""Profiling tables: counts per class, shares, means, ordered previews and SQL over a named view."""
+"""Profiling tables: counts per class, shares, means, ordered previews and SQL over named tables."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -72,7 +72,21 @@ def project_columns(df: DataFrame, aliases: Mapping[str, str] | None = None, kee
     return out.drop(*drop) if drop else out
 
 
-def sql_view(spark: SparkSession, df: DataFrame, name: str, query: str) -> DataFrame:
-    """Register ``df`` as temporary view ``name`` and run ``query`` over it."""
-    df.createOrReplaceTempView(name)
-    return spark.sql(query)
+def query_records(tables: Mapping[str, DataFrame], statement: str) -> DataFrame:
+    """The answer to any SQL ``statement`` over the ``tables``, each under its name.
+
+    The names exist only while the statement is read; one that the session already uses for a temporary view is an
+    error, and so is a statement with a name that is not known.
+    """
+    if not tables:
+        raise ValueError("give at least one table")
+    named: list[str] = []
+    spark = next(iter(tables.values())).sparkSession
+    try:
+        for name, rows in tables.items():
+            rows.createTempView(name)
+            named.append(name)
+        return spark.sql(statement)
+    finally:
+        for name in named:
+            spark.catalog.dropTempView(name)

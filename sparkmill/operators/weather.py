@@ -86,6 +86,35 @@ def max_temperature(pairs: DataFrame, floor: int | None = 0) -> DataFrame:
     return pairs.groupBy("year").agg(top.cast("int").alias("max_temp"))
 
 
+def daily_extremes(lines: DataFrame) -> DataFrame:
+    """One row per station and day with a line: the highest maximum and the lowest minimum, null where every line
+    has the missing value. A line that cannot be read, its date included, fails the job."""
+    day = F.when(F.col("date").rlike(r"^[0-9]{8}\z"), F.try_to_date("date", "yyyyMMdd"))
+    missing = float(SENTINEL)
+    return (read_fixed_width(lines, FULL_LAYOUT, keep=())
+            .withColumn("day", fail_unless(day.isNotNull(), day, F.concat(F.lit("not a date: "), "date")))
+            .groupBy("station", "day").agg(F.max(F.nullif("max_temp", F.lit(missing))).alias("max_temp"),
+                                           F.min(F.nullif("min_temp", F.lit(missing))).alias("min_temp")))
+
+
+def filled_readings(lines: DataFrame) -> DataFrame:
+    """Each station's daily maximum and minimum, missing ones taken from the straight line between the nearest
+    readings before and after; ``max_filled`` and ``min_filled`` tell which. Where one side has no reading, the
+    value stays null. Days without a line get no row. A window holds no more rows than a station has days."""
+    before = Window.partitionBy("station").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = Window.partitionBy("station").orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    rows = daily_extremes(lines)
+    columns = []
+    for name in ("max_temp", "min_temp"):
+        reading = F.when(F.col(name).isNotNull(), F.struct("day", name))
+        left, right = F.last(reading, ignorenulls=True).over(before), F.first(reading, ignorenulls=True).over(after)
+        share = F.date_diff("day", left["day"]) / F.date_diff(right["day"], left["day"])
+        columns.append(F.coalesce(F.col(name), left[name] + (right[name] - left[name]) * share).alias(f"{name}_now"))
+    filled = [(F.col(name).isNull() & F.col(f"{name}_now").isNotNull()).alias(f"{name[:3]}_filled") for name in ("max_temp", "min_temp")]
+    return rows.select("*", *columns).select("station", F.col("day").alias("date"), F.col("max_temp_now").alias("max_temp"),
+                                             F.col("min_temp_now").alias("min_temp"), *filled)
+
+
 def hot_cold_spells(lines: DataFrame, hot: float = 40.0, cold: float = 10.0) -> DataFrame:
     """Each station's longest runs of consecutive hot days (maximum above ``hot``) and cold days (minimum below
     ``cold``): ``first_day``, ``last_day``, ``days`` and the most ``extreme`` reading.
@@ -94,13 +123,7 @@ def hot_cold_spells(lines: DataFrame, hot: float = 40.0, cold: float = 10.0) ->
     not. A line that cannot be read, its date included, fails the job. Readings are reduced to one row per station
     and day before runs are found, so a window holds no more rows than a station has days.
     """
-    day = F.when(F.col("date").rlike(r"^[0-9]{8}\z"), F.try_to_date("date", "yyyyMMdd"))
-    missing = float(SENTINEL)
-    days = (read_fixed_width(lines, FULL_LAYOUT, keep=())
-            .withColumn("day", fail_unless(day.isNotNull(), day, F.concat(F.lit("not a date: "), "date")))
-            .groupBy("station", "day").agg(F.max(F.nullif("max_temp", F.lit(missing))).alias("max_temp"),
-                                           F.min(F.nullif("min_temp", F.lit(missing))).alias("min_temp")))
-    kinds = days.select("station", "day", F.inline(F.array(
+    kinds = daily_extremes(lines).select("station", "day", F.inline(F.array(
         F.struct(F.lit(HOT).alias("kind"), F.when(F.col("max_temp") > hot, F.col("max_temp")).alias("reading")),
         F.struct(F.lit(COLD).alias("kind"), F.when(F.col("min_temp") < cold, F.col("min_temp")).alias("reading")),
     ))).where("reading is not null")

@@ -52,6 +52,12 @@ def absence_confusion_matrix(spark: SparkSession, folder: str, actual: str = "bo
     return metrics.confusion_matrix(load(spark, folder), actual, predicted)
 
 
+def absence_confusion_grid(spark: SparkSession, folder: str, actual: str = "body_mass_index",
+                           predicted: str = "reason_for_absence", max_classes: int = 1000) -> DataFrame:
+    """The full square confusion matrix, zeros included."""
+    return metrics.confusion_grid(load(spark, folder), actual, predicted, max_classes)
+
+
 def absence_micro_precision_recall(spark: SparkSession, folder: str, actual: str = "body_mass_index",
                                    predicted: str = "reason_for_absence") -> DataFrame:
     return metrics.micro_precision_recall(load(spark, folder), actual, predicted)
@@ -115,3 +121,8 @@ select avg(case when body_mass_index = reason_for_absence then 1.0 else 0.0 end)
        avg(case when body_mass_index = reason_for_absence then 1.0 else 0.0 end) recall,
        avg(case when body_mass_index = reason_for_absence then 1.0 else 0.0 end) accuracy
 from absence_records"""
+ABSENCE_CONFUSION_GRID_SQL = """
+with m as (select body_mass_index actual, reason_for_absence predicted, count(*) n from absence_records group by 1, 2),
+k as (select actual c from m union select predicted from m)
+select a.c actual, p.c predicted, coalesce(m.n, 0) n
+from k a cross join k p left join m on m.actual is not distinct from a.c and m.predicted is not distinct from p.c"""

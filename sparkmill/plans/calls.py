@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkmill.operators import calls as ops
+from sparkmill.operators.profile import query_records
 from sparkmill.sources.lines import read_table
 from sparkmill.sources.sinks import write_key_values
 
@@ -38,6 +40,23 @@ def peak_concurrent_calls(spark: SparkSession, folder: str) -> DataFrame:
     return ops.peak_concurrent_calls(ops.call_records(lines, keep=()))
 
 
+def overlapping_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls placed while the same number was in another call: a copied SIM card, or wrong billing."""
+    lines = read_table(spark, folder, TABLE).select(F.col("value"), F.col("value").alias("call")).distinct()
+    return ops.overlapping_calls(ops.call_records(lines, keep=("call",)))
+
+
+PHONES_IN_BOTH_ROLES = """
+SELECT p.phone, p.placed, r.received
+FROM (SELECT from_phone AS phone, count(*) AS placed FROM calls GROUP BY from_phone) p
+JOIN (SELECT to_phone AS phone, count(*) AS received FROM calls GROUP BY to_phone) r ON p.phone = r.phone"""
+
+
+def records_by_sql(spark: SparkSession, folder: str, statement: str = PHONES_IN_BOTH_ROLES) -> DataFrame:
+    """An analyst's own question about the parsed ``calls``; by default, which numbers both place and receive calls."""
+    return query_records({"calls": call_records(spark, folder)}, statement)
+
+
 def write_heavy_std_callers(spark: SparkSession, folder: str, out: str, min_minutes: int = 60) -> None:
     """Write ``phone<TAB>minutes`` lines ordered by phone; fails when ``out`` already exists."""
     write_key_values(heavy_std_callers(spark, folder, min_minutes), out, "phone", "minutes",
@@ -89,3 +108,15 @@ with c as (
   select i."at", count(*) calls from i join k on k.s <= i."at" and k.e > i."at" group by 1
 )
 select cast("at" as date) as "day", max(calls) calls, arg_min("at", (-calls, "at")) peak_time from n group by 1"""
+
+OVERLAPPING_CALLS_SQL = """
+with c as (
+  select value, any_value(file) file, any_value(line_no) line_no, string_split(value, '|') p from call_lines group by value
+)""" + _TIMES.replace("select file, line_no,", "select value, file, line_no,", 1) + """, k as (
+  select value, from_phone, start_time s, end_time e from m where start_time < end_time
+)
+select a.from_phone phone, a.value "call", a.s start_time, a.e end_time, count(*) others
+from k a join k b on a.from_phone = b.from_phone and a.value <> b.value and a.s < b.e and b.s < a.e
+group by 1, 2, 3, 4"""
+
+RECORDS_BY_SQL_SQL = _CALLS + ", calls as (select * from m)" + PHONES_IN_BOTH_ROLES

@@ -15,6 +15,11 @@ def patient_records(spark: SparkSession, folder: str) -> DataFrame:
     return ops.patient_records(read_table(spark, folder, TABLE))
 
 
+def patient_anonymous_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Diseases for publication, with age and weight so coarse that at least ten patients fit each combination."""
+    return ops.anonymous_release(ops.patient_records(read_table(spark, folder, TABLE).dropDuplicates(["value"])))
+
+
 def redact_patient_records(spark: SparkSession, folder: str) -> DataFrame:
     return ops.redact_patient_records(read_table(spark, folder, TABLE))
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkmill.operators import baskets
 from sparkmill.operators import plays as ops
 from sparkmill.operators import recommendations
 from sparkmill.sources.lines import read_table
@@ -76,6 +77,11 @@ def track_recommendations(spark: SparkSession, folder: str, k: int = 10) -> Data
     return found
 
 
+def tracks_played_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tracks are played by the same listeners, to build playlists."""
+    return baskets.track_rules(load_plays(spark, folder))
+
+
 def write_metric(spark: SparkSession, folder: str, metric: str, out: str) -> None:
     """Write one metric as ``track_id<TAB>value`` lines in numeric track order, replacing ``out``."""
     df = track_stats(spark, folder, [metric])

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Imputer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.operators import features as fx
-from sparkmill.operators import models
+from sparkmill.operators import metrics, models
 from sparkmill.operators import profile
 from sparkmill.sources.lines import read_table
 from sparkmill.streaming.scoring import run_scoring
@@ -142,6 +143,20 @@ def stroke_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return models.prediction_counts(score_unlabelled(df, fit_stroke_tree(df)))
 
 
+def stroke_screening_gains(spark: SparkSession, folder: str, seed: int = 1, train_percent: int = 80) -> DataFrame:
+    """How many strokes are found among the patients at highest risk, for each percentage of patients examined.
+
+    A logistic regression learned on the training side alone orders the patients of the test side.
+    """
+    lab = fx.fill_constant(labelled(load(spark, folder)), ["smoking_status"], NO_INFO).withColumn("label", F.col("stroke").cast("double"))
+    indexer = fx.string_indexer(CATEGORIES).fit(lab)
+    train, test = fx.keyed_split(lab, ["id"], seed, train_percent)
+    model = models.fit_pipeline(train, [Imputer(strategy="mean", inputCols=["bmi"], outputCols=["bmi_filled"]), indexer,
+                                        fx.one_hot_encoder(CATEGORIES), fx.assembler(FEATURES), models.logistic_regression()])
+    risk = vector_to_array(F.col("probability"))[1]
+    return metrics.screening_gains(model.transform(test).select("id", "stroke", risk.alias("risk"))).withColumnRenamed("found", "strokes_found")
+
+
 def store_stroke_model(spark: SparkSession, folder: str, path: str) -> None:
     """Fit the stroke tree with its imputation and encoding, and store all of it in the new folder ``path``."""
     fit_stroke_tree(load(spark, folder)).model.save(path)

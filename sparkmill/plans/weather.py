@@ -37,6 +37,11 @@ def hot_cold_spells(spark: SparkSession, folder: str) -> DataFrame:
     return ops.hot_cold_spells(read_table(spark, folder, TABLE))
 
 
+def weather_filled_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's daily temperatures, with gaps filled from the readings before and after."""
+    return ops.filled_readings(read_table(spark, folder, TABLE))
+
+
 def write_hot_cold_days(spark: SparkSession, folder: str, out: str) -> None:
     """Write ``kind date<TAB>temperature`` lines ordered by the key text, replacing ``out``."""
     df = hot_cold_days(spark, folder)
@@ -92,3 +97,22 @@ with r as (
 select station, kind, min("day") first_day, max("day") last_day, count(*)::int as "days",
        case when kind = 'Hot Day' then max(reading) else min(reading) end extreme
 from n group by station, kind, spell"""
+
+WEATHER_FILLED_READINGS_SQL = """
+with r as (
+  select trim(substr(value, 1, 5)) station, strptime(substr(value, 7, 8), '%Y%m%d')::date as "day",
+         max(nullif(trim(substr(value, 39, 7))::double, -9999.0)) hi,
+         min(nullif(trim(substr(value, 47, 7))::double, -9999.0)) lo
+  from weather_lines group by 1, 2
+), h as (select station, "day", hi from r where hi is not null), l as (select station, "day", lo from r where lo is not null), f as (
+  select r.station, r."day", r.hi, r.lo,
+         h1.hi + (h2.hi - h1.hi) * (r."day" - h1."day") / nullif(h2."day" - h1."day", 0) hi_line,
+         l1.lo + (l2.lo - l1.lo) * (r."day" - l1."day") / nullif(l2."day" - l1."day", 0) lo_line
+  from r asof left join h h1 on r.station = h1.station and r."day" >= h1."day"
+         asof left join h h2 on r.station = h2.station and r."day" <= h2."day"
+         asof left join l l1 on r.station = l1.station and r."day" >= l1."day"
+         asof left join l l2 on r.station = l2.station and r."day" <= l2."day"
+)
+select station, "day" as date, coalesce(hi, hi_line) max_temp, coalesce(lo, lo_line) min_temp,
+       hi is null and hi_line is not null max_filled, lo is null and lo_line is not null min_filled
+from f"""

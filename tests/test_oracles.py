@@ -25,6 +25,9 @@ CASES = [
     (calls.heavy_std_callers, calls.HEAVY_STD_CALLERS_SQL, ["call_lines"]),
     (calls.call_minutes_by_arrival_day, calls.CALL_MINUTES_BY_ARRIVAL_DAY_SQL, ["call_lines"]),
     (calls.peak_concurrent_calls, calls.PEAK_CONCURRENT_CALLS_SQL, ["call_lines"]),
+    (calls.overlapping_calls, calls.OVERLAPPING_CALLS_SQL, ["call_lines"]),
+    (calls.records_by_sql, calls.RECORDS_BY_SQL_SQL, ["call_lines"]),
+    (weather.weather_filled_readings, weather.WEATHER_FILLED_READINGS_SQL, ["weather_lines"]),
     (weather.hot_cold_spells, weather.HOT_COLD_SPELLS_SQL, ["weather_lines"]),
     (weather.weather_records, weather.WEATHER_RECORDS_SQL, ["weather_lines"]),
     (weather.hot_cold_days, weather.HOT_COLD_DAYS_SQL, ["weather_lines"]),
@@ -71,6 +74,7 @@ RECORD_CASES = [
     (zoo.zoo_vector_index, zoo.ZOO_VECTOR_INDEX_SQL, ["zoo_animals"]),
     (stroke.stroke_train_test_split, stroke.STROKE_TRAIN_TEST_SPLIT_SQL, ["stroke_patients"]),
     (absence.absence_aliases, absence.ABSENCE_ALIASES_SQL, ["absence_records"]),
+    (absence.absence_confusion_grid, absence.ABSENCE_CONFUSION_GRID_SQL, ["absence_records"]),
     (absence.absence_confusion_matrix, absence.ABSENCE_CONFUSION_MATRIX_SQL, ["absence_records"]),
     (absence.absence_micro_precision_recall, absence.ABSENCE_MICRO_PRECISION_RECALL_SQL, ["absence_records"]),
 ]
