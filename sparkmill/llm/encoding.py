@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from sparkmill.llm.words import Texts
 
-MOST_WORDS = 1_500_000
+MOST_WORDS = 3_000_000
+SIGNS = "".join(chr(b) for b in range(33, 127) if not chr(b).isalnum())
 
 
 class Encoder:
@@ -27,7 +30,9 @@ class Encoder:
         self.spaced = self.one(" a") != self.one("a")
         self.lower = self.one("A") == self.one("a")
         size = self.tokenizer.get_vocab_size()
-        self.leads = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
+        self.leads = np.array([t.startswith("Ġ") for t in tokens])
+        self.closes = np.array([t.endswith("</w>") for t in tokens])
         self.clear()
 
     def one(self, text: str) -> list[int]:
@@ -73,29 +78,53 @@ class Encoder:
     def learn(self, texts: Texts, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, place: np.ndarray) -> None:
         data = texts.bytes.tobytes()
         strings = [data[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        usual = np.array([self.spaced and x[0] == " " and len(x) > 1 and not x[1].isspace() for x in strings])
+        parts = np.array([self.parts(x) for x in strings])
         begins, counts = np.zeros(len(words), dtype=np.int64), np.zeros(len(words), dtype=np.int64)
-        for chosen, together in ((np.flatnonzero(usual), True), (np.flatnonzero(~usual), False)):
+        pools, known = [self.pool], len(self.pool)
+        for chosen in (np.flatnonzero(parts), np.flatnonzero(parts == 0)):
             for k in range(0, len(chosen), 1000):
                 some = chosen[k:k + 1000]
-                ids, sizes = self.encode_words([strings[i] for i in some], together)
-                begins[some], counts[some] = len(self.pool) + np.cumsum(sizes) - sizes, sizes
-                self.pool = np.concatenate([self.pool, ids])
+                ids, sizes = self.encode_words([strings[i] for i in some], parts[some])
+                begins[some], counts[some] = known + np.cumsum(sizes) - sizes, sizes
+                pools.append(ids)
+                known += len(ids)
+        self.pool = np.concatenate(pools)
         self.known = np.insert(self.known, place, words)
         self.begins, self.counts = np.insert(self.begins, place, begins), np.insert(self.counts, place, counts)
 
-    def encode_words(self, strings: list[str], together: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in a row and how many each has. Words that each begin with their only space
-        can be encoded ``together``: each then begins at a token that has a space."""
-        if together:
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(strings)], add_special_tokens=False)[0].ids, np.uint32)
-            leads = np.flatnonzero(self.leads[ids])
-            if len(leads) == len(strings):
-                return ids, np.diff(np.append(leads, len(ids)))
+    def parts(self, word: str) -> int:
+        """How many tokens at least mark a bound of this word when it is encoded together with others; 0 if it has
+        to be encoded alone. Where spaces count, a word begins with a token that has its only space. Else letters
+        end with a closing token, and so do the signs after them."""
+        if self.spaced:
+            return int(word[0] == " " and len(word) > 1 and not word[1].isspace())
+        letters = word.rstrip(SIGNS)
+        return 1 + (len(letters) < len(word)) if letters.isalpha() else 0
+
+    def encode_words(self, strings: list[str], parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row and how many each has. Encoding words together is faster; it is right if
+        there are no more bounds than ``parts`` tells, since no word can have fewer."""
+        if parts.all():
+            text = "".join(strings) if self.spaced else " ".join(strings)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            bounds = np.flatnonzero(self.leads[ids] if self.spaced else self.closes[ids])
+            if len(bounds) == parts.sum():
+                ends = np.append(bounds[1:], len(ids)) if self.spaced else bounds[np.cumsum(parts) - 1] + 1
+                return ids, np.diff(ends, prepend=0)
         found = [x.ids for x in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         return np.array([i for x in found for i in x], dtype=np.uint32), np.array([len(x) for x in found], dtype=np.int64)
 
 
+@lru_cache(maxsize=1)
+def encoder_of_stage(path: str, stage: int) -> Encoder:
+    return Encoder(path)
+
+
+def encoder(path: str) -> Encoder:
+    """The encoder of this worker process, which keeps the words it knows from task to task of one stage."""
+    return encoder_of_stage(path, TaskContext.get().stageId())
+
+
 def with_end(ids: np.ndarray, begins: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Append ``end_id`` to the ids of each text."""
     return (np.insert(ids, begins[1:], end_id).astype("<u4"), begins + np.arange(len(begins)))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmill.llm.encoding import Encoder, with_end
+from sparkmill.llm.encoding import encoder, with_end
 from sparkmill.llm.tables import Scratch, read_rows
 from sparkmill.llm.words import slices
 
@@ -83,10 +83,9 @@ def pack_lot(number: int, lot: pa.Table, capacity: int) -> pa.Table:
 
 def pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
     """(doc_id, text) -> whole windows from the beginning of each document, the rest in quarters of a window."""
-    encoder = Encoder(tokenizer)
     for batch in batches:
         for part, texts in slices(batch, "text"):
-            ids, begins = with_end(*encoder.encode(texts), end_id)
+            ids, begins = with_end(*encoder(tokenizer).encode(texts), end_id)
             rows = []
             for i, (begin, end) in enumerate(zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True)):
                 whole = end - (end - begin) % capacity

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmill.llm.encoding import Encoder, with_end
+from sparkmill.llm.encoding import encoder, with_end
 from sparkmill.llm.tables import read_rows, shared_folder
 from sparkmill.llm.words import slices
 
@@ -47,12 +47,12 @@ def from_planes(ends: list[int], planes: bytes, first: int = 0, last: int | None
 
 
 def encode_chunks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, part_id, before = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+    part_id, before = TaskContext.get().partitionId(), 0
     schema = pa.schema([("part", pa.int32()), ("before", pa.int64()), *((c, pa.list_(pa.int64())) for c in (
         "doc_ids", "counts", "ends")), ("planes", pa.binary())])
     for batch in batches:
         for part, texts in slices(batch, "text"):
-            ids, begins = with_end(*encoder.encode(texts), end_id)
+            ids, begins = with_end(*encoder(tokenizer).encode(texts), end_id)
             ends, planes = to_planes(ids)
             row = [part_id, before, part["doc_id"].to_pylist(), np.diff(begins), ends, planes]
             before += len(ids)
