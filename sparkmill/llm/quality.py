@@ -66,22 +66,33 @@ def labelled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                              ["doc_id", "label", "terms"])
 
 
+def latent_space(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
+    """All labelled documents' terms -> one row with the arrays of ``Voters`` as bytes; none without documents."""
+    rows = pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("label", pa.float64()), ("terms", pa.binary())])).sort_by("doc_id")
+    if rows.num_rows:
+        terms = np.stack([np.frombuffer(x, dtype=np.float32) for x in rows["terms"].to_pylist()])
+        weights = (np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))) + 0.1).astype(np.float32)
+        terms = unit(terms * weights)
+        axes = np.linalg.eigh(terms.T @ terms)[1][:, -dimensions:]
+        found = [weights, np.ascontiguousarray(axes), unit(terms @ axes), rows["label"].to_numpy()]
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in found], ["weights", "axes", "vectors", "labels"])
+
+
 def fit_voters(docs: DataFrame, labels: DataFrame, most: int = 4000, dimensions: int = 32) -> Voters | None:
     """Learn from at most ``most`` labelled documents, chosen by a hash of doc_id, whatever the corpus holds.
 
-    ``labels`` has doc_id and label (0 or 1). Returns None when no document has a label.
+    ``labels`` has doc_id and label (0 or 1). Returns None when no document has a label. One task fits the latent
+    space, since what it reads is bounded by ``most``; the driver gets its small result only.
     """
     chosen = (labels.select(F.col("doc_id").cast("long"), F.col("label").cast("double")).dropna()
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     rows = (docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
-            .mapInArrow(labelled_terms, "doc_id long, label double, terms binary").toArrow().sort_by("doc_id"))
-    if not rows.num_rows:
+            .mapInArrow(labelled_terms, "doc_id long, label double, terms binary"))
+    fitted = rows.repartition(1).mapInArrow(partial(latent_space, dimensions=dimensions), "weights binary, axes binary, vectors binary, labels binary").first()
+    if fitted is None:
         return None
-    terms = np.stack([np.frombuffer(x, dtype=np.float32) for x in rows["terms"].to_pylist()])
-    weights = (np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))) + 0.1).astype(np.float32)
-    terms = unit(terms * weights)
-    axes = np.linalg.eigh(terms.T @ terms)[1][:, -dimensions:]
-    return Voters(weights, axes, unit(terms @ axes), rows["label"].to_numpy())
+    weights, axes, vectors = (np.frombuffer(x, dtype=np.float32) for x in fitted[:3])
+    return Voters(weights, axes.reshape(len(weights), -1), vectors.reshape(-1, len(axes) // len(weights)), np.frombuffer(fitted[3], dtype=np.float64))
 
 
 def vote(batches: Iterator[pa.RecordBatch], shared: Broadcast, neighbours: int, steepness: int,
