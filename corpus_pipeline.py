@@ -21,8 +21,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_new_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages that an earlier document holds, and documents that hold nothing else."""
-    return lines.documents_with_new_text(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    """Remove lines and passages inside lines that an earlier document holds, and documents that hold nothing else."""
+    return lines.documents_with_new_text(docs, inside=True).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Removal of passages that stand elsewhere already, in whole lines or in the middle of them."""
+"""Removal of lines that stand elsewhere already, three or more in a row, and on request of passages inside lines."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmill.llm.tables import Scratch, free_name, read_rows
@@ -54,15 +54,14 @@ def line_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return bounds, np.flatnonzero(owner[:-WINDOW + 1] == owner[WINDOW - 1:])
 
 
-def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, version, text) -> a row per marked run and per three lines too short to hold one for certain: their
-    hash, the id, and version + twice the first word's number, plus one for lines."""
+def windows(batches: Iterator[pa.RecordBatch], inside: bool) -> Iterator[pa.RecordBatch]:
+    """(id, version, text) -> a row per three lines and, with ``inside``, per marked run: their hash, the id, and
+    version + twice the first word's number, plus one for lines."""
     for batch in batches:
         for part, texts in slices(batch, "text"):
             hashes = texts.word_hashes(lower=False)
-            runs, codes = marked_runs(texts, hashes)
+            runs, codes = marked_runs(texts, hashes) if inside else (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64))
             bounds, first = line_windows(texts)
-            first = first[bounds[first + WINDOW] - bounds[first] < LEAST]
             each, joined = range_hashes(hashes, bounds[:-1], bounds[1:]), np.zeros(len(first), dtype=np.uint64)
             for k in range(WINDOW):
                 joined = mix(joined + each[first + k])
@@ -144,29 +143,27 @@ def cut(batches: Iterator[pa.RecordBatch], text: str, repeated: str) -> Iterator
             yield pa.RecordBatch.from_pydict(columns)
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Remove from the documents (doc_id, text, any others) every passage that an earlier one holds already.
+def later_windows(lines: DataFrame) -> DataFrame:
+    """The windows that repeat another, with the ``first`` of their kind: the one of the smallest id, then line.
 
-    A passage counts as repeated when three consecutive lines of it are the same (lines without words do not
-    count), or LEAST words in a row, wherever its lines break; of shorter ones within lines, those that hold a
-    marked run. Of equal passages, the one in the smallest doc_id (then nearest the beginning) stays; the others
-    are merged and removed, up to the word where they part from the one that stays. A text that repeats others
-    from end to end becomes empty. Null and empty texts come back as they are, and so do all other columns. Rows
-    that repeat both doc_id and text stay as one document does; null doc_ids come first.
+    Windows with more than a thousandth of all rows are at most a thousand; they are joined without a shuffle, so
+    that no task gets all rows of a frequent one.
     """
-    scratch = Scratch(docs.sparkSession, "lines")
-    version = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).cast("long") * F.lit(1 << 31)
-    known = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    texts = docs.select(known.alias("id"), version.alias("version"), "text")
-    lines = scratch.write("windows", texts.mapInArrow(windows, "code long, id long, line long"))
-    first = (lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("code", "first"))
-    split = [F.expr("line - line % 2147483648").alias("version"), F.expr("cast(line % 2147483648 as int)").alias("line")]
-    later = scratch.write("later", lines.join(first, "code").where("struct(id, line) <> first").select(
-        "code", "id", *split, F.col("first.id").alias("first_id"),
-        F.expr("first.line - first.line % 2147483648").alias("first_version"),
-        F.expr("cast(first.line % 2147483648 as int)").alias("first_line")))
-    scratch.drop("windows")
+    first = lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    frequent = F.col("n") * 1000 > lines.count()
+    often = F.broadcast(first.where(frequent).select("code", "first"))
+    others = lines.join(F.broadcast(often.select("code")), "code", "left_anti").join(first.where(~frequent).select("code", "first"), "code")
+    return lines.join(often, "code").unionByName(others).where("struct(id, line) <> first")
+
+
+def own_first() -> Column:
+    """The line of the window that stays if it is in the same text, else -1."""
+    same = (F.col("id") == F.col("first_id")) & (F.col("version") == F.col("first_version"))
+    return F.when(same, F.col("first_line")).otherwise(-1).alias("own")
+
+
+def with_surroundings(texts: DataFrame, later: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give the first and last marked runs of each repeated passage the words around the run that stays."""
     order = Window.partitionBy("id", "version", F.col("line") % 2).orderBy("line")
     apart = [F.coalesce(F.abs(F.col("line") - f("line").over(order)) > 2 * RUN, F.lit(True)) for f in (F.lag, F.lead)]
     later = scratch.write("repeated", later.withColumn("outer", (F.col("line") % 2 == 0) & (apart[0] | apart[1])))
@@ -176,11 +173,40 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         F.collect_list(F.struct("code", F.expr("x.first_line div 2").alias("at"))).alias("asked")))
     context = scratch.write("context", texts.join(asked, ["id", "version"]).select("text", "asked").mapInArrow(
         surroundings, "code long, before binary, after binary").dropDuplicates(["code"]))
-    own = F.when((F.col("id") == F.col("first_id")) & (F.col("version") == F.col("first_version")), F.col("first_line")).otherwise(-1)
-    later = later.select("id", "version", "line", own.alias("own"), F.when(F.col("outer"), F.col("code")).alias("code"))
-    passage = F.struct("line", "own", "before", "after")
+    later = later.select("id", "version", "line", own_first(), F.when(F.col("outer"), F.col("code")).alias("code"))
     inner = later.where("code is null").withColumns({c: F.lit(None).cast("binary") for c in ("before", "after")})
-    later = later.join(context, "code").unionByName(inner).groupBy("id", "version").agg(F.collect_list(passage).alias("repeated"))
+    return later.join(context, "code").unionByName(inner)
+
+
+def remove_repeated_lines(docs: DataFrame, inside: bool = False) -> DataFrame:
+    """Remove from the documents (doc_id, text, any others) all lines that an earlier one holds already, as part
+    of three consecutive lines or more. Lines without words do not count.
+
+    With ``inside``, a passage also counts as repeated when LEAST words in a row are the same, wherever its lines
+    break; of shorter ones within lines, those that hold a marked run. Such a passage goes up to the word where it
+    parts from the one that stays.
+
+    Of equal windows, the one in the smallest doc_id (then nearest the beginning) stays; the others are merged and
+    removed. A text that repeats others from end to end becomes empty. Null and empty texts come back as they are,
+    and so do all other columns. Rows that repeat both doc_id and text stay as one document does; null doc_ids
+    come first.
+    """
+    scratch = Scratch(docs.sparkSession, "lines")
+    version = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).cast("long") * F.lit(1 << 31)
+    known = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    texts = docs.select(known.alias("id"), version.alias("version"), "text")
+    lines = scratch.write("windows", texts.mapInArrow(partial(windows, inside=inside), "code long, id long, line long"))
+    split = [F.expr("line - line % 2147483648").alias("version"), F.expr("cast(line % 2147483648 as int)").alias("line")]
+    later = scratch.write("later", later_windows(lines).select(
+        "code", "id", *split, F.col("first.id").alias("first_id"),
+        F.expr("first.line - first.line % 2147483648").alias("first_version"),
+        F.expr("cast(first.line % 2147483648 as int)").alias("first_line")))
+    scratch.drop("windows")
+    if inside:
+        later = with_surroundings(texts, later, scratch)
+    else:
+        later = later.select("id", "version", "line", own_first(), *[F.lit(None).cast("binary").alias(c) for c in ("before", "after")])
+    later = later.groupBy("id", "version").agg(F.collect_list(F.struct("line", "own", "before", "after")).alias("repeated"))
     id_, version_, repeated = (free_name(docs, c) for c in ("id_of_row", "version_of_row", "repeated_lines"))
     later = later.toDF(id_, version_, repeated)
     rows = docs.withColumns({id_: known, version_: version}).join(later, [id_, version_], "left").drop(id_, version_)
@@ -189,10 +215,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(partial(cut, text="text", repeated=repeated), docs.schema)
 
 
-def documents_with_new_text(docs: DataFrame) -> DataFrame:
+def documents_with_new_text(docs: DataFrame, inside: bool = False) -> DataFrame:
     """``remove_repeated_lines``, without the documents that had words and have none left."""
     blank = free_name(docs, "was_blank")
-    rows = remove_repeated_lines(docs.withColumn(blank, ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")))
+    rows = remove_repeated_lines(docs.withColumn(blank, ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")), inside)
     return rows.where(F.col(blank) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop(blank)
 
 
