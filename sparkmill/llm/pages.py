@@ -24,7 +24,7 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACES = re.compile(r"\s+")
 
-RAW = {"script", "style", "template", "noscript", "iframe", "svg", "math", "title", "textarea", "object", "canvas"}
+RAW = {"script", "style", "template", "noscript", "iframe", "svg", "title", "textarea", "object", "canvas"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
@@ -38,9 +38,12 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "widget"}
 #: Of these, the words for what readers wrote, which can be longer than the article.
 REPLY_WORDS = {"comment", "comments", "disqus", "reply", "replies"}
+#: Words for parts of an article: a header named so is a heading of its text.
+PART_WORDS = {"article", "chapter", "content", "entry", "post", "section", "story"}
 #: Elements that such words never set aside: there they tell what the page has or is about.
 FRAME = {"html", "body", "main", "article"}
 TOP = "/"
+LEAST_PAGES = 3
 
 
 class Element:
@@ -49,8 +52,10 @@ class Element:
     def __init__(self, parent: Element | None, tag: str, names: list[str]):
         name = ".".join([tag, *sorted(x for x in names if x and not any(c.isdigit() for c in x))])
         self.parent, self.path = parent, f"{parent.path}{name}/" if parent else TOP
-        self.beside = parent is not None and (parent.beside or tag in ASIDE)
-        self.named = tag not in FRAME and not ASIDE_WORDS.isdisjoint(names)
+        self.inside = parent is not None and (parent.inside or tag in ("article", "main"))
+        self.beside = parent is not None and (parent.beside or tag in ASIDE and not (tag == "header" and self.inside))
+        heading = self.inside or not PART_WORDS.isdisjoint(names)
+        self.named = tag not in FRAME and not (ASIDE_WORDS - {"header"} if heading else ASIDE_WORDS).isdisjoint(names)
         self.reply = not REPLY_WORDS.isdisjoint(names)
         self.size, self.headed = 0, False
 
@@ -170,8 +175,37 @@ def templates(pages: DataFrame) -> DataFrame:
     return rows.where("frame").select("host", F.coalesce(best["path"], F.lit(TOP)).alias("slot"))
 
 
-def article(page: str, slot: str) -> str:
-    """The blocks of a page under ``slot``, each trimmed and with single spaces, a line each."""
+def page_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(host, html) -> a row per page and text block: a hash of the page, of the block, and the block's length."""
+    for batch in batches:
+        rows = []
+        for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
+            code = xxhash.xxh64_intdigest(page or "") >> 1
+            rows += [(host, code, block_code(b), len(b)) for b in {*article(page or "", TOP)}]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (
+            pa.string(), pa.int64(), pa.int64(), pa.int64()), strict=True)], ["host", "page", "block", "size"])
+
+
+def block_code(block: str) -> int:
+    return xxhash.xxh64_intdigest(block) >> 1
+
+
+def fixed_blocks(pages: DataFrame) -> DataFrame:
+    """host -> the text blocks that stand on every one of its pages, and so belong to its template.
+
+    Pages with the same html count once, and a host needs LEAST_PAGES different ones. Where such blocks are most of
+    the text, the pages are versions of one article, and none is returned. No list is longer than a page.
+    """
+    blocks = pages.select("host", "html").mapInArrow(page_blocks, "host string, page long, block long, size long").distinct()
+    hosts = blocks.groupBy("host").agg(F.count_distinct("page").alias("pages"), F.sum("size").alias("text"))
+    found = blocks.groupBy("host", "block").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    fixed = found.join(hosts, "host").where((F.col("pages") >= LEAST_PAGES) & (F.col("n") == F.col("pages")))
+    return fixed.groupBy("host").agg(F.collect_list("block").alias("fixed"), F.sum("size").alias("same"), F.first("text").alias("text")).where(
+        "2 * same < text").select("host", "fixed")
+
+
+def article(page: str, slot: str) -> list[str]:
+    """The blocks of a page under ``slot``, each trimmed and with single spaces."""
     blocks: list[list[str]] = []
     for path, beside, text, fresh in walk(page):
         if text and not beside and path.startswith(slot):
@@ -180,15 +214,16 @@ def article(page: str, slot: str) -> str:
             blocks[-1].append(text)
         elif blocks and blocks[-1] and (beside or not path.startswith(slot) or fresh):
             blocks.append([])
-    return "\n".join(x for x in (SPACES.sub(" ", "".join(b)).strip() for b in blocks) if x)
+    return [x for x in (SPACES.sub(" ", "".join(b)).strip() for b in blocks) if x]
 
 
 def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for page, slot in zip(batch["html"].to_pylist(), batch["slot"].to_pylist(), strict=True):
-            page = page or ""
-            texts.append(article(page, slot or TOP) or article(page, TOP))
+        for page, slot, fixed in zip(*(batch[c].to_pylist() for c in ("html", "slot", "fixed")), strict=True):
+            page, fixed = page or "", set(fixed or [])
+            found = article(page, slot or TOP) or article(page, TOP)
+            texts.append("\n".join(b for b in found if not fixed or block_code(b) not in fixed))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -196,13 +231,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     """Extract the article of every page (page_id, url, html) as ``text``, from the whole html.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, comments and markup go, and what
-    stands outside the ``article`` or ``main`` of a host that has one; nothing else is dropped. Null html gives an empty text. A page that lacks its host's slot gives all its text outside
+    stands outside the ``article`` or ``main`` of a host that has one, and text that is the same on every page of a
+    host (``fixed_blocks``); nothing else is dropped. Null html gives an empty text. A page that lacks its host's slot gives all its text outside
     those parts. Pages without a url form one host; rows that repeat a page are read each.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    slots = Scratch(pages.sparkSession, "pages").write("templates", templates(rows))
-    return rows.join(slots, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(
+    slots = Scratch(pages.sparkSession, "pages").write("templates", templates(rows).join(fixed_blocks(rows), "host", "left"))
+    return rows.join(slots, "host", "left").select("page_id", "url", "html", "slot", "fixed").mapInArrow(
         fill, "page_id long, url string, text string")
 
 
