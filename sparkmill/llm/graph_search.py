@@ -160,23 +160,33 @@ def visit(batches: Iterator[pa.RecordBatch], width: int, beam: int) -> Iterator[
                                          ["query_id", "code", "found", "scores", "been", "open"])
 
 
+def entries(graph: DataFrame, count: int) -> DataFrame:
+    """For each length of vectors, ``count`` nodes from which every query of that length also starts: a group of
+    nodes that lie close together may have no link to the rest of the graph."""
+    place = F.row_number().over(Window.partitionBy("size").orderBy(F.xxhash64("id"), "id"))
+    sized = graph.select("id", F.octet_length("code").alias("size")).withColumn("place", place)
+    return sized.where(F.col("place") <= count).groupBy("size").agg(F.collect_list("id").alias("entries"))
+
+
 def near_neighbours(embeddings: DataFrame, queries: str, k: int = 20, width: int = 48, beam: int = 192) -> DataFrame:
     """About the ``k`` largest inner products for each row that the condition ``queries`` picks.
 
-    Every vector is indexed. A query starts from its own node and, in each round, goes on to the neighbours of
-    the ``width`` best nodes that it has reached but not been at, until it has been at all of its best ``beam``. These are then measured in double
-    precision on the original vectors: rows of query_id, rank (from 1), vec_id and score, ties to the smaller
+    Every vector is indexed. A query starts from its own node and from a few that all share, more than ``k``, so it
+    finds ``k`` vectors if there are as many. In each round it goes on to the neighbours of the ``width`` best nodes
+    that it has reached but not been at, until it has been at all of its best ``beam``. These are then measured in
+    double precision on the original vectors: rows of query_id, rank (from 1), vec_id and score, ties to the smaller
     vec_id. A query's own vec_id is no candidate. Rows without a vec_id, null or zero vectors and those with a
     null or non-finite component take no part; vectors of different lengths are not compared.
     """
     scratch = Scratch(embeddings.sparkSession, "graph-search")
     vectors = usable(embeddings, zero=False).dropDuplicates(["vec_id"])
     graph = neighbour_graph(vectors, scratch)
-    state = graph.where(F.expr(queries.replace("vec_id", "id"))).select(
+    asked = graph.where(F.expr(queries.replace("vec_id", "id"))).withColumn("size", F.octet_length("code")).join(entries(graph, k + 4), "size")
+    state = asked.select(
         F.col("id").alias("query_id"), "code", F.array().cast("array<long>").alias("found"), F.array().cast("array<float>").alias(
-            "scores"), F.array().cast("array<long>").alias("been"), F.concat(F.array("id"), F.slice("near", 1, width)).alias("open"))
+            "scores"), F.array().cast("array<long>").alias("been"), F.array_distinct(F.concat(F.array("id"), F.slice("near", 1, width), "entries")).alias("open"))
     for step in itertools.count():
-        reached = (state.select("query_id", F.explode("open").alias("id")).join(graph.select("id", "near"), "id")
+        reached = (state.select("query_id", F.explode("open").alias("id")).join(graph.select("id", F.concat(F.array("id"), "near").alias("near")), "id")
                    .groupBy("query_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("nodes"))
                    .join(state.select("query_id", "found"), "query_id")
                    .select("query_id", F.explode(F.array_except("nodes", "found")).alias("node")).where("node <> query_id"))

@@ -89,6 +89,20 @@ def test_titles_and_leads_beside_the_longest_block_stay(spark):
                       f"<div class=lead>Title</div><div class=body><p>{long}</p></div>") == [f"Title\n{long}"] * 2
 
 
+def test_text_on_every_page_of_a_host_goes(spark):
+    rows = [(i, "http://one.example/", f"<div class=x1>Home About Contact Imprint</div><div><p>{prose(i, 40)}</p></div><div>(c) One</div>") for i in range(6)]
+    rows += [(10 + i, "http://copies.example/", f"<p>{prose(99, 40)}</p><p>version {i}</p>") for i in range(5)]
+    found = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: prose(i, 40) for i in range(6)} | {10 + i: f"{prose(99, 40)}\nversion {i}" for i in range(5)}
+
+
+def test_headings_and_formulas_of_an_article_stay(spark):
+    text = "<p>one two three four five six seven</p>"
+    assert page_texts(spark, f"<header>Site</header><article><header><h1>Title</h1></header>{text}</article>",
+                      f"<div class=site-header>Site</div><div class=post><div class='section-header'>Title</div>{text}</div>",
+                      f"<div><math><mi>Title</mi></math>{text}</div>") == ["Title\none two three four five six seven"] * 3
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     draw = np.random.default_rng(2)
@@ -121,6 +135,17 @@ def test_graph_search_finds_most_neighbours(vectors):
     assert graph_search.near_neighbours(table.limit(0), "true").count() == 0
 
 
+def test_small_groups_and_tables_get_all_their_neighbours(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, ((1 if i < 12 else -1) * (1 + 0.01 * draw.normal(size=16))).tolist()) for i in range(1000)]
+    rows += [(2000 + i, [1.0, float(i)]) for i in range(7)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found: dict[int, int] = {}
+    for r in graph_search.near_neighbours(table, "vec_id % 20 = 0").collect():
+        found[r.query_id] = found.get(r.query_id, 0) + 1
+    assert found == {i: 20 for i in range(0, 1000, 20)} | {2000: 6}
+
+
 def test_one_long_vector_leaves_the_others_their_neighbours(spark):
     rows = np.random.default_rng(4).normal(size=(1500, 64))
     rows /= np.linalg.norm(rows, axis=1)[:, None]
