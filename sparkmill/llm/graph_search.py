@@ -14,75 +14,85 @@ from pyspark.sql import functions as F
 
 from sparkmill.llm.tables import Scratch, read_rows
 from sparkmill.llm.vectors import matrix, usable
-from sparkmill.llm.words import mix
 
-MEETING = 192
+#: At most so many vectors compare themselves with each other at once.
+MEETING = 1024
 SPREAD = 127
+#: Vectors of one length whose surroundings are the cells where neighbours first meet.
+PIVOTS = 256
 #: The graph is done when a round replaces less than this share of all neighbours.
-FEW = 0.001
+FEW = 0.05
 
 
-def encode(batches: Iterator[pa.RecordBatch], largest: float, tables: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """Vectors -> a byte per component with a scale for each vector, and the cells of random projections they lie in.
+def lifted(column: pa.Array, largest: float) -> np.ndarray:
+    """Vectors of one length with one more component that lifts them all to the length of the largest, so that near
+    means large inner product. It is kept as its distance from that length, which stays exact for short vectors."""
+    rows = matrix(column) / largest
+    squares = (rows ** 2).sum(axis=1)
+    return np.column_stack([rows, squares / (1 + np.sqrt(np.maximum(0, 1 - squares)))])
 
-    One more component lifts all vectors to the length of the largest, so that near means large inner product. It
-    is kept as its distance from that length, which stays exact for vectors much shorter than the largest.
-    """
+
+def encode(batches: Iterator[pa.RecordBatch], largest: float, pivots: dict[int, np.ndarray], cells: int) -> Iterator[pa.RecordBatch]:
+    """Vectors -> a byte per component with a scale for each vector, and the ``cells`` nearest pivots, each with the
+    nearest other one."""
     for batch in batches:
         sizes = pc.list_value_length(batch["embedding"]).to_numpy()
         for size in np.unique(sizes):
             part = batch.filter(pa.array(sizes == size))
-            rows = matrix(part["embedding"]) / largest
-            squares = (rows ** 2).sum(axis=1)
-            lift = squares / (1 + np.sqrt(np.maximum(0, 1 - squares)))
-            planes = np.random.default_rng(int(size)).normal(size=(size + 1, tables * bits))
-            sides = (np.column_stack([rows, lift]) @ planes > 0).reshape(-1, tables, bits) @ (1 << np.arange(bits))
-            cells = mix((sides + (np.arange(tables) + tables * int(size) << 40)).astype(np.uint64)).view(np.int64)
-            scale = np.abs(rows).max(axis=1) / SPREAD
-            codes = np.round(rows / scale[:, None]).astype(np.int8)
-            codes = np.column_stack([codes, np.column_stack([scale, lift]).astype(np.float32).view(np.int8)])
+            rows, around = lifted(part["embedding"], largest), pivots[int(size)]
+            order = np.argsort((around ** 2).sum(axis=1) / 2 - rows @ around.T, axis=1)[:, :max(2, cells)]
+            others = np.where(np.arange(order.shape[1]) == 0, order[:, min(1, order.shape[1] - 1)][:, None], order[:, :1])
+            places = [[{"centre": int(size) * PIVOTS + c, "beside": o} for c, o in zip(*x, strict=True)]
+                      for x in zip(order[:, :cells].tolist(), others[:, :cells].tolist(), strict=True)]
+            scale = np.abs(rows[:, :-1]).max(axis=1) / SPREAD
+            codes = np.round(rows[:, :-1] / scale[:, None]).astype(np.int8)
+            codes = np.column_stack([codes, np.column_stack([scale, rows[:, -1]]).astype(np.float32).view(np.int8)])
             yield pa.RecordBatch.from_arrays(
                 [part["vec_id"], pa.array([x.tobytes() for x in codes], pa.binary()),
-                 pa.array(list(cells), pa.list_(pa.int64()))], ["id", "code", "cells"])
+                 pa.array(places, pa.list_(pa.struct([("centre", pa.int64()), ("beside", pa.int64())])))], ["id", "code", "cells"])
 
 
-def decode(codes: list[bytes]) -> np.ndarray:
+def decode(codes: pa.BinaryArray) -> np.ndarray:
     """The vectors of one length behind their codes, the lifting component last."""
-    rows = np.frombuffer(b"".join(codes), dtype=np.int8).reshape(len(codes), -1)
+    ends = np.frombuffer(codes.buffers()[1], dtype=np.int32)[codes.offset:][:len(codes) + 1]
+    rows = np.frombuffer(codes.buffers()[2], dtype=np.int8)[ends[0]:ends[-1]].reshape(len(codes), -1)
     scale, lift = np.ascontiguousarray(rows[:, -8:]).view(np.float32).T
     return np.column_stack([rows[:, :-8] * scale[:, None], lift])
 
 
 def meet(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Members sorted by where they meet -> for each, those it met that are nearer than its farthest neighbour.
-
-    Of a crowd, up to MEETING members at a time compare themselves; who meets whom changes in each round.
-    """
+    """Members sorted by where they meet -> for each, the nearest ``most`` of those it met that are nearer than its
+    farthest neighbour. Of a crowd, up to MEETING members at a time compare themselves."""
     for batch in batches:
-        centre, ids, worst = (batch[c].to_numpy() for c in ("centre", "id", "worst"))
-        sizes = pc.binary_length(batch["code"]).to_numpy()
-        bounds = np.flatnonzero(np.concatenate([[True], (centre[1:] != centre[:-1]) | (sizes[1:] != sizes[:-1]), [True]]))
-        out: list[list] = [[], [], []]
-        for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
-            for a in range(begin, end, MEETING):
-                b = min(end, a + MEETING)
-                if b - a < 2:
-                    continue
-                rows, own = decode(batch["code"].slice(a, b - a).to_pylist()), ids[a:b]
-                half = (rows ** 2).sum(axis=1) / 2
-                scores = rows @ rows.T - half[:, None] - half
-                scores[own[:, None] == own] = -np.inf
-                count = min(most, b - a - 1)
-                top = np.argpartition(-scores, count - 1, axis=1)[:, :count]
-                scores = np.take_along_axis(scores, top, axis=1)
-                better = scores > worst[a:b, None]
-                for i in np.flatnonzero(better.any(axis=1)):
-                    out[0].append(own[i])
-                    out[1].append(own[top[i][better[i]]])
-                    out[2].append(scores[i][better[i]])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(out[0], pa.int64()), pa.array(out[1], pa.list_(pa.int64())), pa.array(out[2], pa.list_(pa.float32()))],
-            ["id", "others", "scores"])
+        lengths = pc.binary_length(batch["code"]).to_numpy()
+        for length in np.unique(lengths):
+            part = batch.filter(pa.array(lengths == length))
+            centre, ids, worst = (part[c].to_numpy() for c in ("centre", "id", "worst"))
+            rows = decode(part["code"])
+            half = (rows ** 2).sum(axis=1) / 2
+            bounds = np.flatnonzero(np.concatenate([[True], centre[1:] != centre[:-1], [True]])).tolist()
+            who, counts, others, found = [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
+            for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+                for a in range(begin, end - 1, MEETING):
+                    b = min(end, a + MEETING)
+                    scores = rows[a:b] @ rows[a:b].T
+                    scores -= half[a:b, None] + half[a:b]
+                    np.fill_diagonal(scores, -np.inf)
+                    better = scores > worst[a:b, None]
+                    if b - a - 1 > most:
+                        better &= scores >= np.partition(scores, b - a - most, axis=1)[:, b - a - most, None]
+                        for i in np.flatnonzero(better.sum(axis=1) > most):  # copies tie
+                            better[i, np.flatnonzero(better[i])[np.argsort(-scores[i, better[i]], kind="stable")[most:]]] = False
+                    who.append(ids[a:b])
+                    counts.append(better.sum(axis=1))
+                    others.append(ids[a:b][np.nonzero(better)[1]])
+                    found.append(scores[better])
+            if not who:
+                continue
+            offsets = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, np.concatenate(x)) for x in (others, found)]
+            out = pa.RecordBatch.from_arrays([pa.array(np.concatenate(who)), *lists], ["id", "others", "scores"])
+            yield out.filter(pa.array(np.diff(offsets) > 0))
 
 
 def best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,43 +106,52 @@ def best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, n
 def merge(batches: Iterator[pa.RecordBatch], neighbours: int) -> Iterator[pa.RecordBatch]:
     """Nodes with their neighbours so far and those they met -> the nearest of both, and how many are new."""
     for batch in batches:
-        near, near_scores, worst, new = [], [], [], []
-        lists = [[x.values.to_numpy(zero_copy_only=False) for x in batch[c]] for c in ("near", "near_scores")]
-        for i in range(len(batch)):
-            ids, scores = lists[0][i], lists[1][i]
-            found = batch["met"][i].values
-            if found is not None and len(found):
-                ids = np.concatenate([ids, found.field("others").flatten().to_numpy()])
-                scores = np.concatenate([scores, found.field("scores").flatten().to_numpy()])
-            ids, scores = best(ids.astype(np.int64), scores.astype(np.float32), neighbours)
-            near.append(ids)
-            new.append(len(np.setdiff1d(ids, lists[0][i])))
-            near_scores.append(scores)
-            worst.append(scores[-1] if len(scores) == neighbours else -np.inf)
+        met = batch["met"].flatten()
+        at = [pc.list_parent_indices(batch["near"]).to_numpy(), pc.list_parent_indices(batch["met"]).to_numpy().repeat(
+            pc.list_value_length(met.field("others")).to_numpy())]
+        ids, scores = (np.concatenate([batch[old].flatten().to_numpy(), met.field(new).flatten().to_numpy()])
+                       for old, new in (("near", "others"), ("near_scores", "scores")))
+        new, at = np.arange(len(ids)) >= len(at[0]), np.concatenate(at)
+        order = np.lexsort((ids, at))  # stable: a neighbour so far comes before its repetition
+        order = order[np.concatenate([[True], (np.diff(ids[order]) != 0) | (np.diff(at[order]) != 0)])[:len(order)]]
+        order = order[np.lexsort((-scores[order], at[order]))]
+        starts = np.searchsorted(at[order], np.arange(len(batch) + 1))
+        order = order[np.arange(len(order)) - starts[at[order]] < neighbours]
+        offsets = np.searchsorted(at[order], np.arange(len(batch) + 1)).astype(np.int32)
+        full = np.diff(offsets) == neighbours
+        worst = np.full(len(batch), -np.inf, dtype=np.float32)
+        worst[full] = scores[order][offsets[1:][full] - 1]
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], batch["code"], pa.array(near, pa.list_(pa.int64())), pa.array(near_scores, pa.list_(pa.float32())),
-             pa.array(worst, pa.float32()), pa.array(new, pa.int32())], ["id", "code", "near", "near_scores", "worst", "new"])
+            [batch["id"], batch["code"], pa.ListArray.from_arrays(offsets, ids[order]), pa.ListArray.from_arrays(offsets, scores[order]),
+             pa.array(worst), pa.array(np.bincount(at[order][new[order]], minlength=len(batch)).astype(np.int32))],
+            ["id", "code", "near", "near_scores", "worst", "new"])
 
 
-def neighbour_graph(vectors: DataFrame, scratch: Scratch, neighbours: int = 48, tables: int = 4) -> DataFrame:
+def neighbour_graph(vectors: DataFrame, scratch: Scratch, neighbours: int = 48, cells: int = 8, centres: int = 32) -> DataFrame:
     """NN-descent over (vec_id, embedding): each node's approximate nearest ``neighbours``, nearest first.
 
-    Nodes first meet in cells of random projections. In each round a node then meets, at each of its
-    neighbours, all others that have that neighbour, and keeps the nearest, until a round changes few of them.
+    Nodes first meet around pivots, which are vectors chosen by a hash. In each round a node then meets, at each of
+    its nearest ``centres`` neighbours, the others that have that one among theirs, and keeps the nearest, until a
+    round changes few. Members are dealt out by ranges, so that those of a crowded centre meet in several tasks.
     """
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
     count, largest = vectors.agg(F.count("*"), F.max(norm)).first()
-    bits = max(1, int(np.log2(max(2, count / 100))))
+    largest = largest or 1.0
+    by_size = Window.partitionBy(F.size("embedding")).orderBy(F.xxhash64("vec_id"), "vec_id")
+    chosen: dict[int, list] = {}
+    for row in vectors.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= min(PIVOTS, 2 + count // 100)).collect():
+        chosen.setdefault(len(row.embedding), []).append(row.embedding)
+    pivots = {size: lifted(pa.array(rows), largest) for size, rows in chosen.items()}
     nodes = scratch.write("codes", vectors.mapInArrow(
-        partial(encode, largest=largest or 1.0, tables=tables, bits=bits), "id long, code binary, cells array<long>"))
-    graph = nodes.select("id", "code", F.array().cast("array<long>").alias("near"), F.array().cast("array<float>").alias(
-        "near_scores"), F.lit(float("-inf")).cast("float").alias("worst"))
-    members = nodes.select(F.explode("cells").alias("centre"), "id", "code", F.lit(float("-inf")).cast("float").alias("worst"))
+        partial(encode, largest=largest, pivots=pivots, cells=cells), "id long, code binary, cells array<struct<centre:long,beside:long>>"))
+    graph = nodes.select("id", "code", F.array().cast("array<long>").alias("near"), F.array().cast("array<float>").alias("near_scores"))
+    members = nodes.select(F.inline("cells"), "id", "code", F.lit(float("-inf")).cast("float").alias("worst"))
     for step in itertools.count():
         if step:
-            members = graph.select(F.explode(F.concat("near", F.array("id"))).alias("centre"), "id", "code", "worst")
-        met = members.repartition("centre").sortWithinPartitions("centre", F.xxhash64("id", F.lit(step))).mapInArrow(
-            partial(meet, most=neighbours // 3), "id long, others array<long>, scores array<float>")
+            members = graph.select(F.explode(F.concat(F.slice("near", 1, centres), F.array("id"))).alias("centre"), F.xxhash64(
+                "id", F.lit(step)).alias("beside"), "id", "code", "worst")
+        met = members.repartitionByRange("centre", "beside").sortWithinPartitions("centre", "beside").mapInArrow(
+            partial(meet, most=neighbours // 3 if step else neighbours // 2), "id long, others array<long>, scores array<float>")
         met = met.groupBy("id").agg(F.collect_list(F.struct("others", "scores")).alias("met"))
         graph = scratch.write(f"graph-{step}", graph.join(met, "id", "left").mapInArrow(
             partial(merge, neighbours=neighbours),
@@ -147,10 +166,12 @@ def visit(batches: Iterator[pa.RecordBatch], width: int, beam: int) -> Iterator[
     """Score the nodes that each query reached; open the ``width`` best that it has not been at."""
     for batch in batches:
         rows = []
-        for row in batch.to_pylist():
-            ids = np.array([x["node"] for x in row["reached"]] + row["found"], dtype=np.int64)
-            vectors = decode([row["code"], *(x["code"] for x in row["reached"])])[:, :-1]
-            scores = np.concatenate([vectors[1:] @ vectors[0], np.array(row["scores"], dtype=np.float32)])
+        for i, row in enumerate(batch.drop_columns("reached").to_pylist()):
+            reached, ids, scores = batch["reached"][i].values, np.array(row["found"], np.int64), np.array(row["scores"], np.float32)
+            if len(reached):
+                query = decode(batch["code"].slice(i, 1))[0, :-1]
+                ids = np.concatenate([reached.field("node").to_numpy(), ids])
+                scores = np.concatenate([decode(reached.field("code"))[:, :-1] @ query, scores])
             ids, scores = best(ids, scores, beam)
             been = row["been"] + row["open"]
             rows.append((row["query_id"], row["code"], ids, scores, been, ids[~np.isin(ids, been)][:width]))

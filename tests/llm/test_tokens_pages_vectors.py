@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -156,3 +157,14 @@ def test_one_long_vector_leaves_the_others_their_neighbours(spark):
         found.setdefault(r.query_id, set()).add(r.vec_id)
     want = {q: set(np.argsort(-(rows @ rows[q]) + np.where(np.arange(1500) == q, np.inf, 0))[:20].tolist()) for q in range(0, 1500, 20)}
     assert sum(len(found[q] & want[q]) for q in want) >= 0.9 * 20 * len(want)
+
+
+def test_a_crowd_of_hundreds_meets_as_a_whole():
+    rows = np.random.default_rng(6).normal(size=(600, 16))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    vectors = pa.RecordBatch.from_pydict({"vec_id": np.arange(600), "embedding": rows.tolist()})
+    nodes = next(graph_search.encode(iter([vectors]), 1.0, {16: graph_search.lifted(pa.array(rows[:4].tolist()), 1.0)}, 2))
+    crowd = pa.RecordBatch.from_pydict({"centre": np.zeros(600, np.int64), "id": nodes["id"], "code": nodes["code"], "worst": np.full(600, -np.inf, np.float32)})
+    found = next(graph_search.meet(iter([crowd]), 5)).to_pylist()
+    nearest = np.argmax(rows @ rows.T - 3 * np.eye(600), axis=1)
+    assert all(len(r["others"]) == 5 for r in found) and np.mean([nearest[r["id"]] in r["others"] for r in found]) > 0.99
