Text jobs (jobs_text_to_text): sum the track metrics in one reading of the plays

Symptom: Running the thirteen text jobs read and parsed the play files five times, once for each track metric.
Evidence: On 0.08 GB of tables the query read 23.3 million rows, 13.7 million of them play lines read again; the four slowest stages all parsed plays.
Fix: write_text_jobs runs several jobs on one folder. Shares, radio plays, completed plays and radio skips come from one aggregation, ordered once and kept while the four outputs are written. Listeners are still counted apart, because their rows per track and listener would need more memory with the sums added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1306 -> 1036 s, shuffle 0.67 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 4.04 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5738 -> 4018 s, shuffle 4.10 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 38.08 -> 24.83 GB, longest task 53 -> 49 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1308 -> 1101 s, shuffle 0.67 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 4.04 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -6,7 +6,7 @@ in key order; redacted patient records are nine comma-joined fields instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +35,10 @@ def yearly_max_temperature(lines: DataFrame) -> DataFrame:
         F.get(pair, 0).alias("year"), strict_integer(F.get(pair, 1), "temperature", "int").alias("temperature")))
 
 
+TRACK_METRICS = {"track_unique_listeners": "listeners", "track_shares": "shares", "track_radio_plays": "radio_plays",
+                 "track_completed_plays": "completed_plays", "track_radio_skips": "radio_skips"}
+
+
 def track_metric(name: str) -> TextJob:
     return TextJob(lambda lines: plays.track_stats(plays.play_records(lines), [name]), "track_id", name)
 
@@ -52,11 +56,7 @@ def text_jobs() -> dict[str, TextJob]:
                                  F.concat_ws(" ", "kind", "date"), "temperature"),
         "heavy_std_callers": TextJob(lambda lines: calls.heavy_std_callers(calls.call_records(lines)),
                                      "phone", "minutes", mode="errorifexists"),
-        "track_unique_listeners": track_metric("listeners"),
-        "track_shares": track_metric("shares"),
-        "track_radio_plays": track_metric("radio_plays"),
-        "track_completed_plays": track_metric("completed_plays"),
-        "track_radio_skips": track_metric("radio_skips"),
+        **{job: track_metric(metric) for job, metric in TRACK_METRICS.items()},
     }
 
 
@@ -69,3 +69,21 @@ def write_text_job(spark: SparkSession, job: str, source: str, out: str) -> None
         return
     how = text_jobs()[job]
     write_key_values(how.result(lines), out, how.key, how.value, mode=how.mode)
+
+
+def write_text_jobs(spark: SparkSession, source: str, outs: Mapping[str, str]) -> None:
+    """Run several jobs on the text files in ``source``, each to its own folder in ``outs``, as ``write_text_job``
+    does. The track metrics among them are summed and ordered together, in one reading of the plays; only listeners
+    are counted apart, since that takes a row per track and listener, which the sums would widen."""
+    metrics = {job: metric for job, metric in TRACK_METRICS.items() if job in outs and metric != "listeners"}
+    for job, out in outs.items():
+        if job not in metrics:
+            write_text_job(spark, job, source, out)
+    if metrics:
+        records = plays.play_records(read_text_lines(spark, source))
+        stats = plays.track_stats(records, list(metrics.values())).orderBy("track_id").persist()
+        try:
+            for job, metric in metrics.items():
+                write_key_values(stats, outs[job], "track_id", metric)
+        finally:
+            stats.unpersist()

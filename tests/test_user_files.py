@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -38,6 +40,25 @@ def test_text_jobs_write_lines_and_treat_old_output_as_promised(spark, scratch_d
         text_files.write_text_job(spark, "heavy_std_callers", f"{scratch_dir}/calls", f"{scratch_dir}/heavy")
 
 
+def test_track_jobs_together_share_a_reading_and_write_what_each_writes_alone(spark, scratch_dir):
+    # Made-up plays: repeats, a line cut short, an empty one, trailing separators and a track without radio plays.
+    _text(spark, ["1|20|0|1|1", "1|20|0|1|1", "2|20|1|0|0||", "2|3|1|0|1", "1|3|1", "", "|||", "-4|-100|2|1|0"], f"{scratch_dir}/plays")
+    _text(spark, [], f"{scratch_dir}/none")
+    seen, track_stats = [], text_files.plays.track_stats
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(text_files.plays, "track_stats", lambda records, metrics: seen.append(metrics) or track_stats(records, metrics))
+        for source in ("plays", "none"):
+            text_files.write_text_jobs(spark, f"{scratch_dir}/{source}", {
+                job: f"{scratch_dir}/{source}-{job}" for job in ("word_count", *text_files.TRACK_METRICS)})
+    assert seen == [["listeners"], ["shares", "radio_plays", "completed_plays", "radio_skips"]] * 2
+    for source in ("plays", "none"):
+        for job in ("word_count", *text_files.TRACK_METRICS):
+            text_files.write_text_job(spark, job, f"{scratch_dir}/{source}", f"{scratch_dir}/alone-{source}-{job}")
+            together, alone = ("".join(part.read_text() for part in sorted(Path(f"{scratch_dir}/{at}-{job}").glob("part-*")))
+                               for at in (source, f"alone-{source}"))
+            assert together == alone and bool(alone) == (source == "plays")
+
+
 # Deliberately damaged lines, made up for this test, after one good line each.
 DAMAGED = {
     "play_lines": ["1|2|0|1|0|", "1|2|0|1", "1|2|x|1|0", "1|99999999999999999999|0|1|0", "|||", ""],
