@@ -113,6 +113,12 @@ def within_open_bands(members: DataFrame) -> DataFrame:
     return members.join(bands.select("band"), "band", "left_semi")
 
 
+def still_compared(sets: DataFrame, state: DataFrame, near: DataFrame) -> DataFrame:
+    """The sets of documents that are in a band or a pair, so that later rounds do not move all the others."""
+    docs = state.select("doc").union(near.select("a")).union(near.select("b")).distinct()
+    return sets.join(docs.withColumnRenamed("doc", "doc_id"), "doc_id", "left_semi")
+
+
 def differences(rest: DataFrame, hubs: DataFrame, sets: DataFrame) -> DataFrame:
     """(hub, doc, root, n, delta): the shingles that only one of a hub and a member of its bands has."""
     near = rest.join(hubs.select("band", F.col("hub.doc").alias("hub")), "band").select("hub", "doc", "root", "n").distinct()
@@ -179,8 +185,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared = member.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
     members = scratch.write("members-0", member.join(shared, "band"))
     sets = scratch.write("sets", docs.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
-                         .mapInArrow(partial(full_sets, words=words), "doc_id long, shingles array<long>")
-                         .dropDuplicates(["doc_id"]))
+                         .dropDuplicates(["doc_id"])  # while rows still lie by doc_id
+                         .mapInArrow(partial(full_sets, words=words), "doc_id long, shingles array<long>"))
     links, roots, step = spark.createDataFrame([], "a long, b long"), None, 0
     near, state = links, members.withColumn("root", F.col("doc"))
     while True:
@@ -206,6 +212,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         state = scratch.write(f"members-{step}", within_open_bands(rest))
         if state.isEmpty() and near.isEmpty():
             break
+        if step == 1:
+            sets = scratch.write("open-sets", still_compared(sets, state, near))
 
     named = distinct.select("set_a", "set_b", "first").join(roots.withColumnRenamed("node", "first"), "first", "left")
     named = named.select("set_a", "set_b", F.coalesce("root", "first").alias("root"))
