Overlapping calls (overlapping_calls): count overlaps beside each call, with fewer shuffles

Symptom: Finding calls that overlap others of the same number shuffled many times the size of the call lines.
Evidence: On 600,000 lines, 261 MB were written. The number's starts and ends were summed twice, then shuffled to every call with its text, and all calls were shuffled once more to add both counts.
Fix: The running counts are taken over the calls themselves, within each hour of a number. Calls with no other call in between are left out there, before the last shuffle. Hours instead of days spread a busy number further. The notes have the new figures.
Effect: at 1 GB of input CPU 637 -> 439 s, shuffle 2.82 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 369 -> 289 MB; at 6 GB of input CPU 2201 -> 1386 s, shuffle 17.44 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 27 -> 38 s, peak JVM execution memory of a task 805 -> 503 MB; with hot keys, at 1 GB of input CPU 526 -> 427 s, shuffle 2.82 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 289 MB.

@@ -124,26 +124,34 @@ def overlapping_calls(calls: DataFrame) -> DataFrame:
     the call with its times, and ``others``, how many calls it overlaps.
 
     A call overlaps those that started before it ended, less those that had ended when it started. Both numbers
-    are running counts over the moments at which the number's calls start or end, so no pairs of calls are built.
-    The counts run within one day and add what earlier days had, so a busy number is spread over its days. Calls
-    without a time, or that do not end after they start, are left out.
+    are running counts over the number's starts and ends, so no pairs of calls are built. The counts run within one
+    hour and add what earlier hours had, so a busy number is spread over its hours. Each call goes to the hours of
+    its start and end. Those that begin and end with no other call in between are left out there; only the rest is
+    moved again to be summed. Calls without a time, or that do not end after they start, are left out.
     """
-    placed = calls.where("start_time < end_time")
-    moments = placed.select("from_phone", F.inline(F.array(
-        F.struct(F.col("start_time").alias("moment"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
-        F.struct(F.col("end_time").alias("moment"), F.lit(0).alias("starts"), F.lit(1).alias("ends")))))
-    moments = (moments.groupBy("from_phone", "moment").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
-               .withColumn("day", F.to_date("moment")))
-    earlier = Window.partitionBy("from_phone").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = moments.groupBy("from_phone", "day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")).select(
-        "from_phone", "day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"earlier_{c}") for c in ("starts", "ends")])
-    in_day = Window.partitionBy("from_phone", "day").orderBy("moment").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = moments.select("from_phone", "day", "moment", (F.sum("starts").over(in_day) - F.col("starts")).alias("started"),
-                             F.sum("ends").over(in_day).alias("ended")).join(days, ["from_phone", "day"]).select(
-        "from_phone", "moment", (F.col("earlier_starts") + F.col("started")).alias("started"), (F.col("earlier_ends") + F.col("ended")).alias("ended"))
-    asked = placed.select("call", "from_phone", "start_time", "end_time", F.inline(F.array(
-        F.struct(F.col("start_time").alias("moment"), F.lit(True).alias("begins")),
-        F.struct(F.col("end_time").alias("moment"), F.lit(False).alias("begins")))))
-    others = F.sum(F.when(F.col("begins"), -F.col("ended")).otherwise(F.col("started"))) - 1
-    return (asked.join(counted, ["from_phone", "moment"]).groupBy(F.col("from_phone").alias("phone"), "call", "start_time", "end_time")
+    def hour(time: str) -> Column:
+        return F.expr(f"cast(cast({time} - timestamp_ntz '1970-01-01' as interval hour) as bigint)")
+
+    placed = calls.where("start_time < end_time").select("call", "from_phone", "start_time", "end_time")
+    hours = placed.select("from_phone", F.inline(F.array(
+        F.struct(hour("start_time").alias("hour"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(hour("end_time").alias("hour"), F.lit(0).alias("starts"), F.lit(1).alias("ends")))))
+    before = Window.partitionBy("from_phone").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = hours.groupBy("from_phone", "hour").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")).select(
+        "from_phone", "hour", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"earlier_{c}") for c in ("starts", "ends")])
+    moments = placed.select("*", F.inline(F.array(
+        F.struct(F.col("start_time").alias("moment"), hour("start_time").alias("hour"), F.lit(1).alias("starts")),
+        F.struct(F.col("end_time").alias("moment"), hour("end_time").alias("hour"), F.lit(0).alias("starts")))))
+    # Ends come before starts of the same moment: such calls do not overlap.
+    in_hour = Window.partitionBy("from_phone", "hour").orderBy("moment", "starts")
+    so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = moments.select(
+        "*", F.sum("starts").over(so_far).alias("started"), F.sum(1 - F.col("starts")).over(so_far).alias("ended"),
+        F.lag("starts", 1, 0).over(in_hour).alias("start_before"), F.lead("starts", 1, 1).over(in_hour).alias("start_after"))
+    counted = counted.join(earlier, ["from_phone", "hour"]).select(
+        *placed.columns, "starts", "start_before", "start_after",
+        (F.col("earlier_starts") + F.col("started")).alias("started"), (F.col("earlier_ends") + F.col("ended")).alias("ended"))
+    alone = F.expr("if(starts = 1, started - ended = 1 and start_after = 0, started = ended and start_before = 1)")
+    others = F.sum(F.when(F.col("starts") == 1, -F.col("ended")).otherwise(F.col("started"))) - 1
+    return (counted.where(~alone).groupBy(F.col("from_phone").alias("phone"), "call", "start_time", "end_time")
             .agg(others.alias("others")).where("others > 0"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime, timedelta
 from itertools import combinations
 
 import pytest
@@ -97,6 +98,23 @@ def test_overlaps_of_long_and_repeated_calls(spark):
     assert found == {lines[0]: 2, lines[1]: 1, lines[2]: 1}
 
 
+def test_overlaps_match_all_pairs_and_take_one_join(spark):
+    # Made-up calls of one busy number and some others, many of them at the same second or over an hour's or a day's end.
+    draw, lines = random.Random(4), []
+    for k in range(400):
+        start = datetime(1969, 12, 31, 22) + timedelta(seconds=60 * draw.randrange(400))
+        end = start + timedelta(seconds=60 * draw.choice([-1, 0, 1, 1, 2, 5, 70, 1500]))
+        lines.append(f"{draw.choice(['a', 'a', 'b', '', str(k)])}|{k}|{start}|{end}|0")
+    table = line_table(spark, lines).withColumn("call", F.col("value"))
+    fields = [(line, *line.split("|")) for line in lines]
+    placed = [(line, phone, start, end) for line, phone, _, start, end, _ in fields if start < end]
+    want = {a[0]: sum(a[1] == b[1] and a[2] < b[3] and b[2] < a[3] for b in placed) - 1 for a in placed}
+    found = calls.overlapping_calls(calls.call_records(table, keep=("call",)))
+    assert {r.call: r.others for r in found.collect()} == {line: n for line, n in want.items() if n}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Join") == 1 and calls.overlapping_calls(calls.call_records(table.limit(0), keep=("call",))).count() == 0
+
+
 def test_gaps_are_filled_between_readings_only(spark):
     def line(day: int, high: float) -> str:
         return f"00001 202603{day:02d}{'':24}{high:>7} {1.0:>7}"
